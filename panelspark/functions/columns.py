@@ -170,3 +170,8 @@ def clamp(c: str, lo: float | None, hi: float | None) -> str:
 def non_blank(c: str) -> str:
     """Neither null nor the empty string (no trimming)."""
     return f"({c} IS NOT NULL AND {c} <> '')"
+
+
+def months_between_sql(later: str, earlier: str) -> str:
+    """Whole months from ``earlier`` to ``later``, both ``YYYYMM`` integers."""
+    return f"({month_number(later)} - {month_number(earlier)})"

@@ -13,11 +13,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from panelspark.functions.columns import ident, quote
 from panelspark.functions.distributions import f_sf, student_t_ppf, student_t_two_sided
 from panelspark.functions.linalg import inverse_sym, quadratic_ssr, screen_terms, solve_sym
 from panelspark.operators.regression.moments import EntityMoments
+from panelspark.session import select_sql
 
 ABSORB_TOL = 1e-12
 REDUNDANT_TOL = 1e-8
@@ -138,13 +139,11 @@ def pooled_ols(sample: DataFrame, mom: EntityMoments, term_idx: list[int], cov:
     ssr = quadratic_ssr(mom.raw[0, 0], xy, xx, beta)
     inv = inverse_sym(xx)
     if cov == "robust":
-        resid = F.col(mom.y).cast("double")
-        for j, a in enumerate(cols):
-            resid = resid - F.lit(float(beta[j])) * F.col(mom.vars[a]).cast("double")
-        e2 = resid * resid
-        exprs = [F.sum(e2 * F.col(mom.vars[a]).cast("double") * F.col(mom.vars[b]).cast("double")).alias(f"h_{i}_{j}")
-                 for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-        row = sample.agg(*exprs).collect()[0]
+        xv = {a: f"CAST({ident(mom.vars[a])} AS DOUBLE)" for a in [0] + cols}
+        resid = xv[0] + "".join(f" - {quote(float(beta[j]))} * {xv[a]}" for j, a in enumerate(cols))
+        scored = sample.selectExpr(f"({resid}) * ({resid}) AS _e2", *[f"{xv[a]} AS _x{i}" for i, a in enumerate(cols)])
+        exprs = [f"sum(_e2 * _x{i} * _x{j}) AS h_{i}_{j}" for i in range(k) for j in range(i, k)]
+        row = select_sql(scored, exprs).collect()[0]
         meat = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):

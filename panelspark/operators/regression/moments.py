@@ -28,10 +28,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from panelspark.session import cut_lineage
+from panelspark.functions.columns import ident, quote
+from panelspark.session import cut_lineage, select_sql
 
 
 def _pair(a: int, b: int) -> str:
@@ -39,6 +39,14 @@ def _pair(a: int, b: int) -> str:
     return f"s_{a}_{b}"
 
 
+def _sym(row, m: int, prefix: str) -> np.ndarray:
+    out = np.zeros((m, m))
+    for a in range(m):
+        for b in range(a, m):
+            out[a, b] = out[b, a] = row[f"{prefix}_{a}_{b}"] or 0.0
+    return out
+
+
 class EntityMoments:
     """Moments of ``y`` and ``xs`` per entity over one sample."""
 
@@ -46,70 +54,61 @@ class EntityMoments:
         self.y, self.xs, self.entity = y, list(xs), entity
         self.vars = [y] + list(xs)
         m = len(self.vars)
-        vals = [F.col(v).cast("double") for v in self.vars]
-        head = sample.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"c{i}") for i, v in enumerate(vals)]).collect()[0]
+        vals = [f"CAST({ident(v)} AS DOUBLE)" for v in self.vars]
+        head = select_sql(sample, ["count(1) AS n"] + [f"avg({v}) AS c{i}" for i, v in enumerate(vals)]).collect()[0]
         self.n = int(head["n"])
         self.c = np.array([head[f"c{i}"] or 0.0 for i in range(m)], dtype=float)
-        shifted = [vals[i] - F.lit(float(self.c[i])) for i in range(m)]
-        exprs = [F.count(F.lit(1)).alias("T")]
-        exprs += [F.sum(shifted[i]).alias(f"s_{i}") for i in range(m)]
-        exprs += [F.sum(shifted[a] * shifted[b]).alias(_pair(a, b)) for a in range(m) for b in range(a, m)]
-        exprs += [F.max(vals[i]).alias(f"hi_{i}") for i in range(1, m)]
-        exprs += [F.min(vals[i]).alias(f"lo_{i}") for i in range(1, m)]
-        ent = sample.groupBy(entity).agg(*exprs)
+        shifted = [f"({vals[i]} - {quote(float(self.c[i]))})" for i in range(m)]
+        exprs = [ident(entity), "count(1) AS T"]
+        exprs += [f"sum({shifted[i]}) AS s_{i}" for i in range(m)]
+        exprs += [f"sum({shifted[a]} * {shifted[b]}) AS {_pair(a, b)}" for a in range(m) for b in range(a, m)]
+        exprs += [f"max({vals[i]}) AS hi_{i}" for i in range(1, m)]
+        exprs += [f"min({vals[i]}) AS lo_{i}" for i in range(1, m)]
+        ent = select_sql(sample, exprs, group_by=[ident(entity)])
         self.table = cut_lineage(ent) if materialise else ent
         self._totals()
 
-    # -- per-entity expressions -------------------------------------------------
-    def s(self, a: int) -> Column:
-        return F.col(f"s_{a}")
-
-    def q(self, a: int, b: int, theta: Column | float) -> Column:
+    # -- per-entity SQL expressions -----------------------------------------------
+    def q(self, a: int, b: int, theta: str | float) -> str:
         """Per-entity cross-product of variables ``a`` and ``b`` after the
         transformation ``v - theta mean_i(v)`` (see module docstring)."""
-        th = F.lit(float(theta)) if isinstance(theta, (int, float)) else theta
-        t = F.col("T").cast("double")
-        sab, sa, sb = F.col(_pair(a, b)), self.s(a), self.s(b)
+        th = quote(float(theta)) if isinstance(theta, (int, float)) else f"({theta})"
+        sab, sa, sb = _pair(a, b), f"s_{a}", f"s_{b}"
         ca, cb = float(self.c[a]), float(self.c[b])
-        expr = sab - (F.lit(2.0) * th - th * th) * sa * sb / t
-        if ca != 0.0 or cb != 0.0:
-            expr = expr + (F.lit(1.0) - th) * (F.lit(1.0) - th) * (F.lit(cb) * sa + F.lit(ca) * sb + t * F.lit(ca * cb))
+        if th == quote(1.0):
+            expr = f"({sab} - {sa} * {sb} / T)"
+        else:
+            expr = f"({sab} - (2D * {th} - {th} * {th}) * {sa} * {sb} / T"
+            if ca != 0.0 or cb != 0.0:
+                expr += (f" + (1D - {th}) * (1D - {th}) * ({quote(cb)} * {sa} + {quote(ca)} * {sb}"
+                         f" + T * {quote(ca * cb)})")
+            expr += ")"
         return expr
 
-    def mean(self, a: int) -> Column:
+    def mean(self, a: int) -> str:
         """Raw entity mean of variable ``a``."""
-        return self.s(a) / F.col("T") + F.lit(float(self.c[a]))
+        return f"(s_{a} / T + {quote(float(self.c[a]))})"
 
     # -- totals -----------------------------------------------------------------
     def _totals(self):
         m = len(self.vars)
-        t = F.col("T").cast("double")
-        exprs = [F.count(F.lit(1)).alias("G"), F.sum(t * t).alias("TT"), F.sum(F.lit(1.0) / t).alias("Tinv")]
+        exprs = ["count(1) AS G", "sum(CAST(T AS DOUBLE) * T) AS TT", "sum(1D / T) AS Tinv"]
         for a in range(m):
-            exprs.append(F.sum(self.s(a)).alias(f"S_{a}"))
-            exprs.append(F.sum(self.s(a) / t).alias(f"U_{a}"))
+            exprs += [f"sum(s_{a}) AS S_{a}", f"sum(s_{a} / T) AS U_{a}"]
             for b in range(a, m):
-                exprs.append(F.sum(F.col(_pair(a, b))).alias(f"R_{a}_{b}"))
-                exprs.append(F.sum(F.col(_pair(a, b)) - self.s(a) * self.s(b) / t).alias(f"W_{a}_{b}"))
-                exprs.append(F.sum(self.s(a) * self.s(b) / (t * t)).alias(f"B_{a}_{b}"))
+                p = _pair(a, b)
+                exprs += [f"sum({p}) AS R_{a}_{b}", f"sum({p} - s_{a} * s_{b} / T) AS W_{a}_{b}",
+                          f"sum(s_{a} * s_{b} / (CAST(T AS DOUBLE) * T)) AS B_{a}_{b}"]
         for a in range(1, m):
-            exprs.append(F.max(F.col(f"hi_{a}") - F.col(f"lo_{a}")).alias(f"rng_{a}"))
-            exprs.append(F.max(F.greatest(F.abs(F.col(f"hi_{a}")), F.abs(F.col(f"lo_{a}")))).alias(f"abs_{a}"))
-        row = self.table.agg(*exprs).collect()[0]
+            exprs += [f"max(hi_{a} - lo_{a}) AS rng_{a}", f"max(greatest(abs(hi_{a}), abs(lo_{a}))) AS abs_{a}"]
+        row = select_sql(self.table, exprs).collect()[0]
         self.G = int(row["G"])
         self.sum_T2 = float(row["TT"] or 0.0)
         self.harmonic_T = self.G / float(row["Tinv"]) if row["Tinv"] else 0.0
         c, n, G = self.c, self.n, self.G
         S = np.array([row[f"S_{a}"] or 0.0 for a in range(m)])
         U = np.array([row[f"U_{a}"] or 0.0 for a in range(m)])
-        R = np.zeros((m, m))
-        W = np.zeros((m, m))
-        Bs = np.zeros((m, m))
-        for a in range(m):
-            for b in range(a, m):
-                R[a, b] = R[b, a] = row[f"R_{a}_{b}"] or 0.0
-                W[a, b] = W[b, a] = row[f"W_{a}_{b}"] or 0.0
-                Bs[a, b] = Bs[b, a] = row[f"B_{a}_{b}"] or 0.0
+        R, W, Bs = _sym(row, m, "R"), _sym(row, m, "W"), _sym(row, m, "B")
         self.S = S
         # Uncentred raw cross-products, centred ones, within and between (raw means).
         self.raw = R + np.outer(S, c) + np.outer(c, S) + n * np.outer(c, c)
@@ -121,62 +120,44 @@ class EntityMoments:
         self.scale = [0.0] + [row[f"abs_{a}"] or 0.0 for a in range(1, m)]
 
     # -- aggregations with coefficients ------------------------------------------
-    def transformed(self, theta: Column | float) -> np.ndarray:
+    def transformed(self, theta: str | float) -> np.ndarray:
         """Total cross-products after ``v - theta mean_i(v)``."""
         m = len(self.vars)
-        exprs = [F.sum(self.q(a, b, theta)).alias(f"q_{a}_{b}") for a in range(m) for b in range(a, m)]
-        row = self.table.agg(*exprs).collect()[0]
-        out = np.zeros((m, m))
-        for a in range(m):
-            for b in range(a, m):
-                out[a, b] = out[b, a] = row[f"q_{a}_{b}"] or 0.0
-        return out
+        exprs = [f"sum({self.q(a, b, theta)}) AS q_{a}_{b}" for a in range(m) for b in range(a, m)]
+        return _sym(select_sql(self.table, exprs).collect()[0], m, "q")
 
-    def cluster_meat(self, terms: Sequence[int], beta: np.ndarray, theta: Column | float) -> np.ndarray:
+    def cluster_meat(self, terms: Sequence[int], beta: np.ndarray, theta: str | float) -> np.ndarray:
         """``sum_i s_i s_i'`` with the entity score ``s_i = sum_t x*_t e*_t``
         of the transformed data, for coefficients ``beta`` on ``terms``."""
         k = len(terms)
         scores = []
         for a in terms:
-            sc = self.q(a, 0, theta)
-            for j, b in enumerate(terms):
-                sc = sc - F.lit(float(beta[j])) * self.q(a, b, theta)
-            scores.append(sc)
-        scored = self.table.select(*[sc.alias(f"g{i}") for i, sc in enumerate(scores)])
-        exprs = [F.sum(F.col(f"g{i}") * F.col(f"g{j}")).alias(f"m_{i}_{j}") for i in range(k) for j in range(i, k)]
-        row = scored.agg(*exprs).collect()[0]
-        out = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                out[i, j] = out[j, i] = row[f"m_{i}_{j}"] or 0.0
-        return out
-
-    def between_ssr(self, terms: Sequence[int], beta: np.ndarray) -> float:
-        """``sum_i (mean_i(y) - mean_i(x)' beta)^2`` over entities."""
-        resid = self.mean(0)
-        for j, a in enumerate(terms):
-            resid = resid - F.lit(float(beta[j])) * self.mean(a)
-        return float(self.table.agg(F.sum(resid * resid)).collect()[0][0] or 0.0)
+            parts = [self.q(a, 0, theta)] + [f"{quote(float(beta[j]))} * {self.q(a, b, theta)}"
+                                             for j, b in enumerate(terms)]
+            scores.append(parts[0] + "".join(f" - {p}" for p in parts[1:]))
+        scored = self.table.selectExpr(*[f"{sc} AS g{i}" for i, sc in enumerate(scores)])
+        exprs = [f"sum(g{i} * g{j}) AS m_{i}_{j}" for i in range(k) for j in range(i, k)]
+        return _sym(select_sql(scored, exprs).collect()[0], k, "m")
 
     def entity_residual_sums(self, terms: Sequence[int], beta: np.ndarray, intercept: float) -> float:
         """``sum_i (sum_t e_it)^2`` for raw residuals ``y - x'beta - intercept``."""
-        t = F.col("T").cast("double")
-        e = self.s(0) + t * F.lit(float(self.c[0])) - t * F.lit(float(intercept))
+        e = f"(s_0 + T * {quote(float(self.c[0]))} - T * {quote(float(intercept))}"
         for j, a in enumerate(terms):
-            e = e - F.lit(float(beta[j])) * (self.s(a) + t * F.lit(float(self.c[a])))
-        return float(self.table.agg(F.sum(e * e)).collect()[0][0] or 0.0)
+            e += f" - {quote(float(beta[j]))} * (s_{a} + T * {quote(float(self.c[a]))})"
+        e += ")"
+        return float(select_sql(self.table, [f"sum({e} * {e}) AS v"]).collect()[0]["v"] or 0.0)
 
-    def theta_column(self, sigma_e2: float, sigma_u2: float) -> Column:
-        """Swamy-Arora ``theta_i = 1 - sqrt(se2 / (T_i su2 + se2))``."""
-        t = F.col("T").cast("double")
+    def theta_column(self, sigma_e2: float, sigma_u2: float) -> str:
+        """Swamy-Arora ``theta_i = 1 - sqrt(se2 / (T_i su2 + se2))`` as SQL."""
         if sigma_e2 <= 0:
-            return F.lit(0.0)
-        return F.lit(1.0) - F.sqrt(F.lit(sigma_e2) / (t * F.lit(sigma_u2) + F.lit(sigma_e2)))
+            return "0D"
+        return f"(1D - sqrt({quote(sigma_e2)} / (T * {quote(sigma_u2)} + {quote(sigma_e2)})))"
 
 
-def complete_sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where every listed column is non-null (listwise deletion)."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
+def complete_sample(df: DataFrame, columns: Sequence[str], extra: str | None = None) -> DataFrame:
+    """Rows where every listed column is non-null (listwise deletion), and
+    the optional ``extra`` SQL predicate holds."""
+    cond = [f"{ident(c)} IS NOT NULL" for c in columns]
+    if extra:
+        cond.append(f"({extra})")
+    return df.filter(" AND ".join(cond)) if cond else df

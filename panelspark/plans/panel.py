@@ -104,18 +104,37 @@ def winsor_bounds(df: DataFrame, columns: list[str], method: str = "rank",
     return out
 
 
+GROUP_COLUMNS = {
+    "ec": ("EST_CIVIL", "estado_civil_grupo"),
+    "esc": ("ESCOLAR", "escolaridade_grupo"),
+    "perfil": ("CD_PRFL_API", "perfil_grupo"),
+    "oc": ("DS_OCUPACAO", "grupo_ocupacao"),
+}
+
+
+def group_columns(rules: list[tuple[str, int, str]]) -> list[str]:
+    """SQL of the coded group of each recoded variable (computed once per row)."""
+    return [f"{marital_group()} AS estado_civil_grupo", f"{education_group()} AS escolaridade_grupo",
+            f"{profile_group()} AS perfil_grupo", f"{occupation_group('DS_OCUPACAO', rules)[0]} AS grupo_ocupacao"]
+
+
 def group_dummies(rules: list[tuple[str, int, str]]):
-    """Indicator columns of the coded groups: ``(name, variable, group, column)``."""
+    """Indicator columns of the coded groups: ``(name, variable, group, sql)``.
+
+    The SQL compares the group columns of :func:`group_columns`; a null group
+    marks no column.
+    """
+    levels = {
+        "ec": sorted(set(C.MARITAL_GROUPS.values())) + [C.MARITAL_DEFAULT],
+        "esc": sorted(set(C.EDUCATION_GROUPS.values())) + [C.EDUCATION_DEFAULT],
+        "perfil": sorted(set(C.PROFILE_GROUPS.values())),
+        "oc": sorted({r[2] for r in rules}) + [C.OTHER_OCCUPATION],
+    }
     specs = []
-    for prefix, variable, expr, levels in (
-        ("ec", "EST_CIVIL", marital_group(), sorted(set(C.MARITAL_GROUPS.values())) + [C.MARITAL_DEFAULT]),
-        ("esc", "ESCOLAR", education_group(), sorted(set(C.EDUCATION_GROUPS.values())) + [C.EDUCATION_DEFAULT]),
-        ("perfil", "CD_PRFL_API", profile_group(), sorted(set(C.PROFILE_GROUPS.values()))),
-        ("oc", "DS_OCUPACAO", occupation_group("DS_OCUPACAO", rules)[0],
-         sorted({r[2] for r in rules}) + [C.OTHER_OCCUPATION]),
-    ):
-        for level in levels:
-            specs.append((f"{prefix}_{slug(level, prefix)}", variable, level, indicator(f"{expr} = {quote(level)}")))
+    for prefix, (variable, group_col) in GROUP_COLUMNS.items():
+        for level in levels[prefix]:
+            specs.append((f"{prefix}_{slug(level, prefix)}", variable, level,
+                          indicator(f"{group_col} = {quote(level)}")))
     return specs
 
 
@@ -129,7 +148,8 @@ def _individual_logs(options: PanelOptions) -> dict[str, str]:
             for name, source in C.REGIONAL_LOGS.items()}
 
 
-def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str | None = None) -> DataFrame:
+def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str | None = None,
+                with_ids: bool = True) -> DataFrame:
     """The model-ready panel of a preset (one row per client-month).
 
     The deduplicated feature rows are materialised once; the skewness table
@@ -150,14 +170,14 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     if options.listwise_logs:
         base = growth.filter(" AND ".join(f"{c} IS NOT NULL" for c in C.LOG_VARIABLES))
     bounds = winsor_bounds(base, C.LOG_VARIABLES, options.winsor)
-    ids = dense_ids(base, C.ENTITY, "id_cliente", options.id_base)
     panel = base.join(bounded_broadcast(proxy.select("regiao_codigo", "ano", "skew_proxy")),
                       ["regiao_codigo", "ano"], "left")
-    panel = panel.join(ids, C.ENTITY, "left")
+    if with_ids:
+        panel = panel.join(dense_ids(base, C.ENTITY, "id_cliente", options.id_base), C.ENTITY, "left")
     derived = [f"{clamp(b['variavel'], b['inferior'], b['superior'])} AS {b['variavel']}_w" for b in bounds]
     derived += [f"{indicator(f'regiao_codigo = {code}')} AS {name}" for code, name in C.REGION_FLAGS.items()]
-    derived += [f"{expr} AS {name}" for name, _variable, _level, expr in group_dummies(rules)]
-    panel = panel.selectExpr("*", *derived)
+    panel = panel.selectExpr("*", *derived, *group_columns(rules))
+    panel = panel.selectExpr("*", *[f"{expr} AS {name}" for name, _variable, _level, expr in group_dummies(rules)])
     panel = panel.selectExpr("*", "complex * ln_renda_w AS complex_renda")
     if write_to:
         from panelspark.sources.files import write_parquet_table

@@ -70,6 +70,23 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def python_value(v):
+    """Plain Python value of a numpy scalar (for building small result frames)."""
+    import numpy as np
+
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def rows_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small result table (model coefficients, test statistics) from rows
+    computed on the driver out of fixed-size aggregates."""
+    return spark.createDataFrame([tuple(python_value(v) for v in r) for r in rows], schema)
+
+
 def _escape(text: str) -> str:
     return text.replace("{", "{{").replace("}", "}}")
 

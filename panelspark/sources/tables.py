@@ -109,6 +109,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching the table whether it is one Parquet file or a
+    folder of part files; file stream sources need a pattern or a folder."""
+    stem = name[:-1]
+    return f"{tables_dir.rstrip('/')}/{stem}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
