@@ -153,3 +153,88 @@ ANALYSIS_FEATURE_COLUMNS = [
 def analysis_features_from_tables(tables: Tables) -> DataFrame:
     regions = region_dimension(tables.state_regions, tables.region_indicators)
     return analysis_row_features(first_delivered(valid_positions(tables.investor_months)), regions)
+
+
+# Reference SQL (DuckDB) of the shared row sets, used by the queries' own
+# reference statements.  Each fragment is a list of common table expressions.
+
+def _zero(c: str) -> str:
+    return f"(CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END)"
+
+
+VALID_ROWS_CTE = """
+delivered AS (
+    SELECT * FROM investor_months
+    QUALIFY row_number() OVER (PARTITION BY batch_id, linha ORDER BY extraido_em) = 1),
+valid AS (
+    SELECT *, make_date(CAST(anomes // 100 AS INTEGER), CAST(anomes % 100 AS INTEGER), 1) AS mes,
+           CAST(anomes // 100 AS INTEGER) AS ano
+    FROM delivered
+    WHERE cliente IS NOT NULL AND cliente <> '' AND anomes BETWEEN 100000 AND 999999
+      AND anomes % 100 BETWEEN 1 AND 12)"""
+
+OCCUPATION_CTE = """
+occ AS (
+    SELECT t.DS_OCUPACAO, arg_max(r.grupo, r.regra) AS grupo, max(r.regra) AS regra
+    FROM (SELECT DISTINCT DS_OCUPACAO FROM valid WHERE DS_OCUPACAO IS NOT NULL) t
+    JOIN occupation_rules r ON contains(upper(t.DS_OCUPACAO), r.padrao)
+    GROUP BY t.DS_OCUPACAO)"""
+
+SHARES_SQL = (
+    f"{' + '.join(_zero(c) for c in C.COMPLEX_HOLDINGS)} AS soma_complex, "
+    f"{' + '.join(_zero(c) for c in C.ALL_HOLDINGS)} AS soma_total")
+
+MART_FEATURES_CTE = VALID_ROWS_CTE + "," + OCCUPATION_CTE + f""",
+shares AS (SELECT v.*, {SHARES_SQL} FROM valid v),
+mart_features AS (
+    SELECT s.batch_id, s.linha, s.cliente, s.mes, s.ano, s.UF_CADASTRO,
+           coalesce(ri.regiao, 'Não Identificada') AS regiao,
+           CASE WHEN isnan(s.renda) THEN NULL ELSE s.renda END AS renda,
+           CASE WHEN isnan(s.renda) THEN NULL WHEN s.renda >= 0 AND s.renda < 20000 THEN 'Até 20k'
+                WHEN s.renda >= 20000 THEN 'Acima de 20k' END AS faixa_renda,
+           CASE WHEN s.CD_PRFL_API = 1 THEN 'Conservador' WHEN s.CD_PRFL_API = 2 THEN 'Moderado'
+                WHEN s.CD_PRFL_API = 3 THEN 'Arrojado' WHEN s.CD_PRFL_API = 4 THEN 'Agressivo'
+                WHEN s.CD_PRFL_API IN (0, 5) OR s.CD_PRFL_API IS NULL THEN 'Não Respondeu' END AS perfil_grupo,
+           coalesce(o.grupo, 'Outros') AS grupo_ocupacao,
+           CAST(trunc(date_diff('day', s.DT_NASCIMENTO, DATE '2025-01-01') / 365.25) AS INTEGER) AS idade_int,
+           s.soma_complex, s.soma_total,
+           least(coalesce(s.soma_complex / nullif(s.soma_total, 0), 0), 1) AS diver,
+           CASE WHEN s.soma_complex > 0 THEN 1 ELSE 0 END AS complex
+    FROM shares s
+    LEFT JOIN state_regions sr ON s.UF_CADASTRO = sr.uf
+    LEFT JOIN region_indicators ri ON sr.regiao_codigo = ri.regiao_codigo
+    LEFT JOIN occ o ON s.DS_OCUPACAO = o.DS_OCUPACAO)"""
+
+FIRST_ROWS_CTE = VALID_ROWS_CTE + """,
+first_rows AS (
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY cliente, anomes ORDER BY extraido_em, batch_id, linha) = 1)"""
+
+ANALYSIS_FEATURES_CTE = FIRST_ROWS_CTE + f""",
+fshares AS (SELECT f.*, {SHARES_SQL} FROM first_rows f),
+analysis_features AS (
+    SELECT s.*,
+           CASE WHEN s.SEXO = 'M' THEN 1.0 WHEN s.SEXO = 'F' THEN 0.0 END AS sexo_dummy,
+           CAST(trunc(date_diff('day', s.DT_NASCIMENTO, DATE '2025-01-01') / 365.25) AS INTEGER) AS idade_int,
+           coalesce(sr.regiao_codigo, 0) AS regiao_codigo,
+           least(coalesce(s.soma_complex / nullif(s.soma_total, 0), 0), 1) AS diver,
+           CASE WHEN s.soma_complex > 0 THEN 1 ELSE 0 END AS complex,
+           CASE WHEN s.NM_TIP_CTRA = 'ESTILO INVESTIDOR' THEN 1 ELSE 0 END AS estilo_investidor,
+           ri.escolaridade_regiao, ri.renda_regional, ri.idh_regional, ri.pib_percapita_regional,
+           CASE WHEN least(coalesce(s.soma_complex / nullif(s.soma_total, 0), 0), 1) + 0.01 > 0
+                THEN ln(least(coalesce(s.soma_complex / nullif(s.soma_total, 0), 0), 1) + 0.01) END AS ln_diver,
+           ln(coalesce(ri.renda_regional, 1)) AS ln_renda,
+           ln(coalesce(ri.escolaridade_regiao, 1)) AS ln_ESC,
+           ln(coalesce(ri.idh_regional, 1)) AS ln_IDH,
+           ln(coalesce(ri.pib_percapita_regional, 1)) AS ln_PIB
+    FROM fshares s
+    LEFT JOIN state_regions sr ON s.UF_CADASTRO = sr.uf
+    LEFT JOIN region_indicators ri ON sr.regiao_codigo = ri.regiao_codigo)"""
+
+MART_ROW_FEATURES_SQL = "WITH " + MART_FEATURES_CTE + "\nSELECT * FROM mart_features"
+
+ANALYSIS_ROW_FEATURES_SQL = "WITH " + ANALYSIS_FEATURES_CTE + """
+SELECT cliente, anomes, sexo_dummy, idade_int, regiao_codigo, diver, complex, estilo_investidor,
+       escolaridade_regiao, renda_regional, idh_regional, pib_percapita_regional,
+       ln_diver, ln_renda, ln_ESC, ln_IDH, ln_PIB
+FROM analysis_features"""

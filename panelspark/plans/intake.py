@@ -15,6 +15,7 @@ from panelspark.operators.panel import attribute_changes as attribute_change_row
 from panelspark.operators.panel import panel_profile as panel_profile_of
 from panelspark.operators.panel import period_gaps
 from panelspark.plans import config as C
+from panelspark.plans.features import FIRST_ROWS_CTE, OCCUPATION_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import (education_group, first_delivered, marital_group, occupation_group,
                                        occupation_rules, profile_group, single_delivery)
 from panelspark.session import new_work_path, select_sql, small_side
@@ -241,3 +242,126 @@ def latest_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = apply_extracts(spark, t.investor_months, t.extract_batches, new_work_path(spark, "current_positions"),
                            per_run=12)
     return table.table()
+
+
+# Reference SQL (DuckDB), an independent statement of what each query returns.
+
+_POSITION_COLS = ("batch_id, linha, cliente, anomes, mes, ano, extraido_em, SEXO, DT_NASCIMENTO, UF_CADASTRO, "
+                  "EST_CIVIL, ESCOLAR, CD_PRFL_API, DS_OCUPACAO, NM_TIP_CTRA, " + ", ".join(BALANCE_COLUMNS) + ", renda")
+
+LOAD_EXTRACTS_SQL = "WITH " + VALID_ROWS_CTE + f""",
+files AS (SELECT DISTINCT batch_id, arquivo FROM extract_batches)
+SELECT v.batch_id, v.linha, v.cliente, v.anomes, v.mes, v.ano, f.arquivo, v.extraido_em, v.SEXO, v.DT_NASCIMENTO,
+       v.UF_CADASTRO, v.EST_CIVIL, v.ESCOLAR, v.CD_PRFL_API, v.DS_OCUPACAO, v.NM_TIP_CTRA,
+       {", ".join("v." + c for c in BALANCE_COLUMNS)}, v.renda
+FROM valid v LEFT JOIN files f ON v.batch_id = f.batch_id"""
+
+QUARANTINE_ROWS_SQL = """
+WITH delivered AS (SELECT DISTINCT batch_id, linha, cliente, anomes, extraido_em FROM investor_months)
+SELECT batch_id, linha, cliente, anomes, extraido_em,
+       CASE WHEN cliente IS NULL OR cliente = '' THEN 'cliente_ausente' ELSE 'anomes_invalido' END AS motivo
+FROM delivered
+WHERE cliente IS NULL OR cliente = '' OR NOT (anomes BETWEEN 100000 AND 999999 AND anomes % 100 BETWEEN 1 AND 12)"""
+
+EXTRACT_RECONCILIATION_SQL = """
+WITH delivered AS (SELECT DISTINCT batch_id, linha, cliente, anomes FROM investor_months),
+counts AS (
+    SELECT batch_id, count(*) AS rec,
+           count(*) FILTER (WHERE cliente IS NOT NULL AND cliente <> '' AND anomes BETWEEN 100000 AND 999999
+                                  AND anomes % 100 BETWEEN 1 AND 12) AS val
+    FROM delivered GROUP BY batch_id)
+SELECT b.batch_id, b.carregado_em, b.arquivo, b.anomes_ref, b.codificacao, b.linhas_declaradas,
+       CAST(coalesce(c.rec, 0) AS BIGINT) AS linhas_recebidas, CAST(coalesce(c.val, 0) AS BIGINT) AS linhas_validas,
+       CAST(coalesce(c.rec, 0) - coalesce(c.val, 0) AS BIGINT) AS linhas_rejeitadas,
+       coalesce(c.rec, 0) = b.linhas_declaradas AS confere
+FROM extract_batches b LEFT JOIN counts c ON b.batch_id = c.batch_id"""
+
+LATE_ARRIVALS_SQL = "WITH " + VALID_ROWS_CTE + """,
+refs AS (SELECT DISTINCT batch_id, anomes_ref FROM extract_batches),
+r AS (SELECT v.anomes, v.cliente, f.anomes_ref,
+             (f.anomes_ref // 100) * 12 + f.anomes_ref % 100 - ((v.anomes // 100) * 12 + v.anomes % 100) AS delay
+      FROM valid v LEFT JOIN refs f ON v.batch_id = f.batch_id),
+pc AS (SELECT anomes, cliente, count(*) AS total, count(*) FILTER (WHERE anomes_ref = anomes) AS on_time,
+              count(*) FILTER (WHERE anomes_ref > anomes) AS late, max(delay) FILTER (WHERE anomes_ref > anomes) AS d
+       FROM r GROUP BY anomes, cliente)
+SELECT anomes, CAST(sum(on_time) AS BIGINT) AS linhas_no_prazo, CAST(sum(late) AS BIGINT) AS linhas_atrasadas,
+       CAST(count(*) FILTER (WHERE late = total) AS BIGINT) AS clientes_so_atrasados,
+       CAST(coalesce(max(d), 0) AS INTEGER) AS atraso_max_meses
+FROM pc GROUP BY anomes"""
+
+CORRECTIONS_REPORT_SQL = "WITH " + VALID_ROWS_CTE + f""",
+k AS (SELECT cliente, anomes, count(*) AS copias, count(DISTINCT extraido_em) AS extracoes,
+             count(DISTINCT ({", ".join(VALUE_COLUMNS)})) AS versions,
+             (list(renda ORDER BY extraido_em, batch_id, linha))[1] AS renda_primeira,
+             (list(renda ORDER BY extraido_em DESC, batch_id DESC, linha DESC))[1] AS renda_ultima
+      FROM valid GROUP BY cliente, anomes)
+SELECT cliente, anomes, CAST(copias AS BIGINT) AS copias, CAST(extracoes AS BIGINT) AS extracoes,
+       versions > 1 AS difere, renda_primeira, renda_ultima
+FROM k WHERE copias >= 2"""
+
+DEDUPE_KEEP_FIRST_SQL = "WITH " + FIRST_ROWS_CTE + """
+SELECT cliente, anomes, mes, batch_id, linha FROM first_rows"""
+
+DEDUPE_DROP_ALL_SQL = "WITH " + VALID_ROWS_CTE + """
+SELECT cliente, anomes, min(batch_id) AS batch_id, min(linha) AS linha FROM valid
+GROUP BY cliente, anomes HAVING count(*) = 1"""
+
+CLIENT_IDS_SQL = "WITH " + VALID_ROWS_CTE + """,
+c AS (SELECT DISTINCT cliente FROM valid)
+SELECT cliente, CAST(row_number() OVER (ORDER BY cliente COLLATE "C") - 1 AS BIGINT) AS id_cliente FROM c"""
+
+PANEL_PROFILE_SQL = "WITH " + FIRST_ROWS_CTE + """,
+pc AS (SELECT cliente, count(*) AS c FROM first_rows GROUP BY cliente),
+pp AS (SELECT anomes, count(*) AS c FROM first_rows GROUP BY anomes)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM first_rows) AS linhas,
+       (SELECT CAST(count(*) AS BIGINT) FROM pc) AS clientes, (SELECT CAST(count(*) AS BIGINT) FROM pp) AS periodos,
+       (SELECT min(anomes) FROM pp) AS primeiro, (SELECT max(anomes) FROM pp) AS ultimo,
+       (SELECT avg(c) FROM pc) AS media_por_cliente, (SELECT CAST(min(c) AS BIGINT) FROM pc) AS min_por_cliente,
+       (SELECT CAST(max(c) AS BIGINT) FROM pc) AS max_por_cliente,
+       (SELECT avg(c) FROM pp) AS media_por_periodo, (SELECT CAST(min(c) AS BIGINT) FROM pp) AS min_por_periodo,
+       (SELECT CAST(max(c) AS BIGINT) FROM pp) AS max_por_periodo, TRUE AS chave_unica"""
+
+ATTRIBUTE_CHANGES_SQL = "WITH " + FIRST_ROWS_CTE + """,
+l AS (SELECT cliente, anomes, 'SEXO' AS atributo, SEXO AS valor FROM first_rows
+      UNION ALL SELECT cliente, anomes, 'DT_NASCIMENTO', CAST(DT_NASCIMENTO AS VARCHAR) FROM first_rows
+      UNION ALL SELECT cliente, anomes, 'UF_CADASTRO', UF_CADASTRO FROM first_rows)
+SELECT cliente, atributo, CAST(count(DISTINCT valor) AS BIGINT) AS valores, min(anomes) AS primeiro_mes,
+       max(anomes) AS ultimo_mes
+FROM l WHERE valor IS NOT NULL GROUP BY cliente, atributo HAVING count(DISTINCT valor) >= 2"""
+
+PANEL_GAPS_SQL = "WITH " + FIRST_ROWS_CTE + """,
+m AS (SELECT cliente, (anomes // 100) * 12 + anomes % 100 - 1 AS k FROM first_rows),
+span AS (SELECT cliente, min(k) AS lo, max(k) AS hi FROM m GROUP BY cliente),
+grid AS (SELECT s.cliente, g.k FROM span s, LATERAL (SELECT unnest(range(s.lo, s.hi + 1)) AS k) g)
+SELECT g.cliente, CAST((g.k // 12) * 100 + g.k % 12 + 1 AS INTEGER) AS anomes,
+       CAST((SELECT count(*) FROM m WHERE m.cliente = g.cliente AND m.k < g.k) AS BIGINT) AS meses_antes
+FROM grid g ANTI JOIN m ON g.cliente = m.cliente AND g.k = m.k"""
+
+OCCUPATION_GROUPS_SQL = "WITH " + VALID_ROWS_CTE + "," + OCCUPATION_CTE + """,
+t AS (SELECT DS_OCUPACAO, count(*) AS linhas FROM valid GROUP BY DS_OCUPACAO)
+SELECT t.DS_OCUPACAO, coalesce(o.grupo, 'Outros') AS grupo, o.regra, CAST(t.linhas AS BIGINT) AS linhas
+FROM t LEFT JOIN occ o ON t.DS_OCUPACAO = o.DS_OCUPACAO"""
+
+CODE_RECODES_SQL = "WITH " + VALID_ROWS_CTE + """,
+l AS (SELECT 'EST_CIVIL' AS variavel, EST_CIVIL AS codigo FROM valid
+      UNION ALL SELECT 'ESCOLAR', ESCOLAR FROM valid UNION ALL SELECT 'CD_PRFL_API', CD_PRFL_API FROM valid)
+SELECT variavel, codigo,
+       CASE variavel
+         WHEN 'EST_CIVIL' THEN CASE WHEN codigo = 1 THEN 'solteiro' WHEN codigo IN (2, 3, 4, 8, 9, 11, 12) THEN 'casado'
+                                    WHEN codigo = 5 THEN 'viuvo' WHEN codigo IN (6, 7) THEN 'separado'
+                                    ELSE 'nao_informado' END
+         WHEN 'ESCOLAR' THEN CASE WHEN codigo = 0 THEN 'missing' WHEN codigo IN (1, 2) THEN 'baixa'
+                                  WHEN codigo IN (3, 4, 9) THEN 'media' WHEN codigo BETWEEN 5 AND 8 THEN 'alta'
+                                  ELSE 'nao_informado' END
+         ELSE CASE WHEN codigo = 1 THEN 'conservador' WHEN codigo = 2 THEN 'moderado' WHEN codigo = 3 THEN 'arrojado'
+                   WHEN codigo = 4 THEN 'agressivo' WHEN codigo IN (0, 5) OR codigo IS NULL THEN 'nao_resp' END
+       END AS grupo,
+       CAST(count(*) AS BIGINT) AS linhas
+FROM l GROUP BY variavel, codigo"""
+
+_LATEST_CTE = VALID_ROWS_CTE + """,
+latest AS (SELECT * FROM valid
+           QUALIFY row_number() OVER (PARTITION BY cliente, anomes ORDER BY extraido_em DESC, linha ASC) = 1)"""
+
+LATEST_POSITIONS_UPSERT_SQL = "WITH " + _LATEST_CTE + f"""
+SELECT {", ".join(LATEST_COLUMNS)} FROM latest"""

@@ -13,6 +13,7 @@ from panelspark.functions.columns import recode
 from panelspark.operators.aggregates import complete_grid, means_and_distinct, rank_by
 from panelspark.operators.summaries import equal_width_histogram
 from panelspark.plans import config as C
+from panelspark.plans.features import MART_FEATURES_CTE as _MF
 from panelspark.plans.features import mart_features_from_tables
 from panelspark.session import new_work_path
 from panelspark.sources.files import read_csv_table, write_csv_table
@@ -186,3 +187,64 @@ def mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = build_marts(features, f"{run_dir}/marts")
     counts = [(name, path, spark.read.option("header", True).csv(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(counts, "mart string, caminho string, linhas long")
+
+
+# Reference SQL (DuckDB) of each mart, as an independent statement of what it returns.
+
+MART_REGION_INCOME_SQL = "WITH " + _MF + """,
+banded AS (SELECT * FROM mart_features WHERE faixa_renda IS NOT NULL),
+cells AS (
+    SELECT regiao, faixa_renda, avg(diver) AS diversificacao_media, avg(renda) AS renda_media,
+           avg(idade_int) AS idade_media, avg(complex) AS proporcao_complex, count(DISTINCT cliente) AS total_clientes
+    FROM banded GROUP BY regiao, faixa_renda),
+grid AS (SELECT DISTINCT b.regiao, f.faixa_renda FROM banded b, (VALUES ('Até 20k'), ('Acima de 20k')) f(faixa_renda))
+SELECT g.regiao, g.faixa_renda, c.diversificacao_media, c.renda_media, c.idade_media, c.proporcao_complex,
+       CAST(coalesce(c.total_clientes, 0) AS BIGINT) AS total_clientes
+FROM grid g LEFT JOIN cells c ON g.regiao = c.regiao AND g.faixa_renda = c.faixa_renda"""
+
+MART_STATE_SQL = "WITH " + _MF + """
+SELECT UF_CADASTRO, avg(diver) AS diversificacao_media, avg(renda) AS renda_media
+FROM mart_features WHERE UF_CADASTRO IS NOT NULL AND UF_CADASTRO <> '' GROUP BY UF_CADASTRO"""
+
+MART_MONTHLY_REGION_SQL = "WITH " + _MF + """
+SELECT mes, regiao, avg(diver) AS diver FROM mart_features GROUP BY mes, regiao"""
+
+MART_RISK_PROFILE_SQL = "WITH " + _MF + """,
+g AS (SELECT perfil_grupo, avg(diver) AS diversificacao_media, avg(complex) AS proporcao_complex,
+             count(DISTINCT cliente) AS total_clientes FROM mart_features GROUP BY perfil_grupo)
+SELECT perfil_grupo, diversificacao_media, proporcao_complex, CAST(total_clientes AS BIGINT) AS total_clientes,
+       CAST(row_number() OVER (ORDER BY diversificacao_media DESC NULLS LAST, perfil_grupo ASC NULLS LAST) AS INTEGER)
+           AS posicao
+FROM g"""
+
+MART_OCCUPATION_SQL = "WITH " + _MF + """,
+g AS (SELECT grupo_ocupacao, avg(diver) AS diversificacao_media, avg(complex) AS proporcao_complex,
+             count(DISTINCT cliente) AS total_clientes FROM mart_features GROUP BY grupo_ocupacao)
+SELECT grupo_ocupacao, diversificacao_media, proporcao_complex, CAST(total_clientes AS BIGINT) AS total_clientes,
+       CAST(row_number() OVER (ORDER BY diversificacao_media DESC NULLS LAST, grupo_ocupacao ASC) AS INTEGER) AS posicao
+FROM g"""
+
+MART_INCOME_COMPLEXITY_SQL = "WITH " + _MF + """,
+banded AS (SELECT * FROM mart_features WHERE faixa_renda IS NOT NULL),
+cells AS (SELECT faixa_renda, complex, avg(diver) AS d, count(DISTINCT cliente) AS n FROM banded
+          GROUP BY faixa_renda, complex),
+grid AS (SELECT DISTINCT b.complex, f.faixa_renda FROM banded b, (VALUES ('Até 20k'), ('Acima de 20k')) f(faixa_renda))
+SELECT g.faixa_renda,
+       CASE WHEN g.complex = 0 THEN 'Apenas Ativos Simples' WHEN g.complex = 1 THEN 'Possui Ativos Complexos' END
+           AS complex,
+       c.d AS diversificacao_media, CAST(coalesce(c.n, 0) AS BIGINT) AS total_clientes
+FROM grid g LEFT JOIN cells c ON g.complex = c.complex AND g.faixa_renda = c.faixa_renda"""
+
+DIVER_HISTOGRAM_SQL = "WITH " + _MF + """,
+r AS (SELECT min(diver) AS lo, max(diver) AS hi, count(*) AS n FROM mart_features),
+bins AS (SELECT b AS faixa FROM range(1, 51) t(b)),
+edges AS (SELECT faixa, lo + (faixa - 1) * ((hi - lo) / 50) AS e0, lo + faixa * ((hi - lo) / 50) AS e1, n, lo, hi
+          FROM bins, r),
+placed AS (
+    SELECT e.faixa, count(m.diver) AS c
+    FROM edges e LEFT JOIN mart_features m
+      ON m.diver IS NOT NULL AND (m.diver > e.e0 OR e.faixa = 1) AND (m.diver <= e.e1 OR e.faixa = 50)
+    GROUP BY e.faixa)
+SELECT CAST(e.faixa AS INTEGER) AS faixa, e.e0 AS limite_inferior, e.e1 AS limite_superior, p.c / e.n AS percentual
+FROM edges e JOIN placed p ON e.faixa = p.faixa"""
+

@@ -27,6 +27,7 @@ from panelspark.operators.panel import (dense_ids, fill_from_later_years, group_
                                         log_growth)
 from panelspark.operators.quantiles import RankTarget, percentile_ranks, rank_winsor_ranks, values_at_ranks
 from panelspark.plans import config as C
+from panelspark.plans.features import ANALYSIS_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import (analysis_row_features, education_group, first_delivered, marital_group,
                                        occupation_group, occupation_rules, profile_group, region_dimension,
                                        single_delivery)
@@ -265,3 +266,100 @@ def region_flag_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = build_panel(Tables(spark, tables_dir), ANALYSIS)
     return column_totals(panel.select(*PANEL_COLUMNS), r"^regiao_")
 
+
+
+# Reference SQL (DuckDB): the panel chain stated step by step.
+
+GROWTH_CTE = ANALYSIS_FEATURES_CTE + """,
+g1 AS (SELECT *, CASE WHEN renda IS NOT NULL AND NOT isnan(renda) AND renda + 1 > 0 THEN ln(renda + 1) END AS log_renda
+       FROM analysis_features),
+g2 AS (SELECT *, log_renda - lag(log_renda) OVER (PARTITION BY cliente ORDER BY anomes) AS delta_y FROM g1),
+growth AS (SELECT *, avg(delta_y) OVER (PARTITION BY cliente, ano) AS delta_y_anual FROM g2)"""
+
+SKEW_CTE = GROWTH_CTE + """,
+ry AS (SELECT regiao_codigo, ano, count(*) AS linhas, avg(delta_y_anual) AS media, stddev_samp(delta_y_anual) AS sd
+       FROM growth GROUP BY regiao_codigo, ano),
+zs AS (SELECT g.regiao_codigo, g.ano, (g.delta_y_anual - r.media) / r.sd AS z
+       FROM growth g JOIN ry r ON g.regiao_codigo = r.regiao_codigo AND g.ano = r.ano
+       WHERE r.sd > 0 AND g.delta_y_anual IS NOT NULL),
+zm AS (SELECT regiao_codigo, ano, count(*) AS n, avg(z * z * z) AS m3 FROM zs GROUP BY regiao_codigo, ano),
+skew AS (SELECT r.regiao_codigo, r.ano, r.linhas, coalesce(zm.n, 0) AS n_validos, r.media, r.sd,
+                CASE WHEN coalesce(zm.n, 0) >= 30 THEN zm.m3 END AS skew
+         FROM ry r LEFT JOIN zm ON r.regiao_codigo = zm.regiao_codigo AND r.ano = zm.ano),
+fill AS (SELECT regiao_codigo, sum(skew * linhas) / sum(linhas) AS f FROM skew
+         WHERE ano > 2021 AND skew IS NOT NULL GROUP BY regiao_codigo),
+proxy AS (SELECT s.regiao_codigo, s.ano, s.skew, coalesce(s.skew, f.f) AS skew_proxy
+          FROM skew s LEFT JOIN fill f ON s.regiao_codigo = f.regiao_codigo)"""
+
+
+def _rank_bound_sql(source: str, var: str) -> str:
+    return f"""(SELECT '{var}' AS variavel, any_value(n) AS n,
+        max(v) FILTER (WHERE rk = floor(0.01 * n) + 1) AS inferior,
+        max(v) FILTER (WHERE rk = n - floor(0.01 * n)) AS superior
+     FROM (SELECT {var} AS v, row_number() OVER (ORDER BY {var}) AS rk, count(*) OVER () AS n
+           FROM {source} WHERE {var} IS NOT NULL))"""
+
+
+def _pct_bound_sql(source: str, var: str) -> str:
+    def pct(p: int) -> str:
+        whole = f"((n * {p}) % 100 = 0)"
+        h = f"((n * {p}) // 100)"
+        c = f"(((n * {p}) + 99) // 100)"
+        return (f"CASE WHEN {whole} THEN (max(v) FILTER (WHERE rk = greatest({h}, 1)) + "
+                f"max(v) FILTER (WHERE rk = least({h} + 1, n))) / 2 ELSE max(v) FILTER (WHERE rk = {c}) END")
+    return f"""(SELECT '{var}' AS variavel, n, {pct(1)} AS inferior, {pct(99)} AS superior
+     FROM (SELECT {var} AS v, row_number() OVER (ORDER BY {var}) AS rk, count(*) OVER () AS n
+           FROM {source} WHERE {var} IS NOT NULL) GROUP BY n)"""
+
+
+BOUNDS_CTE = SKEW_CTE + ",\nbounds AS (" + " UNION ALL ".join(
+    _rank_bound_sql("growth", v) for v in C.LOG_VARIABLES) + ")"
+
+INCOME_GROWTH_SQL = "WITH " + GROWTH_CTE + """
+SELECT cliente, anomes, ano, log_renda, delta_y, delta_y_anual FROM growth"""
+
+REGION_YEAR_SKEW_SQL = "WITH " + SKEW_CTE + """
+SELECT CAST(regiao_codigo AS INTEGER) AS regiao_codigo, CAST(ano AS INTEGER) AS ano, CAST(linhas AS BIGINT) AS linhas,
+       CAST(n_validos AS BIGINT) AS n_validos, media, sd, skew FROM skew"""
+
+SKEW_PROXY_SQL = "WITH " + SKEW_CTE + """
+SELECT CAST(regiao_codigo AS INTEGER) AS regiao_codigo, CAST(ano AS INTEGER) AS ano, skew, skew_proxy FROM proxy"""
+
+WINSOR_BOUNDS_SQL = "WITH " + BOUNDS_CTE + """
+SELECT variavel, CAST(n AS BIGINT) AS n, inferior, superior FROM bounds"""
+
+WINSOR_BOUNDS_PERCENTILE_SQL = "WITH " + ANALYSIS_FEATURES_CTE.replace(
+    "first_rows AS (\n    SELECT * FROM valid\n    QUALIFY row_number() OVER (PARTITION BY cliente, anomes ORDER BY extraido_em, batch_id, linha) = 1)",
+    "first_rows AS (\n    SELECT * FROM valid\n    QUALIFY count(*) OVER (PARTITION BY cliente, anomes) = 1)") + """,
+pb AS (""" + " UNION ALL ".join(_pct_bound_sql("analysis_features", v) for v in C.LOG_VARIABLES) + """)
+SELECT variavel, CAST(n AS BIGINT) AS n, inferior, superior FROM pb"""
+
+
+def _clamped(var: str) -> str:
+    b = f"(SELECT inferior FROM bounds WHERE variavel = '{var}')"
+    t = f"(SELECT superior FROM bounds WHERE variavel = '{var}')"
+    return f"CASE WHEN g.{var} < {b} THEN {b} WHEN g.{var} > {t} THEN {t} ELSE g.{var} END AS {var}_w"
+
+
+ANALYSIS_PANEL_SQL = "WITH " + BOUNDS_CTE + """,
+ids AS (SELECT cliente, CAST(row_number() OVER (ORDER BY cliente COLLATE "C") - 1 AS BIGINT) AS id_cliente
+        FROM (SELECT DISTINCT cliente FROM growth))
+SELECT g.cliente, g.anomes, i.id_cliente, g.ano, g.sexo_dummy, g.idade_int, g.complex, g.regiao_codigo, p.skew_proxy,
+       """ + ",\n       ".join(_clamped(v) for v in C.LOG_VARIABLES) + """,
+       CASE WHEN g.regiao_codigo = 1 THEN 1 ELSE 0 END AS regiao_norte,
+       CASE WHEN g.regiao_codigo = 2 THEN 1 ELSE 0 END AS regiao_nordeste,
+       CASE WHEN g.regiao_codigo = 4 THEN 1 ELSE 0 END AS regiao_sul,
+       CASE WHEN g.regiao_codigo = 5 THEN 1 ELSE 0 END AS regiao_centro_oeste
+FROM growth g JOIN ids i ON g.cliente = i.cliente
+LEFT JOIN proxy p ON g.regiao_codigo = p.regiao_codigo AND g.ano = p.ano"""
+
+REGION_FLAG_TOTALS_SQL = "WITH p AS (" + ANALYSIS_PANEL_SQL + """)
+SELECT 'regiao_codigo' AS coluna, CAST(sum(regiao_codigo) AS BIGINT) AS total FROM p
+UNION ALL SELECT 'regiao_norte', CAST(sum(regiao_norte) AS BIGINT) FROM p
+UNION ALL SELECT 'regiao_nordeste', CAST(sum(regiao_nordeste) AS BIGINT) FROM p
+UNION ALL SELECT 'regiao_sul', CAST(sum(regiao_sul) AS BIGINT) FROM p
+UNION ALL SELECT 'regiao_centro_oeste', CAST(sum(regiao_centro_oeste) AS BIGINT) FROM p"""
+
+CLIENT_IDS_SQL = "WITH " + VALID_ROWS_CTE + """
+SELECT cliente, CAST(row_number() OVER (ORDER BY cliente COLLATE "C") - 1 AS BIGINT) AS id_cliente
+FROM (SELECT DISTINCT cliente FROM valid)"""

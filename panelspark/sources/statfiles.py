@@ -1,0 +1,108 @@
+"""Parallel ingest of statistical-package extracts (SAS ``.sas7bdat``, Stata ``.dta``).
+
+A folder of extract files is listed with Spark's ``binaryFile`` source and
+each file is decoded on an executor by pandas' own reader, in chunks, inside
+``mapInPandas``; the result carries the file name and the row ordinal as
+lineage.  One file is one task (``binaryFile`` does not split files and
+holds a file in memory, up to 2 GiB), so many monthly files parallelise
+well and a single huge file does not.  Land the result as Parquet before
+querying it: Catalyst cannot push filters through ``mapInPandas``.
+
+Text columns of SAS files are decoded with the first declared encoding that
+works (UTF-8, then Latin-1).
+"""
+
+from __future__ import annotations
+
+import io
+import os
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+CHUNK_ROWS = 100_000
+
+
+def _decode(frame: pd.DataFrame, encodings: Sequence[str]) -> pd.DataFrame:
+    for col in frame.columns:
+        if frame[col].dtype == object:
+            def dec(v):
+                if isinstance(v, bytes):
+                    for enc in encodings:
+                        try:
+                            return v.decode(enc)
+                        except UnicodeDecodeError:
+                            continue
+                    return v.decode(encodings[-1], errors="replace")
+                return v
+            frame[col] = frame[col].map(dec)
+    return frame
+
+
+def _conform(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
+    """Declared columns in order; absent ones become null; codes cast to
+    nullable integers; dates from SAS day counts or datetimes."""
+    out = {}
+    for f in schema.fields:
+        if f.name not in frame.columns:
+            out[f.name] = pd.Series([None] * len(frame), dtype=object)
+            continue
+        col = frame[f.name]
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            out[f.name] = pd.to_numeric(col, errors="coerce").astype("Int64")
+        elif isinstance(f.dataType, T.DoubleType):
+            out[f.name] = pd.to_numeric(col, errors="coerce").astype("float64")
+        elif isinstance(f.dataType, T.DateType):
+            if pd.api.types.is_numeric_dtype(col):
+                out[f.name] = (pd.Timestamp("1960-01-01") + pd.to_timedelta(col, unit="D")).dt.date
+            else:
+                out[f.name] = pd.to_datetime(col, errors="coerce").dt.date
+        elif isinstance(f.dataType, T.TimestampType):
+            out[f.name] = pd.to_datetime(col, errors="coerce")
+        else:
+            out[f.name] = col.astype(object).where(col.notna(), None)
+    return pd.DataFrame(out)
+
+
+def _reader(fmt: str, content: bytes):
+    buf = io.BytesIO(content)
+    if fmt == "sas":
+        return pd.read_sas(buf, format="sas7bdat", chunksize=CHUNK_ROWS, encoding=None)
+    if fmt == "stata":
+        return pd.read_stata(buf, chunksize=CHUNK_ROWS, convert_categoricals=False)
+    raise ValueError(fmt)
+
+
+def read_statistical_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
+                           encodings: Sequence[str] = ("utf-8", "latin-1")) -> DataFrame:
+    """Rows of every ``fmt`` file under ``path`` with ``schema`` plus
+    ``arquivo`` (file name) and ``linha`` (row ordinal from 1)."""
+    out_schema = T.StructType(list(schema.fields) + [T.StructField("arquivo", T.StringType()),
+                                                     T.StructField("linha", T.LongType())])
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                start = 1
+                with _reader(fmt, bytes(content)) as chunks:
+                    for chunk in chunks:
+                        chunk = _decode(chunk, encodings)
+                        frame = _conform(chunk, schema)
+                        frame["arquivo"] = os.path.basename(file_path)
+                        frame["linha"] = range(start, start + len(frame))
+                        start += len(frame)
+                        yield frame
+
+    return files.mapInPandas(parse, out_schema)
+
+
+def read_sas(spark: SparkSession, path: str, schema: T.StructType,
+             encodings: Sequence[str] = ("utf-8", "latin-1")) -> DataFrame:
+    return read_statistical_files(spark, path, schema, "sas", encodings)
+
+
+def read_stata(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_statistical_files(spark, path, schema, "stata")

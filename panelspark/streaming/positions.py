@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.functions.columns import ident
 from panelspark.plans import config as C
+from panelspark.plans.features import MART_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import mart_row_features, occupation_rules, region_dimension
 from panelspark.session import select_sql
 from panelspark.sources.extracts import is_valid_row, rejection_reason
@@ -159,3 +160,14 @@ def stream_monthly_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_monthly_region(spark, table_glob(tables_dir, "investor_months"), Tables(spark, tables_dir),
                          folder).awaitTermination()
     return monthly_region(spark, folder)
+
+
+# Reference SQL (DuckDB): the tables the streams converge to once every row is read.
+
+LATEST_POSITIONS_STREAM_SQL = "WITH " + VALID_ROWS_CTE + f""",
+latest AS (SELECT * FROM valid
+           QUALIFY row_number() OVER (PARTITION BY cliente, anomes ORDER BY extraido_em DESC, linha ASC) = 1)
+SELECT {", ".join(STREAM_COLUMNS)} FROM latest"""
+
+STREAM_MONTHLY_REGION_SQL = "WITH " + MART_FEATURES_CTE + """
+SELECT mes, regiao, avg(diver) AS diver, CAST(count(*) AS BIGINT) AS linhas FROM mart_features GROUP BY mes, regiao"""
