@@ -27,7 +27,7 @@ from panelspark.session import select_sql
 
 ACCURACY = 10_000
 COLLECT_LIMIT = 20_000
-MAX_ROUNDS = 8
+MAX_ROUNDS = 64
 
 
 @dataclass
@@ -72,10 +72,10 @@ def _count_pass(df: DataFrame, targets, proposals):
     exprs = []
     for i, (lo, hi) in proposals.items():
         x = targets[i].value
-        exprs.append(f"count_if({x} < {quote(float(lo))}) AS b{i}")
-        exprs.append(f"count_if({x} <= {quote(float(hi))}) AS u{i}")
+        exprs += [f"count_if({x} < {quote(float(lo))}) AS a{i}", f"count_if({x} <= {quote(float(lo))}) AS b{i}",
+                  f"count_if({x} < {quote(float(hi))}) AS c{i}", f"count_if({x} <= {quote(float(hi))}) AS d{i}"]
     row = select_sql(df, exprs).collect()[0]
-    return {i: (row[f"b{i}"], row[f"u{i}"]) for i in proposals}
+    return {i: (row[f"a{i}"], row[f"b{i}"], row[f"c{i}"], row[f"d{i}"]) for i in proposals}
 
 
 def _collect_pass(df: DataFrame, targets, brackets, todo):
@@ -141,21 +141,20 @@ def values_at_ranks(df: DataFrame, targets: list[RankTarget], counts: list[int],
             if i not in counted:
                 continue
             lo, hi = proposals[i]
-            n_below, n_upto = counted[i]
+            lt_lo, le_lo, lt_hi, le_hi = counted[i]
             r = targets[i].rank
-            if n_below < r <= n_upto:
-                if lo == hi:
-                    results[i] = float(lo)
-                    b["done"] = True
-                    continue
-                b.update(lo=lo, hi=hi, below=n_below, inside=n_upto - n_below)
-            elif r <= n_below:
-                b.update(hi=math.nextafter(lo, -math.inf), inside=n_below - b["below"])
+            if lt_lo < r <= le_lo:
+                # The target sits among the copies of the lower proposal.
+                results[i], b["done"] = float(lo), True
+            elif lt_hi < r <= le_hi:
+                results[i], b["done"] = float(hi), True
+            elif le_lo < r <= lt_hi:
+                b.update(lo=math.nextafter(lo, math.inf), hi=math.nextafter(hi, -math.inf), below=le_lo,
+                         inside=lt_hi - le_lo)
+            elif r <= lt_lo:
+                b.update(hi=math.nextafter(lo, -math.inf), inside=lt_lo - b["below"])
             else:
-                b.update(lo=hi, below=n_upto, inside=b["inside"] - (n_upto - b["below"]))
-                # ``lo`` is inclusive in later passes; values equal to the old
-                # upper proposal were already counted, so step strictly above it.
-                b["lo"] = math.nextafter(hi, math.inf)
+                b.update(lo=math.nextafter(hi, math.inf), inside=b["below"] + b["inside"] - le_hi, below=le_hi)
     return results
 
 
