@@ -39,11 +39,22 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _pick(df, keys, order, columns, "max")
 
 
-def drop_repeated(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def drop_repeated(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None,
+                  identity: Sequence[str] | None = None) -> DataFrame:
     """Keep only keys carried by exactly one row; every copy of a repeated
-    key is removed."""
+    key is removed.
+
+    With ``identity`` (columns that identify a delivered row), exact copies
+    of one row count once: a key is kept when the smallest and largest
+    identity agree, tested in the same aggregation.
+    """
     cols = [c for c in (columns or df.columns) if c not in keys]
-    agg = select_sql(df, [*map(ident, keys), "count(1) AS _n",
+    if identity:
+        ident_struct = f"struct({', '.join(map(ident, identity))})"
+        single = f"min({ident_struct}) = max({ident_struct})"
+    else:
+        single = "count(1) = 1"
+    agg = select_sql(df, [*map(ident, keys), f"{single} AS _single",
                           f"min(struct({', '.join(map(ident, cols))})) AS {_PICK}"],
                      group_by=[ident(k) for k in keys])
-    return agg.filter("_n = 1").selectExpr(*map(ident, keys), *[f"{_PICK}.{ident(c)} AS {ident(c)}" for c in cols])
+    return agg.filter("_single").selectExpr(*map(ident, keys), *[f"{_PICK}.{ident(c)} AS {ident(c)}" for c in cols])

@@ -25,7 +25,7 @@ from panelspark.functions.text import classify_contains
 from panelspark.operators.dedupe import drop_repeated, keep_first
 from panelspark.plans import config as C
 from panelspark.session import small_side
-from panelspark.sources.extracts import valid_positions
+from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
 
 RULE_LIMIT = 10_000
@@ -113,13 +113,18 @@ DELIVERY_ORDER = ["extraido_em", "batch_id", "linha"]
 
 
 def first_delivered(positions: DataFrame) -> DataFrame:
-    """The analysis panel's rows: the first delivered row of each client-month."""
+    """The analysis panel's rows: the first delivered row of each client-month.
+
+    Copies of one delivered row are identical, so ``positions`` may still
+    hold them (see ``valid_rows``): the pick collapses them.
+    """
     return keep_first(positions, [C.ENTITY, C.PERIOD], DELIVERY_ORDER)
 
 
 def single_delivery(positions: DataFrame) -> DataFrame:
-    """The Stata panel's rows: client-months carried by exactly one row."""
-    return drop_repeated(positions, [C.ENTITY, C.PERIOD])
+    """The Stata panel's rows: client-months carried by exactly one delivered
+    row (copies of one row identifier count once)."""
+    return drop_repeated(positions, [C.ENTITY, C.PERIOD], identity=["batch_id", "linha"])
 
 
 def analysis_row_features(rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ ANALYSIS_FEATURE_COLUMNS = [
 
 def analysis_features_from_tables(tables: Tables) -> DataFrame:
     regions = region_dimension(tables.state_regions, tables.region_indicators)
-    return analysis_row_features(first_delivered(valid_positions(tables.investor_months)), regions)
+    return analysis_row_features(first_delivered(valid_rows(tables.investor_months)), regions)
 
 
 # Reference SQL (DuckDB) of the shared row sets, used by the queries' own

@@ -92,19 +92,19 @@ def corrections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = first_delivered(X.valid_positions(_tables(spark, tables_dir).investor_months)
+    rows = first_delivered(X.valid_rows(_tables(spark, tables_dir).investor_months)
                            .select("cliente", "anomes", "mes", "extraido_em", "batch_id", "linha"))
     return rows.select("cliente", "anomes", "mes", "batch_id", "linha")
 
 
 def dedupe_drop_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = single_delivery(X.valid_positions(_tables(spark, tables_dir).investor_months)
+    rows = single_delivery(X.valid_rows(_tables(spark, tables_dir).investor_months)
                            .select("cliente", "anomes", "batch_id", "linha"))
     return rows.select("cliente", "anomes", "batch_id", "linha")
 
 
 def _first_rows(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    positions = X.valid_positions(_tables(spark, tables_dir).investor_months)
+    positions = X.valid_rows(_tables(spark, tables_dir).investor_months)
     return first_delivered(positions.select(*sorted(set(columns + ["cliente", "anomes", "extraido_em", "batch_id",
                                                                    "linha"]))))
 
@@ -225,7 +225,7 @@ def apply_extracts(spark: SparkSession, positions: DataFrame, batches: DataFrame
     table = current_positions_table(spark, folder)
     order = [r[0] for r in batches.select("batch_id", "extraido_em").distinct()
              .orderBy("extraido_em", "batch_id").select("batch_id").collect()]
-    rows = X.valid_positions(positions)
+    rows = X.valid_rows(positions)
     pending = list(dict.fromkeys(order))
     for i in range(0, len(pending), per_run):
         group = pending[i:i + per_run]

@@ -105,7 +105,9 @@ class ModelSet:
 def analysis_models(spark: SparkSession, tables_dir: str) -> ModelSet:
     """The analysis panel, materialised once, with the model catalogue."""
     tables = Tables(spark, tables_dir)
-    panel = cut_lineage(build_panel(tables, ANALYSIS, with_ids=False))
+    # The deduplicated feature rows inside the panel are already materialised;
+    # each distinct model sample is one pass over them into its moments.
+    panel = build_panel(tables, ANALYSIS, with_ids=False)
     return ModelSet(panel, read_catalogue(tables.model_terms))
 
 

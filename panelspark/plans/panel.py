@@ -32,7 +32,7 @@ from panelspark.plans.features import (analysis_row_features, education_group, f
                                        occupation_group, occupation_rules, profile_group, region_dimension,
                                        single_delivery)
 from panelspark.session import bounded_broadcast, cut_lineage, select_sql
-from panelspark.sources.extracts import valid_positions
+from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
 
 
@@ -159,7 +159,7 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     """
     regions = region_dimension(tables.state_regions, tables.region_indicators)
     rules = occupation_rules(tables.occupation_rules)
-    positions = valid_positions(tables.investor_months)
+    positions = valid_rows(tables.investor_months)
     rows = first_delivered(positions) if options.dedupe == "first" else single_delivery(positions)
     feats = analysis_row_features(rows, regions)
     replaced = _individual_logs(options)
@@ -197,7 +197,7 @@ PANEL_COLUMNS = [
 def analysis_base(tables: Tables) -> DataFrame:
     """Deduplicated analysis rows with their features and income growth."""
     regions = region_dimension(tables.state_regions, tables.region_indicators)
-    rows = first_delivered(valid_positions(tables.investor_months))
+    rows = first_delivered(valid_rows(tables.investor_months))
     return income_growth(analysis_row_features(rows, regions))
 
 
@@ -228,7 +228,7 @@ def _bounds_frame(spark: SparkSession, bounds: list[dict]) -> DataFrame:
 def winsor_bounds_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     regions = region_dimension(tables.state_regions, tables.region_indicators)
-    feats = cut_lineage(analysis_row_features(first_delivered(valid_positions(tables.investor_months)), regions))
+    feats = cut_lineage(analysis_row_features(first_delivered(valid_rows(tables.investor_months)), regions))
     return _bounds_frame(spark, winsor_bounds(feats, C.LOG_VARIABLES, "rank"))
 
 
@@ -236,7 +236,7 @@ def winsor_bounds_percentile_table(spark: SparkSession, tables_dir: str) -> Data
     """Percentile bounds of the analysis logs on the single-delivery rows."""
     tables = Tables(spark, tables_dir)
     regions = region_dimension(tables.state_regions, tables.region_indicators)
-    feats = cut_lineage(analysis_row_features(single_delivery(valid_positions(tables.investor_months)), regions))
+    feats = cut_lineage(analysis_row_features(single_delivery(valid_rows(tables.investor_months)), regions))
     return _bounds_frame(spark, winsor_bounds(feats, C.LOG_VARIABLES, "percentile"))
 
 

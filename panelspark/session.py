@@ -40,14 +40,19 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder.
-
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed blocks.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared work folder and
+    read it back.
+
+    The written table survives the loss of executors and cuts the lineage
+    like a reliable checkpoint, but the plan runs once (a checkpoint of an
+    unpersisted plan runs it twice: once to count, once to write), and later
+    reads prune columns and push filters into the scan.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

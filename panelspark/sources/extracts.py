@@ -52,12 +52,25 @@ def delivered_rows(positions: DataFrame) -> DataFrame:
     return positions.dropDuplicates(ROW_KEY)
 
 
-def valid_positions(positions: DataFrame) -> DataFrame:
-    """Valid delivered rows with ``mes`` (first day of the month) and ``ano``."""
-    rows = delivered_rows(positions).filter(is_valid_row())
+def with_period(rows: DataFrame) -> DataFrame:
+    """Add ``mes`` (first day of the month) and ``ano``."""
     return rows.selectExpr("*", f"{period_start('anomes')} AS mes", f"{period_year('anomes')} AS ano")
 
 
+def valid_positions(positions: DataFrame) -> DataFrame:
+    """Valid delivered rows (one per identifier) with ``mes`` and ``ano``."""
+    return with_period(delivered_rows(positions).filter(is_valid_row()))
+
+
+def valid_rows(positions: DataFrame) -> DataFrame:
+    """Valid rows as delivered, copies of an identifier included.
+
+    For steps that pick one row per client-month anyway: copies share their
+    client-month, so the pick collapses them without a separate shuffle.
+    """
+    return with_period(positions.filter(is_valid_row()))
+
+
 def load_extracts(positions: DataFrame, batches: DataFrame) -> DataFrame:
     """The validated positions table with lineage: every input column plus
     ``mes``, ``ano`` and the extract's file name ``arquivo``.
