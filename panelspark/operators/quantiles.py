@@ -109,18 +109,49 @@ def _collect_pass(df: DataFrame, targets, brackets, todo):
     return out
 
 
+def _few_distinct(df: DataFrame, targets, brackets, limit: int, distinct=None) -> list[int]:
+    """Targets whose values have at most ``limit`` distinct values (HyperLogLog
+    estimate with a safety margin), so their value counts can be collected.
+
+    ``distinct`` gives estimates the caller already has; otherwise one pass
+    computes them."""
+    if distinct is not None:
+        return [i for i, d in enumerate(distinct)
+                if not brackets[i]["done"] and brackets[i]["inside"] > limit and d is not None and d * 1.2 <= limit]
+    exprs, idx = {}, []
+    for i, t in enumerate(targets):
+        if brackets[i]["done"] or brackets[i]["inside"] <= limit:
+            continue
+        exprs.setdefault(t.value, f"approx_count_distinct({t.value}, 0.02) AS d{len(exprs)}")
+        idx.append(i)
+    if not exprs:
+        return []
+    row = select_sql(df, list(exprs.values())).collect()[0]
+    names = {v: f"d{k}" for k, v in enumerate(exprs)}
+    return [i for i in idx if row[names[targets[i].value]] * 1.2 <= limit]
+
+
 def values_at_ranks(df: DataFrame, targets: list[RankTarget], counts: list[int],
-                    accuracy: int = ACCURACY, collect_limit: int = COLLECT_LIMIT) -> list[float | None]:
+                    accuracy: int = ACCURACY, collect_limit: int = COLLECT_LIMIT,
+                    distinct: list[int] | None = None) -> list[float | None]:
     """Exact values at the requested ranks.
 
     ``counts[i]`` is the number of non-null values of ``targets[i].value``;
-    a rank outside ``1..count`` gives None.
+    a rank outside ``1..count`` gives None.  ``distinct[i]``, if given, is an
+    estimate of its number of distinct values.
     """
     results: list[float | None] = [None] * len(targets)
     brackets = []
     for t, n in zip(targets, counts):
         ok = n > 0 and 1 <= t.rank <= n
         brackets.append({"lo": None, "hi": None, "below": 0, "inside": n, "done": not ok})
+    few = _few_distinct(df, targets, brackets, collect_limit, distinct)
+    if few:
+        # Columns with few distinct values (flags, codes, regional levels) are
+        # answered exactly from one pass of value counts, whatever the rows.
+        for i, v in _collect_pass(df, targets, brackets, few).items():
+            results[i] = v
+            brackets[i]["done"] = True
     for _ in range(MAX_ROUNDS):
         active = [i for i, b in enumerate(brackets) if not b["done"]]
         if not active:

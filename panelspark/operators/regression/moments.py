@@ -1,8 +1,9 @@
 """Per-entity cross-product moments: the one shuffle every panel estimator needs.
 
 For a sample with outcome ``y`` and terms ``x1..xk`` (together ``v0..vk``),
-each variable is first shifted by its sample mean ``c`` (one cheap
-aggregation) so that products do not subtract large raw sums.  One
+each variable is first shifted by a constant ``c`` near its centre (the
+sample mean, or a mean shared by several samples) so that products do not
+subtract large raw sums.  One
 ``groupBy(entity)`` then keeps, per entity ``i``:
 
 * ``T`` - rows of the entity,
@@ -50,14 +51,21 @@ def _sym(row, m: int, prefix: str) -> np.ndarray:
 class EntityMoments:
     """Moments of ``y`` and ``xs`` per entity over one sample."""
 
-    def __init__(self, sample: DataFrame, y: str, xs: Sequence[str], entity: str, materialise: bool = True):
+    def __init__(self, sample: DataFrame, y: str, xs: Sequence[str], entity: str, materialise: bool = True,
+                 centers: dict[str, float] | None = None):
+        """``centers`` are shifts per variable (for example means over a
+        larger table shared by several samples); by default one pass
+        computes the sample means.  Any constant near the data's centre
+        gives the same results; it only guards against cancellation."""
         self.y, self.xs, self.entity = y, list(xs), entity
         self.vars = [y] + list(xs)
         m = len(self.vars)
         vals = [f"CAST({ident(v)} AS DOUBLE)" for v in self.vars]
-        head = select_sql(sample, ["count(1) AS n"] + [f"avg({v}) AS c{i}" for i, v in enumerate(vals)]).collect()[0]
-        self.n = int(head["n"])
-        self.c = np.array([head[f"c{i}"] or 0.0 for i in range(m)], dtype=float)
+        if centers is None:
+            head = select_sql(sample, [f"avg({v}) AS c{i}" for i, v in enumerate(vals)]).collect()[0]
+            self.c = np.array([head[f"c{i}"] or 0.0 for i in range(m)], dtype=float)
+        else:
+            self.c = np.array([float(centers.get(v) or 0.0) for v in self.vars], dtype=float)
         shifted = [f"({vals[i]} - {quote(float(self.c[i]))})" for i in range(m)]
         exprs = [ident(entity), "count(1) AS T"]
         exprs += [f"sum({shifted[i]}) AS s_{i}" for i in range(m)]
@@ -92,7 +100,7 @@ class EntityMoments:
     # -- totals -----------------------------------------------------------------
     def _totals(self):
         m = len(self.vars)
-        exprs = ["count(1) AS G", "sum(CAST(T AS DOUBLE) * T) AS TT", "sum(1D / T) AS Tinv"]
+        exprs = ["count(1) AS G", "sum(T) AS N", "sum(CAST(T AS DOUBLE) * T) AS TT", "sum(1D / T) AS Tinv"]
         for a in range(m):
             exprs += [f"sum(s_{a}) AS S_{a}", f"sum(s_{a} / T) AS U_{a}"]
             for b in range(a, m):
@@ -103,6 +111,7 @@ class EntityMoments:
             exprs += [f"max(hi_{a} - lo_{a}) AS rng_{a}", f"max(greatest(abs(hi_{a}), abs(lo_{a}))) AS abs_{a}"]
         row = select_sql(self.table, exprs).collect()[0]
         self.G = int(row["G"])
+        self.n = int(row["N"] or 0)
         self.sum_T2 = float(row["TT"] or 0.0)
         self.harmonic_T = self.G / float(row["Tinv"]) if row["Tinv"] else 0.0
         c, n, G = self.c, self.n, self.G

@@ -240,7 +240,7 @@ def latest_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     month's worth at a time into a fresh table."""
     t = _tables(spark, tables_dir)
     table = apply_extracts(spark, t.investor_months, t.extract_batches, new_work_path(spark, "current_positions"),
-                           per_run=12)
+                           per_run=16)
     return table.table()
 
 

@@ -70,13 +70,23 @@ class ModelSet:
         self.panel = panel
         self.specs = specs
         self._moments: dict[tuple, tuple[DataFrame, EntityMoments]] = {}
+        self._centers: dict[str, float] | None = None
+
+    def centers(self) -> dict[str, float]:
+        """Means over the whole panel of every catalogue variable, one pass
+        shared by all samples as the shift of their cross-products."""
+        if self._centers is None:
+            names = sorted({C.OUTCOME} | {t for s in self.specs.values() for t in s.terms} & set(self.panel.columns))
+            row = select_sql(self.panel, [f"avg(CAST({ident(v)} AS DOUBLE)) AS {ident(v)}" for v in names]).collect()[0]
+            self._centers = {v: row[v] for v in names}
+        return self._centers
 
     def moments(self, spec: ModelSpec) -> tuple[DataFrame, EntityMoments]:
         key = (frozenset(spec.terms), spec.min_income)
         if key not in self._moments:
             sample = sample_of(self.panel, spec)
             terms = sorted(set(spec.terms))
-            self._moments[key] = (sample, EntityMoments(sample, C.OUTCOME, terms, C.ENTITY))
+            self._moments[key] = (sample, EntityMoments(sample, C.OUTCOME, terms, C.ENTITY, centers=self.centers()))
         return self._moments[key]
 
     def term_index(self, spec: ModelSpec) -> list[int]:

@@ -75,8 +75,10 @@ def winsor_bounds(df: DataFrame, columns: list[str], method: str = "rank",
     ``rank``: the (m+1)-th and (n-m)-th smallest values, m = floor(limit n).
     ``percentile``: the 1st and 99th percentiles by the averaged empirical rule.
     """
-    counts_row = select_sql(df, [f"count({ident(c)}) AS {ident(c)}" for c in columns]).collect()[0]
-    targets, counts, plan = [], [], []
+    counts_row = select_sql(df, [f"count({ident(c)}) AS {ident(c)}" for c in columns]
+                            + [f"approx_count_distinct({ident(c)}, 0.02) AS {ident('u_' + c)}" for c in columns]
+                            ).collect()[0]
+    targets, counts, plan, distinct = [], [], [], []
     for c in columns:
         n = counts_row[c]
         if n == 0:
@@ -93,7 +95,8 @@ def winsor_bounds(df: DataFrame, columns: list[str], method: str = "rank",
             x = f"CAST({ident(c)} AS DOUBLE)"
             targets += [RankTarget(x, a), RankTarget(x, b)]
             counts += [n, n]
-    vals = values_at_ranks(df, targets, counts) if targets else []
+            distinct += [counts_row["u_" + c]] * 2
+    vals = values_at_ranks(df, targets, counts, distinct=distinct) if targets else []
     out = []
     for c, n, t in plan:
         if t is None:
