@@ -23,15 +23,22 @@ def classify_contains(c: str, rules: Iterable[tuple[str, int, str]], default: st
     classification runs per row inside generated code with no join.
     """
     probe = f"upper({c})" if ignore_case else c
-    ordered = sorted(rules, key=lambda r: (-r[1], r[0]))
-    if not ordered:
+    by_number: dict[int, list[str]] = {}
+    labels: dict[int, str] = {}
+    for pattern, num, lab in rules:
+        by_number.setdefault(int(num), []).append(pattern.upper() if ignore_case else pattern)
+        labels.setdefault(int(num), lab)
+    if not by_number:
         return quote(default), "CAST(NULL AS INT)"
+    # One alternation of literally quoted patterns per rule number keeps the
+    # expression small (a few branches instead of one per pattern), so the
+    # generated code stays within what the JIT compiles.
     label_br, num_br = [], []
-    for pattern, num, lab in ordered:
-        pat = pattern.upper() if ignore_case else pattern
-        hit = f"instr({probe}, {quote(pat)}) > 0"
-        label_br.append(f"WHEN {hit} THEN {quote(lab)}")
-        num_br.append(f"WHEN {hit} THEN {int(num)}")
+    for num in sorted(by_number, reverse=True):
+        alternation = "|".join(f"\\Q{p}\\E" for p in sorted(by_number[num]))
+        hit = f"{probe} RLIKE {quote(alternation)}"
+        label_br.append(f"WHEN {hit} THEN {quote(labels[num])}")
+        num_br.append(f"WHEN {hit} THEN {num}")
     label = "(CASE " + " ".join(label_br) + f" ELSE {quote(default)} END)"
     number = "(CASE " + " ".join(num_br) + " END)"
     return label, number

@@ -66,9 +66,9 @@ class ModelSet:
     """Fits of several catalogue models over one panel, sharing per-client
     moments between models with identical samples."""
 
-    def __init__(self, panel: DataFrame, specs: dict[str, ModelSpec]):
+    def __init__(self, panel: DataFrame, specs: dict[str, ModelSpec], names: list[str] | None = None):
         self.panel = panel
-        self.specs = specs
+        self.specs = {k: v for k, v in specs.items() if names is None or k in names}
         self._moments: dict[tuple, tuple[DataFrame, EntityMoments]] = {}
         self._centers: dict[str, float] | None = None
 
@@ -118,7 +118,7 @@ def analysis_models(spark: SparkSession, tables_dir: str) -> ModelSet:
     # The deduplicated feature rows inside the panel are already materialised;
     # each distinct model sample is one pass over them into its moments.
     panel = build_panel(tables, ANALYSIS, with_ids=False)
-    return ModelSet(panel, read_catalogue(tables.model_terms))
+    return ModelSet(panel, read_catalogue(tables.model_terms), C.ANALYSIS_MODELS)
 
 
 COEF_SCHEMA = ("termo string, posicao int, estimate double, std_error double, t double, p double, "

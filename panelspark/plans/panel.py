@@ -19,7 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelspark.functions.columns import clamp, ident, indicator, quote
 from panelspark.functions.text import slug
@@ -28,6 +27,7 @@ from panelspark.operators.panel import (dense_ids, fill_from_later_years, group_
 from panelspark.operators.quantiles import RankTarget, percentile_ranks, rank_winsor_ranks, values_at_ranks
 from panelspark.plans import config as C
 from panelspark.plans.features import ANALYSIS_FEATURES_CTE, VALID_ROWS_CTE
+from panelspark.plans.features import DELIVERY_ORDER
 from panelspark.plans.features import (analysis_row_features, education_group, first_delivered, marital_group,
                                        occupation_group, occupation_rules, profile_group, region_dimension,
                                        single_delivery)
@@ -47,6 +47,10 @@ class PanelOptions:
     id_base: int = 0                 # first client id
 
 
+# Columns of the deduplicated feature rows that the panel keeps.
+STAGED_COLUMNS = ["cliente", "anomes", "ano", "renda", "sexo_dummy", "idade_int", "regiao_codigo", "diver",
+                  "complex", "estilo_investidor", "ln_diver", "ln_renda", "ln_ESC", "ln_IDH", "ln_PIB"]
+
 ANALYSIS = PanelOptions()
 STATA = PanelOptions(dedupe="drop_all", income_log="individual", winsor="percentile", listwise_logs=True, id_base=1)
 
@@ -162,12 +166,16 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     """
     regions = region_dimension(tables.state_regions, tables.region_indicators)
     rules = occupation_rules(tables.occupation_rules)
-    positions = valid_rows(tables.investor_months)
-    rows = first_delivered(positions) if options.dedupe == "first" else single_delivery(positions)
-    feats = analysis_row_features(rows, regions)
+    # Row features are computed before the client-month pick, so the pick's
+    # shuffle carries the narrow staged columns (coded groups instead of raw
+    # codes, free text and the ten balances).
+    feats = analysis_row_features(valid_rows(tables.investor_months), regions)
     replaced = _individual_logs(options)
     if replaced:
         feats = feats.selectExpr(*[f"{replaced[c]} AS {c}" if c in replaced else ident(c) for c in feats.columns])
+    feats = feats.selectExpr(*STAGED_COLUMNS, *group_columns(rules), *DELIVERY_ORDER)
+    rows = first_delivered(feats) if options.dedupe == "first" else single_delivery(feats)
+    feats = rows.drop(*DELIVERY_ORDER)
     growth = cut_lineage(income_growth(feats))
     proxy = skew_proxy(region_year_skew(growth))
     base = growth
@@ -180,7 +188,7 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
         panel = panel.join(dense_ids(base, C.ENTITY, "id_cliente", options.id_base), C.ENTITY, "left")
     derived = [f"{clamp(b['variavel'], b['inferior'], b['superior'])} AS {b['variavel']}_w" for b in bounds]
     derived += [f"{indicator(f'regiao_codigo = {code}')} AS {name}" for code, name in C.REGION_FLAGS.items()]
-    panel = panel.selectExpr("*", *derived, *group_columns(rules))
+    panel = panel.selectExpr("*", *derived)
     panel = panel.selectExpr("*", *[f"{expr} AS {name}" for name, _variable, _level, expr in group_dummies(rules)])
     panel = panel.selectExpr("*", "complex * ln_renda_w AS complex_renda")
     if write_to:
