@@ -28,6 +28,18 @@ from panelspark.session import select_sql
 ACCURACY = 10_000
 COLLECT_LIMIT = 20_000
 MAX_ROUNDS = 64
+# The distinct-count estimate only screens columns for the value-count path,
+# whose answer is exact either way.  A coarse sketch (relative error 0.1) is
+# an order of magnitude cheaper to merge than a fine one; the margin keeps a
+# three-sigma underestimate within ``COLLECT_LIMIT``.
+SCREEN_RSD = 0.1
+SCREEN_MARGIN = 1.5
+
+
+def distinct_screen(value: str) -> str:
+    """SQL estimate of the number of distinct values of ``value``, for
+    :func:`values_at_ranks`'s ``distinct`` argument."""
+    return f"approx_count_distinct({value}, {SCREEN_RSD})"
 
 
 @dataclass
@@ -117,18 +129,18 @@ def _few_distinct(df: DataFrame, targets, brackets, limit: int, distinct=None) -
     computes them."""
     if distinct is not None:
         return [i for i, d in enumerate(distinct)
-                if not brackets[i]["done"] and brackets[i]["inside"] > limit and d is not None and d * 1.2 <= limit]
+                if not brackets[i]["done"] and brackets[i]["inside"] > limit and d is not None and d * SCREEN_MARGIN <= limit]
     exprs, idx = {}, []
     for i, t in enumerate(targets):
         if brackets[i]["done"] or brackets[i]["inside"] <= limit:
             continue
-        exprs.setdefault(t.value, f"approx_count_distinct({t.value}, 0.02) AS d{len(exprs)}")
+        exprs.setdefault(t.value, f"{distinct_screen(t.value)} AS d{len(exprs)}")
         idx.append(i)
     if not exprs:
         return []
     row = select_sql(df, list(exprs.values())).collect()[0]
     names = {v: f"d{k}" for k, v in enumerate(exprs)}
-    return [i for i in idx if row[names[targets[i].value]] * 1.2 <= limit]
+    return [i for i in idx if row[names[targets[i].value]] * SCREEN_MARGIN <= limit]
 
 
 def values_at_ranks(df: DataFrame, targets: list[RankTarget], counts: list[int],

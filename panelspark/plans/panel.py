@@ -24,7 +24,8 @@ from panelspark.functions.columns import clamp, ident, indicator, quote
 from panelspark.functions.text import slug
 from panelspark.operators.panel import (dense_ids, fill_from_later_years, group_mean, group_skewness,
                                         log_growth)
-from panelspark.operators.quantiles import RankTarget, percentile_ranks, rank_winsor_ranks, values_at_ranks
+from panelspark.operators.quantiles import (RankTarget, distinct_screen, percentile_ranks, rank_winsor_ranks,
+                                           values_at_ranks)
 from panelspark.plans import config as C
 from panelspark.plans.features import ANALYSIS_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import DELIVERY_ORDER
@@ -80,7 +81,7 @@ def winsor_bounds(df: DataFrame, columns: list[str], method: str = "rank",
     ``percentile``: the 1st and 99th percentiles by the averaged empirical rule.
     """
     counts_row = select_sql(df, [f"count({ident(c)}) AS {ident(c)}" for c in columns]
-                            + [f"approx_count_distinct({ident(c)}, 0.02) AS {ident('u_' + c)}" for c in columns]
+                            + [f"{distinct_screen(ident(c))} AS {ident('u_' + c)}" for c in columns]
                             ).collect()[0]
     targets, counts, plan, distinct = [], [], [], []
     for c in columns:

@@ -116,13 +116,36 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{stem}[{name[-1]}].parquet"
 
 
+# Tables whose rows grow with the data and feed row-level work (validation,
+# features, text rules, the partial client-month pick).
+GROWING_TABLES = {"investor_months"}
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every task slot when its scan yields fewer splits
+    than the cluster has slots.
+
+    A Parquet file splits only at row-group boundaries, so a table delivered
+    as a few large row groups would run all row-level work in a few tasks.
+    Large inputs already arrive in many splits and are returned unchanged,
+    without a shuffle.  Filters and column pruning still reach the scan: the
+    planner pushes them below the round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
     A declared schema keeps the plan stable and lets Catalyst push filters
-    and column pruning into the Parquet scan.
+    and column pruning into the Parquet scan.  Growing tables are spread over
+    the task slots when they arrive in too few splits (see ``spread_rows``).
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_rows(df) if name in GROWING_TABLES else df
 
 
 class Tables:
