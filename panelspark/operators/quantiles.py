@@ -91,28 +91,37 @@ def _count_pass(df: DataFrame, targets, proposals):
 
 
 def _collect_pass(df: DataFrame, targets, brackets, todo):
+    # Targets on the same expression with the same bracket (quartiles of one
+    # column, both ranks of an interpolated quantile) share one value count.
+    slots: dict[tuple, int] = {}
     items = []
     for i in todo:
         b = brackets[i]
         x = targets[i].value
+        key = (x, b["lo"], b["hi"])
+        if key in slots:
+            continue
+        slots[key] = len(items)
         cond = [f"{x} IS NOT NULL"]
         if b["lo"] is not None:
             cond.append(f"{x} >= {quote(float(b['lo']))}")
         if b["hi"] is not None:
             cond.append(f"{x} <= {quote(float(b['hi']))}")
-        items.append(f"CASE WHEN {' AND '.join(cond)} THEN named_struct('t', {i}, 'v', CAST({x} AS DOUBLE)) END")
+        items.append(f"CASE WHEN {' AND '.join(cond)} THEN named_struct('t', {slots[key]}, 'v', CAST({x} AS DOUBLE)) END")
     long = df.selectExpr(f"explode(array({', '.join(items)})) AS p").filter("p IS NOT NULL")
     rows = select_sql(long, ["p.t AS t", "p.v AS v", "count(1) AS count"], group_by=["p.t", "p.v"]).collect()
-    by_target: dict[int, list[tuple[float, int]]] = {}
+    by_slot: dict[int, list[tuple[float, int]]] = {}
     for r in rows:
-        by_target.setdefault(r["t"], []).append((r["v"], r["count"]))
+        by_slot.setdefault(r["t"], []).append((r["v"], r["count"]))
+    for counts in by_slot.values():
+        counts.sort()
     out = {}
     for i in todo:
         b = brackets[i]
         need = targets[i].rank - b["below"]
         acc = 0
         value = None
-        for v, c in sorted(by_target.get(i, [])):
+        for v, c in by_slot.get(slots[(targets[i].value, b["lo"], b["hi"])], []):
             acc += c
             if acc >= need:
                 value = v

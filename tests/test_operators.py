@@ -138,6 +138,16 @@ def test_exact_ranks_with_ties_through_brackets(spark, limit):
     assert got == [float(ordered[r - 1]) for r in ranks]
 
 
+def test_ranks_of_two_columns_from_shared_value_counts(spark):
+    rows = [(float(i % 3), float(50 - i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    ranks = [1, 17, 18, 34, 50]
+    targets = [RankTarget("a", r) for r in ranks] + [RankTarget("b", r) for r in ranks]
+    got = values_at_ranks(df, targets, [50] * 10, distinct=[3] * 5 + [50] * 5, collect_limit=20)
+    a, b = sorted(r[0] for r in rows), sorted(r[1] for r in rows)
+    assert got == [a[r - 1] for r in ranks] + [b[r - 1] for r in ranks]
+
+
 def test_histogram_right_closed(spark):
     df = one_col(spark, [0.0, 0.02, 0.5, 1.0, None], "double")
     rows = {r.bin: r.share for r in equal_width_histogram(df, "x", 50).collect()}
