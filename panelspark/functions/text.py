@@ -10,7 +10,7 @@ from panelspark.functions.columns import quote
 
 
 def classify_contains(c: str, rules: Iterable[tuple[str, int, str]], default: str,
-                      ignore_case: bool = True) -> tuple[str, str]:
+                      ignore_case: bool = True, probe: str | None = None) -> tuple[str, str]:
     """Label text by the highest-numbered rule whose pattern occurs in it.
 
     ``rules`` are ``(pattern, number, label)``.  Matching is an unanchored
@@ -20,9 +20,19 @@ def classify_contains(c: str, rules: Iterable[tuple[str, int, str]], default: st
     ``''`` gives ``default`` and a null number.
 
     The rules become one ``CASE`` tried from the highest number down, so the
-    classification runs per row inside generated code with no join.
+    classification runs per row inside generated code with no join.  A rule
+    hits when any of its patterns is a substring of the probe, tested as one
+    alternation of literally quoted patterns per rule number.  That keeps the
+    generated code small: one chained test per pattern would grow the stage's
+    main method past what the JIT compiles, since whole-stage code cannot
+    split a long condition into separate methods.
+
+    ``probe`` is SQL of the text already prepared for matching (upper-cased
+    when ``ignore_case``), computed once per row by the caller; otherwise the
+    preparation is repeated inside every test.
     """
-    probe = f"upper({c})" if ignore_case else c
+    if probe is None:
+        probe = f"upper({c})" if ignore_case else c
     by_number: dict[int, list[str]] = {}
     labels: dict[int, str] = {}
     for pattern, num, lab in rules:
@@ -30,12 +40,9 @@ def classify_contains(c: str, rules: Iterable[tuple[str, int, str]], default: st
         labels.setdefault(int(num), lab)
     if not by_number:
         return quote(default), "CAST(NULL AS INT)"
-    # One alternation of literally quoted patterns per rule number keeps the
-    # expression small (a few branches instead of one per pattern), so the
-    # generated code stays within what the JIT compiles.
     label_br, num_br = [], []
     for num in sorted(by_number, reverse=True):
-        alternation = "|".join(f"\\Q{p}\\E" for p in sorted(by_number[num]))
+        alternation = "|".join(f"\\Q{p}\\E" for p in sorted(set(by_number[num])))
         hit = f"{probe} RLIKE {quote(alternation)}"
         label_br.append(f"WHEN {hit} THEN {quote(labels[num])}")
         num_br.append(f"WHEN {hit} THEN {num}")

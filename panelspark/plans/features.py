@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import (age_years, bucketize, encode_binary, indicator, log_offset, nan_to_null,
+from panelspark.functions.columns import (age_years, bucketize, encode_binary, ident, indicator, log_offset, nan_to_null,
                                           portfolio_share, quote, recode, row_total)
 from panelspark.functions.text import classify_contains
 from panelspark.operators.dedupe import drop_repeated, keep_first
@@ -50,9 +50,27 @@ def occupation_rules(rules: DataFrame) -> list[tuple[str, int, str]]:
     return [(r["padrao"], int(r["regra"]), r["grupo"]) for r in rows]
 
 
-def occupation_group(text: str, rules: list[tuple[str, int, str]]) -> tuple[str, str]:
-    """SQL of the ``(group, rule number)`` of an occupation text."""
-    return classify_contains(text, rules, C.OTHER_OCCUPATION, ignore_case=True)
+# Upper-cased occupation text that the rule tests read (see with_occupation_probe).
+OCCUPATION_PROBE = "_ocupacao_maiuscula"
+
+
+def with_occupation_probe(df: DataFrame, text: str = "DS_OCUPACAO") -> DataFrame:
+    """``df`` plus its occupation text upper-cased, in a projection of its own.
+
+    The rule tests read the probe many times, so the planner keeps it as a
+    column computed once per row instead of inlining it into every test,
+    which also keeps the generated code of the classifying projection small.
+    """
+    return df.selectExpr("*", f"upper({ident(text)}) AS {OCCUPATION_PROBE}")
+
+
+def occupation_group(text: str, rules: list[tuple[str, int, str]], probed: bool = False) -> tuple[str, str]:
+    """SQL of the ``(group, rule number)`` of an occupation text.
+
+    With ``probed`` the rows carry the probe of :func:`with_occupation_probe`.
+    """
+    probe = ident(OCCUPATION_PROBE) if probed else None
+    return classify_contains(text, rules, C.OTHER_OCCUPATION, ignore_case=True, probe=probe)
 
 
 SOMA_COMPLEX = row_total(C.COMPLEX_HOLDINGS)
@@ -87,9 +105,9 @@ def education_group(c: str = "ESCOLAR") -> str:
 
 def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]]) -> DataFrame:
     """Features the marts aggregate, one row per valid position row."""
-    grupo, _ = occupation_group("DS_OCUPACAO", rules)
-    rows = positions.join(small_side(regions.select("_uf", "regiao")),
-                          F.col("UF_CADASTRO") == F.col("_uf"), "left")
+    grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
+    rows = with_occupation_probe(positions.join(small_side(regions.select("_uf", "regiao")),
+                                                F.col("UF_CADASTRO") == F.col("_uf"), "left"))
     return rows.selectExpr(
         "batch_id", "linha", "cliente", "mes", "ano", "UF_CADASTRO",
         f"coalesce(regiao, {quote(C.UNKNOWN_REGION)}) AS regiao",

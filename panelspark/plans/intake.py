@@ -17,7 +17,7 @@ from panelspark.operators.panel import period_gaps
 from panelspark.plans import config as C
 from panelspark.plans.features import FIRST_ROWS_CTE, OCCUPATION_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import (education_group, first_delivered, marital_group, occupation_group,
-                                       occupation_rules, profile_group, single_delivery)
+                                       occupation_rules, profile_group, single_delivery, with_occupation_probe)
 from panelspark.session import new_work_path, select_sql, small_side
 from panelspark.sources import extracts as X
 from panelspark.sources.tables import BALANCE_COLUMNS, Tables
@@ -166,7 +166,7 @@ def dummy_column_counts(rows: DataFrame, rules: list[tuple[str, int, str]]) -> D
     column it becomes in the analysis panel and the rows it marks."""
     from panelspark.plans.panel import GROUP_COLUMNS, group_columns
 
-    grouped = rows.selectExpr(*group_columns(rules))
+    grouped = with_occupation_probe(rows).selectExpr(*group_columns(rules))
     items = ", ".join(f"named_struct('prefixo', {quote(p)}, 'variavel', {quote(v)}, 'grupo', {g})"
                       for p, (v, g) in GROUP_COLUMNS.items())
     long = grouped.selectExpr(f"explode(array({items})) AS p").selectExpr(
