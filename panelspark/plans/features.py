@@ -24,7 +24,7 @@ from panelspark.functions.columns import (age_years, bucketize, encode_binary, i
 from panelspark.functions.text import classify_contains
 from panelspark.operators.dedupe import drop_repeated, keep_first
 from panelspark.plans import config as C
-from panelspark.session import small_side
+from panelspark.session import cut_lineage, small_side
 from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
 
@@ -64,6 +64,37 @@ def with_occupation_probe(df: DataFrame, text: str = "DS_OCUPACAO") -> DataFrame
     return df.selectExpr("*", f"upper({ident(text)}) AS {OCCUPATION_PROBE}")
 
 
+# Largest number of distinct occupation texts that are classified once and
+# broadcast; beyond it the rules run on every row.
+TEXT_DICTIONARY_LIMIT = 1_000_000
+
+
+def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]],
+                          name: str = "grupo_ocupacao") -> DataFrame:
+    """``rows`` plus the occupation group of their ``DS_OCUPACAO`` as ``name``.
+
+    Free text repeats heavily, so the distinct texts are collected once
+    (partial aggregation before the shuffle, staged in the shared work
+    folder), classified there, and attached with a broadcast hash join on
+    the text: a lookup per row instead of the rule tests.  Null text matches
+    nothing and gets the default group, as the rules give it.  The
+    dictionary is broadcast only when its staged row count is within
+    ``TEXT_DICTIONARY_LIMIT``; beyond it, and on streaming frames, the rules
+    run on every row.
+    """
+    if not rows.isStreaming:
+        texts = cut_lineage(rows.select("DS_OCUPACAO").filter("DS_OCUPACAO IS NOT NULL").distinct(),
+                            "occupation_texts")
+        if texts.count() <= TEXT_DICTIONARY_LIMIT:
+            grupo, _ = occupation_group("_texto", rules)
+            dictionary = texts.selectExpr("DS_OCUPACAO AS _texto", f"{grupo} AS _grupo")
+            joined = rows.join(F.broadcast(dictionary), F.col("DS_OCUPACAO") == F.col("_texto"), "left")
+            return joined.selectExpr(*[ident(c) for c in rows.columns],
+                                     f"coalesce(_grupo, {quote(C.OTHER_OCCUPATION)}) AS {ident(name)}")
+    grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
+    return with_occupation_probe(rows).selectExpr(*[ident(c) for c in rows.columns], f"{grupo} AS {ident(name)}")
+
+
 def occupation_group(text: str, rules: list[tuple[str, int, str]], probed: bool = False) -> tuple[str, str]:
     """SQL of the ``(group, rule number)`` of an occupation text.
 
@@ -105,16 +136,15 @@ def education_group(c: str = "ESCOLAR") -> str:
 
 def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]]) -> DataFrame:
     """Features the marts aggregate, one row per valid position row."""
-    grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
-    rows = with_occupation_probe(positions.join(small_side(regions.select("_uf", "regiao")),
-                                                F.col("UF_CADASTRO") == F.col("_uf"), "left"))
+    rows = with_occupation_group(positions.join(small_side(regions.select("_uf", "regiao")),
+                                                F.col("UF_CADASTRO") == F.col("_uf"), "left"), rules)
     return rows.selectExpr(
         "batch_id", "linha", "cliente", "mes", "ano", "UF_CADASTRO",
         f"coalesce(regiao, {quote(C.UNKNOWN_REGION)}) AS regiao",
         f"{nan_to_null('renda')} AS renda",
         f"{bucketize('renda', C.INCOME_EDGES, C.INCOME_BANDS)} AS faixa_renda",
         f"{profile_label()} AS perfil_grupo",
-        f"{grupo} AS grupo_ocupacao",
+        "grupo_ocupacao",
         f"{age_years('DT_NASCIMENTO', C.AGE_AS_OF)} AS idade_int",
         *share_columns(),
     )

@@ -31,7 +31,7 @@ from panelspark.plans.features import ANALYSIS_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import DELIVERY_ORDER
 from panelspark.plans.features import (analysis_row_features, education_group, first_delivered, marital_group,
                                        occupation_group, occupation_rules, profile_group, region_dimension,
-                                       single_delivery, with_occupation_probe)
+                                       single_delivery, with_occupation_group)
 from panelspark.session import bounded_broadcast, cut_lineage, select_sql
 from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
@@ -121,11 +121,15 @@ GROUP_COLUMNS = {
 }
 
 
-def group_columns(rules: list[tuple[str, int, str]]) -> list[str]:
-    """SQL of the coded group of each recoded variable (computed once per row)
-    over rows that carry the occupation probe (``with_occupation_probe``)."""
+def group_columns(rules: list[tuple[str, int, str]], occupation: str | None = None) -> list[str]:
+    """SQL of the coded group of each recoded variable (computed once per row).
+
+    ``occupation`` names a column that already holds the occupation group
+    (``with_occupation_group``); otherwise the rows carry the occupation
+    probe (``with_occupation_probe``) and the rules run on it."""
+    occ = ident(occupation) if occupation else occupation_group('DS_OCUPACAO', rules, probed=True)[0]
     return [f"{marital_group()} AS estado_civil_grupo", f"{education_group()} AS escolaridade_grupo",
-            f"{profile_group()} AS perfil_grupo", f"{occupation_group('DS_OCUPACAO', rules, probed=True)[0]} AS grupo_ocupacao"]
+            f"{profile_group()} AS perfil_grupo", f"{occ} AS grupo_ocupacao"]
 
 
 def group_dummies(rules: list[tuple[str, int, str]]):
@@ -175,7 +179,8 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     replaced = _individual_logs(options)
     if replaced:
         feats = feats.selectExpr(*[f"{replaced[c]} AS {c}" if c in replaced else ident(c) for c in feats.columns])
-    feats = with_occupation_probe(feats).selectExpr(*STAGED_COLUMNS, *group_columns(rules), *DELIVERY_ORDER)
+    feats = with_occupation_group(feats, rules, "_grupo_ocupacao")
+    feats = feats.selectExpr(*STAGED_COLUMNS, *group_columns(rules, "_grupo_ocupacao"), *DELIVERY_ORDER)
     rows = first_delivered(feats) if options.dedupe == "first" else single_delivery(feats)
     feats = rows.drop(*DELIVERY_ORDER)
     growth = cut_lineage(income_growth(feats))

@@ -77,6 +77,21 @@ def test_occupation_rules_last_match_wins(spark):
     assert evaluate(df, label_cs)[2] == "Outros"
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_occupation_group_from_distinct_texts_matches_rules(spark, monkeypatch, limit):
+    from panelspark.plans import features
+
+    monkeypatch.setattr(features, "TEXT_DICTIONARY_LIMIT", limit)
+    rules = [("MEDICO", 3, "Saúde"), ("MILITAR", 9, "Segurança"), ("ANALISTA", 1, "Administração")]
+    texts = ["MEDICO MILITAR", "analista", None, "", "Médico", "  MEDICO  ", "analista", None, "PEDREIRO"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, DS_OCUPACAO string")
+    got = {r.id: r.g for r in features.with_occupation_group(rows, rules, "g").collect()}
+    label, _ = classify_contains("DS_OCUPACAO", rules, "Outros")
+    want = {r.id: r.g for r in rows.selectExpr("id", f"{label} AS g").collect()}
+    assert got == want
+    assert got[0] == "Segurança" and got[2] == "Outros" and got[4] == "Outros"
+
+
 def test_slug():
     assert slug("Cultura/Comunicação") == "cultura_comunicacao"
     assert slug("Autônomo/Comércio") == "autonomo_comercio"
