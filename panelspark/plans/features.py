@@ -69,8 +69,8 @@ def with_occupation_probe(df: DataFrame, text: str = "DS_OCUPACAO") -> DataFrame
 TEXT_DICTIONARY_LIMIT = 1_000_000
 
 
-def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]],
-                          name: str = "grupo_ocupacao") -> DataFrame:
+def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]], name: str = "grupo_ocupacao",
+                          texts: DataFrame | None = None) -> DataFrame:
     """``rows`` plus the occupation group of their ``DS_OCUPACAO`` as ``name``.
 
     Free text repeats heavily, so the distinct texts are collected once
@@ -81,9 +81,14 @@ def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]],
     dictionary is broadcast only when its staged row count is within
     ``TEXT_DICTIONARY_LIMIT``; beyond it, and on streaming frames, the rules
     run on every row.
+
+    ``texts`` is a cheaper frame whose ``DS_OCUPACAO`` covers every text of
+    ``rows`` (the raw positions table, say, when ``rows`` come out of a
+    deduplicating shuffle); by default the texts are read from ``rows``.
     """
     if not rows.isStreaming:
-        texts = cut_lineage(rows.select("DS_OCUPACAO").filter("DS_OCUPACAO IS NOT NULL").distinct(),
+        source = rows if texts is None else texts
+        texts = cut_lineage(source.select("DS_OCUPACAO").filter("DS_OCUPACAO IS NOT NULL").distinct(),
                             "occupation_texts")
         if texts.count() <= TEXT_DICTIONARY_LIMIT:
             grupo, _ = occupation_group("_texto", rules)
@@ -135,16 +140,22 @@ def education_group(c: str = "ESCOLAR") -> str:
 
 
 def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]]) -> DataFrame:
-    """Features the marts aggregate, one row per valid position row."""
-    rows = with_occupation_group(positions.join(small_side(regions.select("_uf", "regiao")),
-                                                F.col("UF_CADASTRO") == F.col("_uf"), "left"), rules)
+    """Features the marts aggregate, one row per valid position row.
+
+    The occupation group is a per-row expression here, not the text
+    dictionary of ``with_occupation_group``: most marts never read it, and
+    the planner prunes an unused expression but not an eager pass and a
+    join."""
+    grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
+    rows = with_occupation_probe(positions.join(small_side(regions.select("_uf", "regiao")),
+                                                F.col("UF_CADASTRO") == F.col("_uf"), "left"))
     return rows.selectExpr(
         "batch_id", "linha", "cliente", "mes", "ano", "UF_CADASTRO",
         f"coalesce(regiao, {quote(C.UNKNOWN_REGION)}) AS regiao",
         f"{nan_to_null('renda')} AS renda",
         f"{bucketize('renda', C.INCOME_EDGES, C.INCOME_BANDS)} AS faixa_renda",
         f"{profile_label()} AS perfil_grupo",
-        "grupo_ocupacao",
+        f"{grupo} AS grupo_ocupacao",
         f"{age_years('DT_NASCIMENTO', C.AGE_AS_OF)} AS idade_int",
         *share_columns(),
     )
