@@ -10,22 +10,39 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pandas as pd
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 SPACE = "▁"  # how the vocabulary writes a blank
-CACHED_CHUNKS = 400_000  # segmentations a Python worker remembers; older ones are computed anew
-_CHUNK = re.compile(r" *[^ \n]+| +|\n")  # no piece continues over one of these borders
-_BITS = (1 << 64) - 1
+CACHED_CHUNKS = 150_000  # segmentations that a Python worker remembers at least
+# Letters and digits end a chunk where a mark, a blank or a line end follows: no piece continues there.
+_CHUNK = re.compile(r" *[^\W_²]+| *(?:[^\w\s]|[_²]|[^\S \n])+[^\W_²]*| +|\n")
 
 
 def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class _Segments(dict):
+    """Segmentations of chunks under one variant, worked out when first asked for."""
+
+    def __init__(self, codec: PieceCodec, variant: int):
+        super().__init__()
+        self.codec, self.variant, self.older = codec, variant, {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        self[chunk] = out = self.older.get(chunk) or self.codec.segment(chunk, self.variant)
+        return out
+
+    def make_room(self, limit: int) -> None:
+        """Forget what wasn't asked for since the last time."""
+        if len(self) > limit:
+            self.older = dict(self)
+            self.clear()
+
+
 class PieceCodec:
     """Merge table of a BPE vocabulary with byte fallback.
 
@@ -41,7 +58,7 @@ class PieceCodec:
         n = vocabulary.get_piece_size()
         special = {i for i in range(n) if vocabulary.is_control(i) or vocabulary.is_unknown(i)}
         self.bytes_of = [b""] * n
-        self.ids, self.ranks, self.byte_ids = {}, {}, [0] * 256
+        self.written, self.ranks, self.byte_ids = {}, {}, [0] * 256
         for i in range(n):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -49,55 +66,53 @@ class PieceCodec:
                 self.bytes_of[i], self.byte_ids[value] = bytes([value]), i
             elif i not in special:
                 text = piece.replace(SPACE, " ")
-                if "\n" in text or " " in text.lstrip(" "):
-                    raise ValueError(f"piece {i} continues after a blank or a line end")
-                self.bytes_of[i], self.ids[text], self.ranks[text] = text.encode(), i, -vocabulary.get_score(i)
+                if len(_CHUNK.findall(text)) > 1:
+                    raise ValueError(f"piece {i} continues over a border at which texts are cut")
+                self.bytes_of[i], self.written[text], self.ranks[text] = text.encode(), i.to_bytes(4, "little"), -int(vocabulary.get_score(i))
         self.skip_below, self.seed = int(dropout * (1 << 32)), seed
-        self.segment = lru_cache(CACHED_CHUNKS)(self._segment)
-
-    def _skipped(self, left: str, right: str, at: int, variant: int) -> bool:
-        key = (self.seed * 1_000_003 + variant * 8_191 + at) & _BITS
-        return xxhash.xxh32_intdigest(f"{left}\n{right}".encode("utf-8", "surrogatepass"), key & 0xFFFFFFFF) < self.skip_below
+        self.known: dict[int, _Segments] = {}
 
-    def _segment(self, chunk: str, variant: int) -> bytes:
+    def segment(self, chunk: str, variant: int) -> bytes:
         """Piece ids of one chunk as little-endian 32-bit integers.
 
         The agenda holds candidate merges by rank, then place. A merge that is
         skipped leaves the agenda; its parts may still merge with others."""
-        if self.skip_below == 0 and chunk in self.ids:
-            return self.ids[chunk].to_bytes(4, "little")
-        parts: list[str | None] = list(chunk)
-        ranks, size = self.ranks, len(parts)
-        before, after = list(range(-1, size - 1)), [*range(1, size), -1]
-        agenda = [(ranks[pair], i, pair) for i in range(size - 1) if (pair := chunk[i : i + 2]) in ranks]
+        ranks, size, skip_below = self.ranks, len(chunk), self.skip_below
+        key = (self.seed * 0x9E3779B1 + variant * 0x85EBCA77 + 1) & 0xFFFFFFFF
+        ends, before = list(range(1, size + 1)), list(range(-1, size))  # of the part that starts at a place
+        agenda = [(ranks[pair], i, i + 2, i + 1) for i in range(size - 1) if (pair := chunk[i : i + 2]) in ranks]
         heapify(agenda)
         while agenda:
-            _, i, merged = heappop(agenda)
-            j = after[i]
-            if parts[i] is None or j < 0 or len(parts[i]) + len(parts[j]) != len(merged):
-                continue
-            if self.skip_below and self._skipped(parts[i], parts[j], i, variant):
-                continue
-            parts[i], parts[j] = merged, None
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (pair := parts[a] + parts[b]) in ranks:
-                    heappush(agenda, (ranks[pair], a, pair))
-        out = []
-        for part in parts:
-            if part is not None:
-                known = self.ids.get(part)
-                out += [known] if known is not None else [self.byte_ids[x] for x in part.encode("utf-8", "surrogatepass")]
-        return np.array(out, "<u4").tobytes()
+            rank, i, end, middle = heappop(agenda)
+            if ends[i] != middle or ends[middle] != end:
+                continue  # one of its parts has merged meanwhile
+            if skip_below:
+                mixed = (rank * 0xC2B2AE3D + i * 0x27D4EB2F + middle + key) & 0xFFFFFFFF
+                if (mixed ^ mixed >> 15) * 0x2C1B3C6D & 0xFFFFFFFF < skip_below:
+                    continue
+            ends[i], ends[middle] = end, 0
+            if end < size:
+                before[end] = i
+                if (pair := chunk[i : ends[end]]) in ranks:
+                    heappush(agenda, (ranks[pair], i, ends[end], end))
+            if i and (pair := chunk[before[i] : end]) in ranks:
+                heappush(agenda, (ranks[pair], before[i], end, i))
+        at, out = 0, b""
+        while at < size:
+            out += self.written.get(chunk[at : ends[at]]) or self._spelled(chunk[at : ends[at]])
+            at = ends[at]
+        return out
+
+    def _spelled(self, part: str) -> bytes:
+        return b"".join([self.byte_ids[x].to_bytes(4, "little") for x in part.encode("utf-8", "surrogatepass")])
 
     def encode(self, text: str | None, variant: int = 0) -> np.ndarray:
         """Piece ids of a whole text; none for null and empty texts."""
         if not text:
             return np.zeros(0, np.int32)
-        segment = self.segment
-        return np.frombuffer(b"".join([segment(x, variant) for x in _CHUNK.findall(" " + text)]), np.int32)
+        known = self.known.setdefault(variant, _Segments(self, variant))
+        known.make_room(CACHED_CHUNKS // len(self.known))
+        return np.frombuffer(b"".join(map(known.__getitem__, _CHUNK.findall(" " + text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, whatever merges were skipped."""
@@ -110,12 +125,12 @@ def _codec(model_path: str, dropout: float, seed: int) -> PieceCodec:
     return PieceCodec(model_path, dropout, seed)
 
 
-def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> Column:
+def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float = 0.1, seed: int = 0, variants: int = 1) -> Column:
     """Array of piece ids of a text column.
 
-    Each document takes one of ``variants`` segmentations by a hash of ``key``;
-    more variants vary more and cost more, as each word is worked out once for
-    each variant. The vocabulary file must be at ``model_path`` on all workers.
+    Another seed, say for each pass over the corpus, gives other segmentations.
+    With more than one of ``variants``, documents also differ within a pass, by a
+    hash of ``key``; each variant costs more, as words are worked out for each. The vocabulary file must be at ``model_path`` on all workers.
     """
 
     @pandas_udf(T.ArrayType(T.IntegerType()))
@@ -138,7 +153,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
 
 def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", *, dropout: float = 0.1,
-                      seed: int = 0, variants: int = 4) -> DataFrame:
+                      seed: int = 0, variants: int = 1) -> DataFrame:
     """``id_col``, ``piece_ids`` and ``restored`` for every row: whether the ids
     decode to exactly the text. Null texts have no pieces, like empty ones."""
     kind = T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
