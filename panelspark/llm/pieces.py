@@ -8,12 +8,12 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 SPACE = "▁"  # how the vocabulary writes a blank
 CACHED_CHUNKS = 150_000  # segmentations that a Python worker remembers at least
@@ -125,29 +125,39 @@ def _codec(model_path: str, dropout: float, seed: int) -> PieceCodec:
     return PieceCodec(model_path, dropout, seed)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
+def _variant(key: Column, seed: int, variants: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(variants))
+
+
 def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float = 0.1, seed: int = 0, variants: int = 1) -> Column:
-    """Array of piece ids of a text column.
+    """Array of piece ids of a text column; null and empty texts have none.
 
     Another seed, say for each pass over the corpus, gives other segmentations.
     With more than one of ``variants``, documents also differ within a pass, by a
-    hash of ``key``; each variant costs more, as words are worked out for each. The vocabulary file must be at ``model_path`` on all workers.
+    hash of ``key``; each variant costs more, as words are worked out for each.
+    The vocabulary file must be at ``model_path`` on all workers.
     """
 
-    @pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pd.Series, choice: pd.Series) -> pd.Series:
+    @arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(texts: pa.Array, choice: pa.Array) -> pa.Array:
         codec = _codec(model_path, dropout, seed)
-        return pd.Series([codec.encode(t, int(v)) for t, v in zip(texts, choice)], dtype=object)
+        return _lists([codec.encode(t.as_py(), v.as_py()) for t, v in zip(texts, choice)])
 
-    return encode(text, F.pmod(F.xxhash64(F.lit(seed), key), F.lit(variants)))
+    return encode(text, _variant(key, seed, variants))
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """Texts of an array column of piece ids; null gives null."""
 
-    @pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
+    @arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(model_path, 0.0, 0)
-        return pd.Series([None if x is None else codec.decode(np.asarray(x)) for x in rows], dtype=object)
+        return pa.array([codec.decode(np.asarray(x.values)) if x.is_valid else None for x in rows], pa.string())
 
     return decode(ids)
 
@@ -158,11 +168,13 @@ def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id",
     decode to exactly the text. Null texts have no pieces, like empty ones."""
     kind = T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
 
-    @pandas_udf(kind)
-    def both(texts: pd.Series, choice: pd.Series) -> pd.DataFrame:
-        codec = _codec(model_path, dropout, seed)
-        ids = [codec.encode(t, int(v)) for t, v in zip(texts, choice)]
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+    @arrow_udf(kind)
+    def both(texts: pa.Array, choice: pa.Array) -> pa.Array:
+        codec, ids, same = _codec(model_path, dropout, seed), [], []
+        for t, v in zip(texts, choice):
+            text = t.as_py() or ""
+            ids.append(codec.encode(text, v.as_py()))
+            same.append(codec.decode(ids[-1]) == text)
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "restored"])
 
-    choice = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(variants))
-    return docs.select(id_col, both(text_col, choice).alias("r")).select(id_col, "r.piece_ids", "r.restored")
+    return docs.select(id_col, both(text_col, _variant(F.col(id_col), seed, variants)).alias("r")).select(id_col, "r.piece_ids", "r.restored")
