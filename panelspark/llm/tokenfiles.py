@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000  # words that a Python worker remembers at least
+BORDER = "\x01"
 
 
 def default_tokenizer_path() -> str:
@@ -36,21 +37,40 @@ class WordEncoder:
     """Ids of whole texts from a tokenizer whose tokens never span white space.
 
     Each word between ASCII white space is encoded once and remembered; the ids
-    of a text are its words' ids in a row. Such a tokenizer gives the same ids
-    for the whole text at once."""
+    of a text are its words' ids in a row, which is what such a tokenizer gives
+    for the whole text. New words are encoded many at a time, as a call for each
+    costs more than the word: a control character that none of them holds stands
+    between them, and its id tells where they end."""
 
     def __init__(self, path: str, dtype: str):
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_file(path), dtype
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.border = self._ids([BORDER])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain = [w for w in words if BORDER.encode() not in w] if len(self.border) == 1 else []
+        for lo in range(0, len(plain), 1000):
+            own = plain[lo : lo + 1000]
+            ids = self._ids([f" {BORDER} ".join([*(w.decode() for w in own), ""])])[0]
+            ends = np.flatnonzero(ids == self.border[0])
+            data, width = ids.tobytes(), ids.itemsize
+            self.known.update((w, data[s * width : e * width]) for w, s, e in zip(own, [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, [x.tobytes() for x in self._ids([w.decode() for w in rest])]))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for w, e in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            known[w] = np.array(e.ids, self.dtype).tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        split = [(t or "").encode().split() for t in texts]
+        new = {w for words in split for w in words if w not in known}
+        known.update((w, older[w]) for w in new if w in older)
+        self._learn([w for w in new if w not in known])
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(2)
