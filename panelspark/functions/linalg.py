@@ -6,40 +6,42 @@ model term, so their size is fixed by the model, not by the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
-def residual_share(q: np.ndarray, j: int, basis: list[int]) -> float:
-    """Residual sum of squares of column ``j`` after least-squares projection
-    on ``basis``, computed from the cross-product matrix ``q``."""
-    own = q[j, j]
-    if not basis:
-        return own
-    qbb = q[np.ix_(basis, basis)]
-    qbj = q[basis, j]
-    coef = np.linalg.lstsq(qbb, qbj, rcond=None)[0]
-    return float(own - qbj @ coef)
+DOUBTFUL_SHARE = 1e-4  # below this, shares from cross-products are checked on the rows
+
 
+def projection(q: np.ndarray, j: int, basis: list[int]) -> tuple[float, np.ndarray]:
+    """Share of column ``j``'s sum of squares left after least-squares projection
+    on ``basis``, and the coefficients, from the cross-product matrix ``q``.
+    Columns are scaled to unit length first, whatever their units."""
+    scale = np.sqrt(np.diag(q)[[*basis, j]])
+    unit = q[np.ix_([*basis, j], [*basis, j])] / np.outer(scale, scale)
+    coef = np.linalg.lstsq(unit[:-1, :-1], unit[:-1, -1], rcond=None)[0]
+    return float(1 - unit[-1, :-1] @ coef), coef * scale[-1] / scale[:-1]
 
-def screen_terms(q: np.ndarray, absorbed: list[bool] | None = None, tol: float = 1e-8) -> list[str]:
+
+def screen_terms(q: np.ndarray, absorbed: list[bool] | None = None, tol: float = 1e-8,
+                 exact: Callable[[int, list[int], np.ndarray], float] | None = None) -> list[str]:
     """Classify terms in order: ``absorvido`` (given), ``redundante`` when the
     residual after projection on earlier kept terms is below ``tol`` of its
-    own sum of squares, else ``mantido``."""
-    k = q.shape[0]
+    own sum of squares, else ``mantido``. ``exact`` gives that share from the
+    rows, for terms where the matrix is too coarse to tell."""
     status, kept = [], []
-    for j in range(k):
+    for j in range(q.shape[0]):
         if absorbed is not None and absorbed[j]:
             status.append("absorvido")
             continue
-        own = q[j, j]
-        if own <= 0:
-            status.append("redundante")
-            continue
-        resid = residual_share(q, j, kept)
-        if resid < tol * own:
-            status.append("redundante")
-        else:
-            status.append("mantido")
+        share = 1.0 if q[j, j] > 0 else 0.0
+        if kept and share:
+            share, coef = projection(q, j, kept)
+            if exact is not None and share < DOUBTFUL_SHARE:
+                share = exact(j, kept, coef)
+        status.append("redundante" if share < tol else "mantido")
+        if share >= tol:
             kept.append(j)
     return status
 

@@ -51,14 +51,8 @@ def classify_contains(c: str, rules: Iterable[tuple[str, int, str]], default: st
     return label, number
 
 
-def slug(value: str, fallback: str = "") -> str:
-    """Column-name form of a label.
-
-    Accents are removed by compatibility decomposition, each run of
-    characters other than ASCII letters and digits becomes ``_``, outer
-    ``_`` are trimmed and the result is lower case.
-    """
-    decomposed = unicodedata.normalize("NFKD", value)
-    ascii_only = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    s = re.sub(r"[^A-Za-z0-9]+", "_", ascii_only).strip("_").lower()
-    return s or fallback
+def slug(label: str) -> str:
+    """Name for a column that marks a label: its unaccented ASCII words in lower
+    case, joined by ``_``. Accents are what compatibility decomposition splits off."""
+    letters = (c for c in unicodedata.normalize("NFKD", label) if not unicodedata.category(c).startswith("M"))
+    return "_".join(re.findall("[a-z0-9]+", "".join(letters).lower()))

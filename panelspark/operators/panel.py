@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelspark.functions.columns import ident, month_number, quote
-from panelspark.session import bounded_broadcast, cut_lineage, select_sql, small_side
+from panelspark.session import cut_lineage, select_sql
 
 _MID = "_mid"
 _PART = 2 ** 33
@@ -37,7 +37,7 @@ def dense_ids(df: DataFrame, key: str, name: str = "id", base: int = 0) -> DataF
     offsets = sizes.selectExpr(
         "_p", "coalesce(sum(_n) OVER (ORDER BY _p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off")
     out = numbered.selectExpr(k, f"{part} AS _p", f"{_MID} - {part} * {_PART} AS _local").join(
-        small_side(offsets), "_p")
+        offsets, "_p")
     return out.selectExpr(k, f"CAST(_local + _off + {int(base)} AS BIGINT) AS {ident(name)}")
 
 
@@ -145,8 +145,3 @@ def attribute_changes(df: DataFrame, entity: str, time: str, attributes: Sequenc
     return out.filter("valores >= 2").selectExpr(
         e, "atributo", "CAST(valores AS BIGINT) AS valores", "CAST(primeiro_mes AS INT) AS primeiro_mes",
         "CAST(ultimo_mes AS INT) AS ultimo_mes")
-
-
-def broadcast_group_stats(df: DataFrame, stats: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach per-group statistics whose size is bounded by the group grid."""
-    return df.join(bounded_broadcast(stats), list(on), "left")

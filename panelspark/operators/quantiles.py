@@ -27,7 +27,7 @@ from panelspark.session import select_sql
 
 ACCURACY = 10_000
 COLLECT_LIMIT = 20_000
-MAX_ROUNDS = 64
+
 # The distinct-count estimate only screens columns for the value-count path,
 # whose answer is exact either way.  A coarse sketch (relative error 0.1) is
 # an order of magnitude cheaper to merge than a fine one; the margin keeps a
@@ -173,7 +173,7 @@ def values_at_ranks(df: DataFrame, targets: list[RankTarget], counts: list[int],
         for i, v in _collect_pass(df, targets, brackets, few).items():
             results[i] = v
             brackets[i]["done"] = True
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round narrows every open bracket
         active = [i for i, b in enumerate(brackets) if not b["done"]]
         if not active:
             break

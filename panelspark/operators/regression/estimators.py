@@ -123,7 +123,11 @@ def screen(mom: EntityMoments, term_idx: list[int], within: bool) -> list[str]:
     absorbed = None
     if within:
         absorbed = [mom.range[a] <= ABSORB_TOL * mom.scale[a] for a in term_idx]
-    return screen_terms(q, absorbed, REDUNDANT_TOL)
+
+    def exact(j: int, basis: list[int], coef: np.ndarray) -> float:
+        return mom.residual_share(term_idx[j], [term_idx[b] for b in basis], coef, within)
+
+    return screen_terms(q, absorbed, REDUNDANT_TOL, exact)
 
 
 def pooled_ols(sample: DataFrame, mom: EntityMoments, term_idx: list[int], cov: str = "robust") -> Fit:

@@ -57,7 +57,7 @@ class EntityMoments:
         larger table shared by several samples); by default one pass
         computes the sample means.  Any constant near the data's centre
         gives the same results; it only guards against cancellation."""
-        self.y, self.xs, self.entity = y, list(xs), entity
+        self.sample, self.y, self.xs, self.entity = sample, y, list(xs), entity
         self.vars = [y] + list(xs)
         m = len(self.vars)
         vals = [f"CAST({ident(v)} AS DOUBLE)" for v in self.vars]
@@ -156,6 +156,21 @@ class EntityMoments:
         e += ")"
         return float(select_sql(self.table, [f"sum({e} * {e}) AS v"]).collect()[0]["v"] or 0.0)
 
+    def residual_share(self, a: int, others: Sequence[int], coef: np.ndarray, within: bool) -> float:
+        """Share of variable ``a``'s sum of squares that ``coef`` on other
+        variables leaves, summed from the rows' own residuals.
+
+        Subtracting cross-products loses the last eight digits or so, which is
+        where an exactly spanned variable must be told from a nearly spanned one."""
+        own = f"CAST({ident(self.vars[a])} AS DOUBLE)"
+        rest = own + "".join(f" - {quote(float(b))} * CAST({ident(self.vars[o])} AS DOUBLE)" for o, b in zip(others, coef))
+        if within:
+            sums = select_sql(self.sample, [f"var_pop({rest}) * count(1) AS r", f"var_pop({own}) * count(1) AS o"], group_by=[ident(self.entity)])
+        else:
+            sums = select_sql(self.sample, [f"({rest}) * ({rest}) AS r", f"{own} * {own} AS o"])
+        row = select_sql(sums, ["sum(r) AS r", "sum(o) AS o"]).collect()[0]
+        return float(row["r"] / row["o"]) if row["o"] else 0.0
+
     def theta_column(self, sigma_e2: float, sigma_u2: float) -> str:
         """Swamy-Arora ``theta_i = 1 - sqrt(se2 / (T_i su2 + se2))`` as SQL."""
         if sigma_e2 <= 0:

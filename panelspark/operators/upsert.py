@@ -1,24 +1,24 @@
 """A keyed Parquet table kept current by merges (insert new keys, replace a
 key only by a row that is later in a given order).
 
-Data files are partitioned by one column (a month, say).  A merge rewrites
-only the partitions its rows touch: the merged partitions are staged in a
-fresh folder and then swapped in with dynamic partition overwrite, so no job
-reads and writes the same files.  Each merge is recorded under a marker name
-(an extract id, a stream epoch); a merge whose marker exists is skipped, so
-a restarted run adds nothing twice.  Because the later row always wins,
-re-applying rows never changes the table either.
+Rows are grouped by one column (a month, say). A merge writes the groups that
+its rows touch to a new folder, then a new list of the groups' folders, which
+makes them current in one step. A merge that stops before that step changes
+nothing, and running it again completes it. Merges are recorded under marker
+names (an extract id, a stream epoch) in the same list, and a merge whose
+markers are all there is skipped.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.functions.columns import ident, quote
 from panelspark.operators.dedupe import keep_last
 
 
@@ -30,52 +30,61 @@ class KeyedTable:
         self.schema = schema
         self.columns = schema.names
         self.keys, self.order, self.partition = list(keys), list(order), partition
-        self.data = f"{self.folder}/data"
-        self.log = f"{self.folder}/_merged"
 
     def _fs(self):
-        jvm = self.spark._jvm
-        path_cls = jvm.org.apache.hadoop.fs.Path
+        path_cls = self.spark._jvm.org.apache.hadoop.fs.Path
         return path_cls(self.folder).getFileSystem(self.spark._jsc.hadoopConfiguration()), path_cls
 
-    def markers(self) -> set[str]:
+    def _state(self) -> dict:
+        """The newest list: number, folder of each group, and markers."""
         fs, path_cls = self._fs()
-        log = path_cls(self.log)
-        if not fs.exists(log):
-            return set()
-        return {st.getPath().getName() for st in fs.listStatus(log)}
+        lists = path_cls(f"{self.folder}/_lists")
+        numbers = [int(st.getPath().getName()) for st in fs.listStatus(lists) if st.getPath().getName().isdigit()] if fs.exists(lists) else []
+        if not numbers:
+            return {"number": 0, "folders": {}, "markers": []}
+        rows = self.spark.read.text(f"{self.folder}/_lists/{max(numbers)}", wholetext=True).collect()
+        return json.loads(rows[0][0])
 
-    def _mark(self, marker: str) -> None:
+    def _publish(self, state: dict) -> None:
+        """Write a list under another name and rename it, which happens as a
+        whole or not at all; a second writer of the same number fails."""
         fs, path_cls = self._fs()
-        fs.create(path_cls(f"{self.log}/{marker}"), True).close()
+        draft, final = (path_cls(f"{self.folder}/_lists/{name}") for name in (f"_{uuid.uuid4().hex}", state["number"]))
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(state).encode()))
+        out.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"{self.folder} was changed by another merge")
 
-    def table(self) -> DataFrame:
-        fs, path_cls = self._fs()
-        if not fs.exists(path_cls(self.data)):
+    def markers(self) -> set[str]:
+        return set(self._state()["markers"])
+
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data).select(*self.columns)
+        paths = [f"{self.folder}/{where}/{self.partition}={value}" for value, where in folders.items()]
+        rest = T.StructType([f for f in self.schema if f.name != self.partition])
+        kind = self.schema[self.partition].dataType.simpleString()
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.partition}=([^/]+)/", 1).cast(kind)
+        return self.spark.read.schema(rest).parquet(*paths).withColumn(self.partition, value).select(*self.columns)
+
+    def table(self) -> DataFrame:
+        return self._read(self._state()["folders"])
 
-    def merge(self, rows: DataFrame, marker: str) -> bool:
+    def merge(self, rows: DataFrame, *markers: str) -> bool:
         """Merge ``rows`` (same columns as the table); returns False when the
-        marker shows the merge was already applied."""
-        if marker in self.markers():
+        markers show that the merge was already applied."""
+        state = self._state()
+        if markers and set(markers) <= set(state["markers"]):
             return False
         rows = rows.select(*self.columns)
-        parts = [r[0] for r in rows.select(self.partition).distinct().collect()]
-        if parts:
-            in_list = ", ".join(quote(p) for p in parts)
-            current = self.table().filter(f"{ident(self.partition)} IN ({in_list})")
-            merged = keep_last(current.unionByName(rows), self.keys, self.order).select(*self.columns)
-            stage = f"{self.folder}/_stage-{uuid.uuid4().hex[:12]}"
-            merged.write.mode("overwrite").partitionBy(self.partition).parquet(stage)
-            staged = self.spark.read.schema(self.schema).parquet(stage).select(*self.columns)
-            prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                staged.write.mode("overwrite").partitionBy(self.partition).parquet(self.data)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-            fs, path_cls = self._fs()
-            fs.delete(path_cls(stage), True)
-        self._mark(marker)
+        touched = {str(r[0]) for r in rows.select(self.partition).distinct().collect()} if state["folders"] else set()
+        current = {k: v for k, v in state["folders"].items() if k in touched}
+        merged = keep_last(self._read(current).unionByName(rows), self.keys, self.order) if current else keep_last(rows, self.keys, self.order)
+        where = f"data-{uuid.uuid4().hex[:12]}"
+        merged.select(*self.columns).repartition(self.partition).write.partitionBy(self.partition).parquet(f"{self.folder}/{where}")
+        fs, path_cls = self._fs()
+        names = [st.getPath().getName() for st in fs.listStatus(path_cls(f"{self.folder}/{where}"))]
+        written = {n.split("=", 1)[1]: where for n in names if n.startswith(f"{self.partition}=")}
+        self._publish({"number": state["number"] + 1, "folders": state["folders"] | written, "markers": [*state["markers"], *markers]})
         return True

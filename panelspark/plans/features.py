@@ -24,12 +24,9 @@ from panelspark.functions.columns import (age_years, bucketize, encode_binary, i
 from panelspark.functions.text import classify_contains
 from panelspark.operators.dedupe import drop_repeated, keep_first
 from panelspark.plans import config as C
-from panelspark.session import cut_lineage, small_side
 from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
 
-RULE_LIMIT = 10_000
-
 
 def region_dimension(state_regions: DataFrame, region_indicators: DataFrame) -> DataFrame:
     """State code -> region code, name and the four regional covariates."""
@@ -41,12 +38,10 @@ def region_dimension(state_regions: DataFrame, region_indicators: DataFrame) ->
 def occupation_rules(rules: DataFrame) -> list[tuple[str, int, str]]:
     """The occupation rules as ``(pattern, number, group)``.
 
-    The rule table is a fixed dimension; its size is checked before it is
-    brought to the driver to build the classification expression.
+    The rule table is written by hand and doesn't grow with the data; it is
+    read whole to build the classification expression.
     """
-    rows = rules.select("padrao", "regra", "grupo").limit(RULE_LIMIT + 1).collect()
-    if len(rows) > RULE_LIMIT:
-        raise ValueError(f"more than {RULE_LIMIT} occupation rules")
+    rows = rules.select("padrao", "regra", "grupo").collect()
     return [(r["padrao"], int(r["regra"]), r["grupo"]) for r in rows]
 
 
@@ -64,38 +59,8 @@ def with_occupation_probe(df: DataFrame, text: str = "DS_OCUPACAO") -> DataFrame
     return df.selectExpr("*", f"upper({ident(text)}) AS {OCCUPATION_PROBE}")
 
 
-# Largest number of distinct occupation texts that are classified once and
-# broadcast; beyond it the rules run on every row.
-TEXT_DICTIONARY_LIMIT = 1_000_000
-
-
-def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]], name: str = "grupo_ocupacao",
-                          texts: DataFrame | None = None) -> DataFrame:
-    """``rows`` plus the occupation group of their ``DS_OCUPACAO`` as ``name``.
-
-    Free text repeats heavily, so the distinct texts are collected once
-    (partial aggregation before the shuffle, staged in the shared work
-    folder), classified there, and attached with a broadcast hash join on
-    the text: a lookup per row instead of the rule tests.  Null text matches
-    nothing and gets the default group, as the rules give it.  The
-    dictionary is broadcast only when its staged row count is within
-    ``TEXT_DICTIONARY_LIMIT``; beyond it, and on streaming frames, the rules
-    run on every row.
-
-    ``texts`` is a cheaper frame whose ``DS_OCUPACAO`` covers every text of
-    ``rows`` (the raw positions table, say, when ``rows`` come out of a
-    deduplicating shuffle); by default the texts are read from ``rows``.
-    """
-    if not rows.isStreaming:
-        source = rows if texts is None else texts
-        texts = cut_lineage(source.select("DS_OCUPACAO").filter("DS_OCUPACAO IS NOT NULL").distinct(),
-                            "occupation_texts")
-        if texts.count() <= TEXT_DICTIONARY_LIMIT:
-            grupo, _ = occupation_group("_texto", rules)
-            dictionary = texts.selectExpr("DS_OCUPACAO AS _texto", f"{grupo} AS _grupo")
-            joined = rows.join(F.broadcast(dictionary), F.col("DS_OCUPACAO") == F.col("_texto"), "left")
-            return joined.selectExpr(*[ident(c) for c in rows.columns],
-                                     f"coalesce(_grupo, {quote(C.OTHER_OCCUPATION)}) AS {ident(name)}")
+def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]], name: str = "grupo_ocupacao") -> DataFrame:
+    """``rows`` plus the occupation group of their ``DS_OCUPACAO`` as ``name``."""
     grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
     return with_occupation_probe(rows).selectExpr(*[ident(c) for c in rows.columns], f"{grupo} AS {ident(name)}")
 
@@ -142,12 +107,10 @@ def education_group(c: str = "ESCOLAR") -> str:
 def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]]) -> DataFrame:
     """Features the marts aggregate, one row per valid position row.
 
-    The occupation group is a per-row expression here, not the text
-    dictionary of ``with_occupation_group``: most marts never read it, and
-    the planner prunes an unused expression but not an eager pass and a
-    join."""
+    Most marts never read the occupation group; the planner then drops its
+    expression."""
     grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
-    rows = with_occupation_probe(positions.join(small_side(regions.select("_uf", "regiao")),
+    rows = with_occupation_probe(positions.join(regions.select("_uf", "regiao"),
                                                 F.col("UF_CADASTRO") == F.col("_uf"), "left"))
     return rows.selectExpr(
         "batch_id", "linha", "cliente", "mes", "ano", "UF_CADASTRO",
@@ -192,7 +155,7 @@ def analysis_row_features(rows: DataFrame, regions: DataFrame) -> DataFrame:
     Keeps the source columns so later steps (income growth, profile dummies,
     income restriction) can use them.
     """
-    joined = rows.join(small_side(regions.drop("regiao")), F.col("UF_CADASTRO") == F.col("_uf"), "left")
+    joined = rows.join(regions.drop("regiao"), F.col("UF_CADASTRO") == F.col("_uf"), "left")
     logs = [f"{log_offset('diver', C.DIVER_LOG_OFFSET)} AS ln_diver"]
     logs += [f"{log_offset(source, fill=1.0)} AS {name}" for name, source in C.REGIONAL_LOGS.items()]
     out = joined.selectExpr(

@@ -6,6 +6,7 @@ current-position table, and the code and text recodes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ident, months_between_sql, quote
 from panelspark.functions.text import slug
@@ -18,7 +19,7 @@ from panelspark.plans import config as C
 from panelspark.plans.features import FIRST_ROWS_CTE, OCCUPATION_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import (education_group, first_delivered, marital_group, occupation_group,
                                        occupation_rules, profile_group, single_delivery, with_occupation_probe)
-from panelspark.session import new_work_path, select_sql, small_side
+from panelspark.session import new_work_path, select_sql
 from panelspark.sources import extracts as X
 from panelspark.sources.tables import BALANCE_COLUMNS, Tables
 
@@ -51,7 +52,7 @@ def late_arrival_counts(positions: DataFrame, batches: DataFrame) -> DataFrame:
     later month's extract), clients whose rows for the month are all late,
     and the largest delay in months."""
     refs = batches.select("batch_id", "anomes_ref").dropDuplicates(["batch_id"])
-    rows = positions.select("batch_id", "cliente", "anomes").join(small_side(refs), "batch_id", "left")
+    rows = positions.select("batch_id", "cliente", "anomes").join(refs, "batch_id", "left")
     delay = months_between_sql("anomes_ref", "anomes")
     per_client = select_sql(rows, [
         "anomes", "cliente", "count(1) AS total",
@@ -217,31 +218,26 @@ def current_positions_table(spark: SparkSession, folder: str, columns: list[str]
     return KeyedTable(spark, folder, latest_positions_schema(columns), [C.ENTITY, C.PERIOD], LATEST_ORDER, C.PERIOD)
 
 
-def apply_extracts(spark: SparkSession, positions: DataFrame, batches: DataFrame, folder: str,
-                   per_run: int = 1) -> KeyedTable:
-    """Merge the extracts into the current table in extraction order,
-    ``per_run`` extracts per merge; extracts already merged are skipped, so
-    a stopped run is resumed by running it again."""
+def apply_extracts(spark: SparkSession, positions: DataFrame, folder: str) -> KeyedTable:
+    """Merge the extracts found in ``positions`` into the current table.
+
+    Extracts that were merged before are left out, so a stopped run is resumed
+    by running it again. All new ones are merged in one pass: the later
+    extraction of a client-month wins, whatever the order of arrival."""
     table = current_positions_table(spark, folder)
-    order = [r[0] for r in batches.select("batch_id", "extraido_em").distinct()
-             .orderBy("extraido_em", "batch_id").select("batch_id").collect()]
     rows = X.valid_rows(positions)
-    pending = list(dict.fromkeys(order))
-    for i in range(0, len(pending), per_run):
-        group = pending[i:i + per_run]
-        marker = "extracts-" + "-".join(str(int(b)) for b in group)
-        ids = ", ".join(str(int(b)) for b in group)
-        table.merge(latest_positions(rows.filter(f"batch_id IN ({ids})")), marker)
+    found = [r[0] for r in rows.select("batch_id").distinct().collect()]  # one for each delivered file
+    new = sorted(set(found) - {int(m.removeprefix("extract-")) for m in table.markers() if m.startswith("extract-")})
+    if new:
+        pending = rows if len(new) == len(found) else rows.where(F.col("batch_id").isin(new))
+        table.merge(latest_positions(pending), *[f"extract-{b}" for b in new])
     return table
 
 
 def latest_positions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current table after merging every extract; extracts are merged a
-    month's worth at a time into a fresh table."""
-    t = _tables(spark, tables_dir)
-    table = apply_extracts(spark, t.investor_months, t.extract_batches, new_work_path(spark, "current_positions"),
-                           per_run=16)
-    return table.table()
+    """The current table after merging every extract into a fresh one."""
+    positions = _tables(spark, tables_dir).investor_months
+    return apply_extracts(spark, positions, new_work_path(spark, "current_positions")).table()
 
 
 # Reference SQL (DuckDB), an independent statement of what each query returns.

@@ -25,8 +25,6 @@ from panelspark.plans.panel import ANALYSIS, build_panel
 from panelspark.session import cut_lineage, rows_frame, select_sql
 from panelspark.sources.tables import Tables
 
-CATALOGUE_LIMIT = 10_000
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -37,11 +35,8 @@ class ModelSpec:
 
 
 def read_catalogue(model_terms: DataFrame) -> dict[str, ModelSpec]:
-    """Model specifications from the term table (a fixed, size-checked dimension)."""
-    rows = model_terms.select("modelo", "posicao", "termo", "estimador", "renda_minima").distinct() \
-        .limit(CATALOGUE_LIMIT + 1).collect()
-    if len(rows) > CATALOGUE_LIMIT:
-        raise ValueError("model catalogue too large")
+    """Model specifications from the term table (written by hand, read whole)."""
+    rows = model_terms.select("modelo", "posicao", "termo", "estimador", "renda_minima").distinct().collect()
     by_model: dict[str, list] = {}
     for r in rows:
         by_model.setdefault(r["modelo"], []).append(r)
@@ -117,7 +112,7 @@ def analysis_models(spark: SparkSession, tables_dir: str) -> ModelSet:
     tables = Tables(spark, tables_dir)
     # The deduplicated feature rows inside the panel are already materialised;
     # each distinct model sample is one pass over them into its moments.
-    panel = build_panel(tables, ANALYSIS, with_ids=False)
+    panel = build_panel(tables, ANALYSIS, with_ids=False, occupations=False)
     return ModelSet(panel, read_catalogue(tables.model_terms), C.ANALYSIS_MODELS)
 
 

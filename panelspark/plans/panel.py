@@ -146,8 +146,8 @@ def group_dummies(rules: list[tuple[str, int, str]]):
     }
     specs = []
     for prefix, (variable, group_col) in GROUP_COLUMNS.items():
-        for level in levels[prefix]:
-            specs.append((f"{prefix}_{slug(level, prefix)}", variable, level,
+        for level in levels[prefix] if prefix != "oc" or rules else []:
+            specs.append((f"{prefix}_{slug(level)}", variable, level,
                           indicator(f"{group_col} = {quote(level)}")))
     return specs
 
@@ -163,15 +163,17 @@ def _individual_logs(options: PanelOptions) -> dict[str, str]:
 
 
 def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str | None = None,
-                with_ids: bool = True) -> DataFrame:
+                with_ids: bool = True, occupations: bool = True) -> DataFrame:
     """The model-ready panel of a preset (one row per client-month).
 
     The deduplicated feature rows are materialised once; the skewness table
     and the winsorising bounds are small results computed from them.  With
     ``write_to`` the panel is also written there sorted by client and month.
+    Without ``occupations`` the occupation groups are null and their indicator
+    columns left out; neither the texts nor the rules are read.
     """
     regions = region_dimension(tables.state_regions, tables.region_indicators)
-    rules = occupation_rules(tables.occupation_rules)
+    rules = occupation_rules(tables.occupation_rules) if occupations else []
     # Row features are computed before the client-month pick, so the pick's
     # shuffle carries the narrow staged columns (coded groups instead of raw
     # codes, free text and the ten balances).
@@ -179,7 +181,10 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     replaced = _individual_logs(options)
     if replaced:
         feats = feats.selectExpr(*[f"{replaced[c]} AS {c}" if c in replaced else ident(c) for c in feats.columns])
-    feats = with_occupation_group(feats, rules, "_grupo_ocupacao")
+    if occupations:
+        feats = with_occupation_group(feats, rules, "_grupo_ocupacao")
+    else:
+        feats = feats.selectExpr("*", "CAST(NULL AS STRING) AS _grupo_ocupacao")
     feats = feats.selectExpr(*STAGED_COLUMNS, *group_columns(rules, "_grupo_ocupacao"), *DELIVERY_ORDER)
     rows = first_delivered(feats) if options.dedupe == "first" else single_delivery(feats)
     feats = rows.drop(*DELIVERY_ORDER)
@@ -262,7 +267,7 @@ def analysis_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis panel, written sorted by client and month and read back."""
     from panelspark.session import new_work_path
 
-    panel = build_panel(Tables(spark, tables_dir), ANALYSIS, write_to=new_work_path(spark, "analysis_panel"))
+    panel = build_panel(Tables(spark, tables_dir), ANALYSIS, write_to=new_work_path(spark, "analysis_panel"), occupations=False)
     return panel.select(*PANEL_COLUMNS)
 
 
@@ -281,7 +286,7 @@ def client_ids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_flag_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     from panelspark.operators.summaries import column_totals
 
-    panel = build_panel(Tables(spark, tables_dir), ANALYSIS)
+    panel = build_panel(Tables(spark, tables_dir), ANALYSIS, occupations=False)
     return column_totals(panel.select(*PANEL_COLUMNS), r"^regiao_")
 
 

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder, small-side broadcast and lineage cuts."""
+"""Session helpers: shared work folder, lineage cuts and SQL statements."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a derived or dimension table that is shipped to every
-# executor.  Anything bigger goes through a shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and streaming state.
 
@@ -55,17 +50,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``limit``.
-
-    The count is one cheap job over a dimension or an already aggregated
-    table.  Beyond the limit the frame is returned as is, so the planner
-    falls back to a shuffle (sort-merge) join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a table whose size is bounded by construction.
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import non_blank, period_start, period_year, quote, valid_period
-from panelspark.session import small_side
 from panelspark.sources.tables import BALANCE_COLUMNS
 
 ROW_KEY = ["batch_id", "linha"]
@@ -79,7 +78,7 @@ def load_extracts(positions: DataFrame, batches: DataFrame) -> DataFrame:
     """
     files = batches.select("batch_id", "arquivo").dropDuplicates(["batch_id"])
     rows = valid_positions(positions)
-    out = rows.join(small_side(files), "batch_id", "left")
+    out = rows.join(files, "batch_id", "left")
     cols = POSITION_COLUMNS[:6] + ["arquivo"] + POSITION_COLUMNS[6:]
     return out.select(*cols)
 
@@ -103,7 +102,7 @@ def extract_reconciliation(positions: DataFrame, batches: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("linhas_recebidas"),
         F.expr(f"count_if({is_valid_row()})").alias("linhas_validas"),
     )
-    out = batches.join(small_side(counts), "batch_id", "left")
+    out = batches.join(counts, "batch_id", "left")
     recebidas = F.coalesce(F.col("linhas_recebidas"), F.lit(0)).cast("bigint")
     validas = F.coalesce(F.col("linhas_validas"), F.lit(0)).cast("bigint")
     return out.select(

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Published summary tables are bounded by their dimensions (regions, bands,
-# profiles, months), so they are written as one file each.
-SINGLE_FILE_ROW_LIMIT = 1_000_000
 
 
 def write_csv_table(df: DataFrame, path: str, single_file: bool = True) -> None:

@@ -22,8 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.functions.columns import ident
-from panelspark.plans import config as C
 from panelspark.plans.features import MART_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import mart_row_features, occupation_rules, region_dimension
 from panelspark.session import select_sql
@@ -40,27 +38,23 @@ def position_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 
 
 def start_current_positions(spark: SparkSession, source: str, folder: str,
-                            columns: list[str] = STREAM_COLUMNS, available_now: bool = True) -> list[StreamingQuery]:
+                            columns: list[str] = STREAM_COLUMNS, available_now: bool = True,
+                            files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Start the current-position stream and its quarantine stream.
 
     ``folder`` holds the table (``current``), the quarantine (``quarantine``)
     and both checkpoints; restarting with the same folder resumes.
     """
-    from panelspark.plans.intake import current_positions_table
+    from panelspark.plans.intake import current_positions_table, latest_positions
 
     table = current_positions_table(spark, f"{folder}/current", columns)
-    stream = position_stream(spark, source)
-    payload = ", ".join(ident(c) for c in columns if c not in (C.ENTITY, C.PERIOD))
-    latest = select_sql(stream.filter(is_valid_row()),
-                        [ident(C.ENTITY), ident(C.PERIOD), f"max(struct(extraido_em AS _o0, -linha AS _o1, {payload})) AS _r"],
-                        group_by=[ident(C.ENTITY), ident(C.PERIOD)])
-    latest = latest.selectExpr(ident(C.ENTITY), ident(C.PERIOD),
-                               *[f"_r.{ident(c)} AS {ident(c)}" for c in columns if c not in (C.ENTITY, C.PERIOD)])
+    stream = position_stream(spark, source, files_per_trigger)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, f"epoch-{epoch}")
+        table.merge(latest_positions(batch, columns), f"epoch-{epoch}")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert) \
+    # The table itself lets the later row win, so the stream keeps no state.
+    writer = stream.filter(is_valid_row()).select(*columns).writeStream.foreachBatch(upsert) \
         .option("checkpointLocation", f"{folder}/_checkpoint/current")
     rejected = stream.selectExpr("batch_id", "linha", "cliente", "anomes", "extraido_em",
                                  f"{rejection_reason()} AS motivo").filter("motivo IS NOT NULL") \

@@ -5,6 +5,9 @@ import math
 import os
 import tempfile
 
+import pytest
+
+from panelspark.operators.upsert import KeyedTable
 from panelspark.plans import intake
 from panelspark.sources import extracts as X
 from panelspark.sources.tables import POSITIONS_SCHEMA, Tables
@@ -20,24 +23,40 @@ def rows_of(df, cols):
 
 
 def test_merging_extracts_one_at_a_time(spark, sf0001):
-    t = Tables(spark, sf0001)
-    expected = rows_of(intake.latest_positions(X.valid_positions(t.investor_months)), intake.LATEST_COLUMNS)
+    positions = Tables(spark, sf0001).investor_months
+    expected = rows_of(intake.latest_positions(X.valid_positions(positions)), intake.LATEST_COLUMNS)
     folder = tempfile.mkdtemp(prefix="current-")
-    batches = t.extract_batches
-    ids = [r[0] for r in batches.select("batch_id", "extraido_em").distinct().orderBy("extraido_em").collect()]
-    first_half = batches.filter(f"batch_id IN ({', '.join(map(str, ids[: len(ids) // 2]))})")
-    intake.apply_extracts(spark, t.investor_months, first_half, folder, per_run=4)
-    # A stopped run is resumed by running again over all extracts.
-    table = intake.apply_extracts(spark, t.investor_months, batches, folder, per_run=4)
+    ids = sorted(r[0] for r in positions.select("batch_id").distinct().collect())
+    early = positions.filter(f"batch_id IN ({', '.join(map(str, ids[::2]))})")
+    intake.apply_extracts(spark, early, folder)
+    # Later runs add the extracts that are new, listed anywhere else or not.
+    table = intake.apply_extracts(spark, positions, folder)
     assert rows_of(table.table(), intake.LATEST_COLUMNS) == expected
     again = intake.current_positions_table(spark, folder)
-    done = sorted(again.markers())[0]
-    assert not again.merge(intake.latest_positions(X.valid_positions(t.investor_months)), done)
+    assert not again.merge(early, *again.markers())
     # Re-applying every row under a new marker changes nothing.
-    again.merge(intake.latest_positions(X.valid_positions(t.investor_months)), "replay")
+    again.merge(intake.latest_positions(X.valid_positions(positions)), "replay")
     assert rows_of(again.table(), intake.LATEST_COLUMNS) == expected
 
 
+def test_merge_that_stops_half_way_loses_nothing(spark, sf0001, monkeypatch):
+    positions = Tables(spark, sf0001).investor_months
+    folder = tempfile.mkdtemp(prefix="current-")
+    early = positions.filter("batch_id % 2 = 0")
+    before = rows_of(intake.apply_extracts(spark, early, folder).table(), intake.LATEST_COLUMNS)
+
+    def stop(self, state):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            intake.apply_extracts(spark, positions, folder)
+    assert rows_of(intake.current_positions_table(spark, folder).table(), intake.LATEST_COLUMNS) == before
+    expected = rows_of(intake.latest_positions(X.valid_positions(positions)), intake.LATEST_COLUMNS)
+    assert rows_of(intake.apply_extracts(spark, positions, folder).table(), intake.LATEST_COLUMNS) == expected
+
+
 def split_by_batch(spark, tables_dir, out):
     """Write the positions as six Parquet files of interleaved extracts, so
     the stream sees late rows and corrections out of order."""

@@ -77,11 +77,9 @@ def test_occupation_rules_last_match_wins(spark):
     assert evaluate(df, label_cs)[2] == "Outros"
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 0])
-def test_occupation_group_from_distinct_texts_matches_rules(spark, monkeypatch, limit):
+def test_occupation_group_matches_rules(spark):
     from panelspark.plans import features
 
-    monkeypatch.setattr(features, "TEXT_DICTIONARY_LIMIT", limit)
     rules = [("MEDICO", 3, "Saúde"), ("MILITAR", 9, "Segurança"), ("ANALISTA", 1, "Administração")]
     texts = ["MEDICO MILITAR", "analista", None, "", "Médico", "  MEDICO  ", "analista", None, "PEDREIRO"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, DS_OCUPACAO string")

@@ -141,3 +141,37 @@ def test_absorbed_and_spanned_terms_are_omitted(spark):
     fit = within_ols(mom, [1, 2, 3, 4, 5])
     assert fit.status == ["absorvido", "mantido", "mantido", "mantido", "redundante"]
     assert [r["omitido"] for r in fit.coefficients()] == [True, False, False, False, True]
+
+
+def test_catalogue_fits_match_dense_least_squares(spark, sf001):
+    """All six analysis models against NumPy on the same panel: kept terms by
+    the rank of the client-demeaned columns, estimates by least squares."""
+    from panelspark.plans import config as C
+    from panelspark.plans import models
+
+    found = models.analysis_models(spark, sf001)
+    names = sorted({t for s in found.specs.values() for t in s.terms} | {C.OUTCOME, C.ENTITY, "renda"})
+    panel = found.panel.select(*names).toPandas()
+    for name, spec in found.specs.items():
+        rows = panel.dropna(subset=[C.OUTCOME, *spec.terms])
+        rows = rows if spec.min_income is None else rows[rows["renda"] > spec.min_income]
+        data = rows[[C.OUTCOME, *spec.terms]].astype(float)
+        if spec.estimator == "within":
+            data = data - data.groupby(rows[C.ENTITY]).transform("mean")
+        kept = []
+        for term in spec.terms:
+            x = data[term].to_numpy()
+            if kept and x.any():
+                basis = data[kept].to_numpy() / np.linalg.norm(data[kept].to_numpy(), axis=0)
+                rest = x - basis @ np.linalg.lstsq(basis, x, rcond=None)[0]
+            else:
+                rest = x
+            if np.abs(x).max() > 1e-9 and (rest @ rest) >= 1e-8 * (x @ x):
+                kept.append(term)
+        fit = found.fit(name)
+        assert [fit.terms[j] for j in fit.kept] == kept, name
+        assert all(r["omitido"] or r["std_error"] for r in fit.coefficients()), name
+        if spec.estimator != "random":
+            beta = np.linalg.lstsq(data[kept].to_numpy(), data[C.OUTCOME].to_numpy(), rcond=None)[0]
+            assert np.allclose(fit.beta, beta, rtol=1e-4, atol=1e-7), name
+    assert "regiao_centro_oeste" not in [found.fit("h1").terms[j] for j in found.fit("h1").kept]

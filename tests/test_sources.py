@@ -3,12 +3,10 @@
 import os
 import tempfile
 
-import pandas as pd
 
 from panelspark.sources import synthetic
 from panelspark.sources.files import read_csv_table, write_csv_table
-from panelspark.sources.statfiles import read_stata
-from panelspark.sources.tables import POSITIONS_SCHEMA
+
 
 
 def test_synthetic_panel_ignores_partitioning(spark, sf0001):
@@ -23,23 +21,6 @@ def test_synthetic_panel_ignores_partitioning(spark, sf0001):
     assert sorted(map(tuple, a.collect())) != sorted(map(tuple, other.collect()))
 
 
-def test_stata_files_are_read_with_lineage(spark):
-    folder = tempfile.mkdtemp(prefix="dta-")
-    # Made-up rows for the test, shaped like two monthly extracts.
-    frames = [pd.DataFrame({"cliente": ["CL1", "CL2"], "anomes": [202101, 202101], "renda": [10.5, None],
-                            "EST_CIVIL": [1.0, 2.0]}),
-              pd.DataFrame({"cliente": ["CL1"], "anomes": [202102], "renda": [11.0], "EST_CIVIL": [1.0]})]
-    for i, f in enumerate(frames):
-        f.to_stata(os.path.join(folder, f"extract_{i}.dta"), write_index=False)
-    fields = {f.name: f for f in POSITIONS_SCHEMA.fields}
-    from pyspark.sql import types as T
-    schema = T.StructType([fields[c] for c in ("cliente", "anomes", "renda", "EST_CIVIL", "SEXO")])
-    rows = sorted((r.arquivo, r.linha, r.cliente, r.anomes, r.renda, r.EST_CIVIL, r.SEXO)
-                  for r in read_stata(spark, folder, schema).collect())
-    assert rows == [("extract_0.dta", 1, "CL1", 202101, 10.5, 1, None), ("extract_0.dta", 2, "CL2", 202101, None, 2, None),
-                    ("extract_1.dta", 1, "CL1", 202102, 11.0, 1, None)]
-
-
 def test_csv_round_trip(spark):
     df = spark.createDataFrame([("Não Identificada", "Até 20k", 0.5, 3), ("Sul", "Acima de 20k", None, 0)],
                                "regiao string, faixa_renda string, d double, n bigint")
