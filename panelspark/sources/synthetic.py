@@ -1,101 +1,104 @@
 """Seeded synthetic stand-in of the client-month panel.
 
-The grid follows the shape of a real panel: one entity per real client
-(under a new key) over the months between its first and last position, so
-the stand-in grows with the data it replaces.  Every value is derived from
-``xxhash64(seed, entity, month, field)``, never from a random generator, so
-rows do not depend on partitioning, task order or retries.
-
-Distributions: weighted categories for sex, account type and occupation;
-uniform codes; balances that are zero with probability 0.4 and otherwise
-log-normal(10, 2.5); income 1000 plus log-normal(10.5, 1).  Attributes change
-over time the way fixed effects need: the risk profile is drawn per year,
-and a few clients move state or correct their birth date in a later year.
+The stand-in has as many clients as the real panel, numbered from 1; nothing
+about one of them comes from one real client. What is taken over are counts and
+moments of the whole panel: how many clients start in each month and how long
+they stay, shares of common codes and texts, and how often and how much each
+product is held. Each value is drawn by a hash of seed, client number, month and
+field, so rows don't depend on partitioning, task order or retries.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.functions.columns import month_number, quote
+from panelspark.functions.columns import ident, month_number, quote
 from panelspark.plans import config as C
 from panelspark.session import select_sql
 from panelspark.sources.extracts import valid_positions
 from panelspark.sources.tables import Tables
 
-_MASK = (1 << 53) - 1
-
-STATES = ["AC", "AL", "AM", "AP", "BA", "CE", "DF", "ES", "GO", "MA", "MG", "MS", "MT", "PA", "PB", "PE",
-          "PI", "PR", "RJ", "RN", "RO", "RR", "RS", "SC", "SE", "SP", "TO"]
-
-# Occupation texts and their weights in the stand-in.
-OCCUPATIONS = [("SERVIDOR PUBLICO", 0.2), ("ADMINISTRADOR", 0.1), ("ADVOGADO", 0.1), ("COMERCIANTE", 0.1),
-               ("ENGENHEIRO", 0.1), ("ESTUDANTE", 0.1), ("MEDICO", 0.1), ("OUTROS", 0.1), ("PROFESSOR", 0.1)]
+# Drawn once for each client; the risk profile is drawn anew each year.
+CODES = {"SEXO": "STRING", "UF_CADASTRO": "STRING", "EST_CIVIL": "INT", "ESCOLAR": "INT", "CD_PRFL_API": "INT",
+         "DS_OCUPACAO": "STRING", "NM_TIP_CTRA": "STRING"}
+AMOUNTS = [*C.ALL_HOLDINGS, "renda"]
 
 
 def uniform(seed: int, *parts: str) -> str:
-    """SQL for a uniform value in (0, 1) derived from hashing ``parts``."""
-    h = f"xxhash64({int(seed)}, {', '.join(parts)})"
-    return f"((CAST(({h}) & {_MASK} AS DOUBLE) + 0.5D) / {float(1 << 53)!r}D)"
+    """SQL of a number in (0, 1) that hashes ``parts``."""
+    return f"((shiftrightunsigned(xxhash64({int(seed)}, {', '.join(parts)}), 11) + 0.5D) / {float(1 << 53)!r}D)"
 
 
 def normal(seed: int, *parts: str) -> str:
-    """SQL for a standard normal value (Box-Muller on two hashed uniforms)."""
-    u1, u2 = uniform(seed, *parts, "'n1'"), uniform(seed, *parts, "'n2'")
-    return f"(sqrt(-2D * ln({u1})) * cos(2D * pi() * {u2}))"
-
-
-def weighted_choice(u: str, choices: list[tuple[str, float]]) -> str:
-    total = sum(w for _, w in choices)
-    acc, branches = 0.0, []
-    for value, w in choices[:-1]:
-        acc += w / total
-        branches.append(f"WHEN {u} < {acc!r}D THEN {quote(value)}")
-    return "(CASE " + " ".join(branches) + f" ELSE {quote(choices[-1][0])} END)"
-
-
-def client_grid(positions: DataFrame) -> DataFrame:
-    """One row per client and month between its first and last position."""
-    spans = select_sql(positions, ["cliente", f"min({month_number('anomes')}) AS m0",
-                                   f"max({month_number('anomes')}) AS m1"], group_by=["cliente"])
-    grid = spans.selectExpr("cliente", "explode(sequence(m0, m1)) AS m")
-    return grid.selectExpr("cliente", "CAST((m DIV 12) * 100 + (m % 12) + 1 AS INT) AS anomes")
-
-
-def synthesize(grid: DataFrame, seed: int) -> DataFrame:
-    """Synthetic attributes, balances and income over a client x month grid."""
-    c, m = "cliente", "CAST(anomes AS STRING)"
-    y = "CAST(anomes DIV 100 AS STRING)"
-    move_year = f"(2022 + CAST(floor({uniform(seed, c, quote('move'))} * 3) AS INT))"
-    moves = f"({uniform(seed, c, quote('moves'))} < 0.05D AND CAST(anomes DIV 100 AS INT) >= {move_year})"
-    state_idx = f"CAST(floor({uniform(seed, c, quote('uf'))} * 27) AS INT)"
-    moved_idx = f"CAST(floor({uniform(seed, c, quote('uf2'))} * 27) AS INT)"
-    states = "array(" + ", ".join(quote(s) for s in STATES) + ")"
-    birth = f"date_add(DATE'1940-01-01', CAST(floor({uniform(seed, c, quote('birth'))} * 25000) AS INT))"
-    fixed_birth = (f"CASE WHEN {uniform(seed, c, quote('fix'))} < 0.03D AND anomes >= 202301 "
-                   f"THEN date_add({birth}, 365) ELSE {birth} END")
-    cols = [
-        f"concat('SY', lpad(hex(xxhash64({int(seed)}, cliente)), 16, '0')) AS cliente",
-        "anomes",
-        f"{weighted_choice(uniform(seed, c, quote('sex')), [('M', 0.61), ('F', 0.39)])} AS SEXO",
-        f"{fixed_birth} AS DT_NASCIMENTO",
-        f"element_at({states}, (CASE WHEN {moves} THEN {moved_idx} ELSE {state_idx} END) + 1) AS UF_CADASTRO",
-        f"1 + CAST(floor({uniform(seed, c, quote('ec'))} * 12) AS INT) AS EST_CIVIL",
-        f"CAST(floor({uniform(seed, c, quote('esc'))} * 10) AS INT) AS ESCOLAR",
-        f"CAST(floor({uniform(seed, c, y, quote('perfil'))} * 5) AS INT) AS CD_PRFL_API",
-        f"{weighted_choice(uniform(seed, c, quote('oc')), OCCUPATIONS)} AS DS_OCUPACAO",
-        f"{weighted_choice(uniform(seed, c, quote('ctra')), [(C.INVESTOR_STYLE, 0.7), ('CARTEIRA PADRAO', 0.3)])}"
-        " AS NM_TIP_CTRA",
-    ]
-    for j, h in enumerate(C.ALL_HOLDINGS):
-        tag = f"'h{j}'"
-        cols.append(f"CASE WHEN {uniform(seed, c, m, tag)} < 0.4D THEN 0D "
-                    f"ELSE exp(10D + 2.5D * {normal(seed, c, m, tag)}) END AS {h}")
-    cols.append(f"1000D + exp(10.5D + {normal(seed, c, y, quote('renda'))}) AS renda")
-    return grid.selectExpr(*cols)
+    """SQL of a standard normal number that hashes ``parts``."""
+    radius, turn = uniform(seed, *parts, "'radius'"), uniform(seed, *parts, "'turn'")
+    return f"(sqrt(-2D * ln({radius})) * cos(2D * pi() * {turn}))"
+
+
+def draw(u: str, weights: dict, kind: str) -> str:
+    """SQL that picks a key of ``weights`` by its share, for a uniform ``u``."""
+    total, reached, cases = sum(weights.values()), 0.0, []
+    for value, weight in weights.items():
+        reached += weight / total
+        cases.append(f"WHEN {u} <= {reached!r}D THEN {quote(value)}")
+    last = quote(next(reversed(weights))) if weights else "NULL"
+    return f"CAST(CASE {' '.join(cases)} ELSE {last} END AS {kind})" if cases else f"CAST(NULL AS {kind})"
+
+
+@dataclass
+class PanelShape:
+    """Counts and moments of a whole panel; its size doesn't grow with the panel."""
+
+    clients: int
+    starts: dict[int, int]
+    stays: dict[int, int]
+    codes: dict[str, dict]
+    amounts: dict[str, tuple[float, float, float]]  # share of positive values, mean and deviation of their logs
+
+
+def panel_shape(positions: DataFrame, least_share: float = 0.01) -> PanelShape:
+    """Measure a panel. Only codes and texts in at least ``least_share`` of the
+    rows are taken over: rare ones could point to a person."""
+    spans = select_sql(positions, [f"min({month_number('anomes')}) AS start", f"max({month_number('anomes')}) AS stop"], group_by=["cliente"])
+    starts = dict(sorted(tuple(r) for r in spans.groupBy("start").count().collect()))
+    stays = dict(sorted(tuple(r) for r in spans.selectExpr("stop - start AS stay").groupBy("stay").count().collect()))
+    rows = positions.count()
+    codes = {}
+    for c in CODES:
+        common = positions.groupBy(c).count().where(f"{ident(c)} IS NOT NULL AND count >= {least_share * rows!r}D")
+        codes[c] = dict(sorted(tuple(r) for r in common.collect()))
+    held = {a: f"CASE WHEN {ident(a)} > 0 AND NOT isnan({ident(a)}) THEN ln({ident(a)}) END" for a in AMOUNTS}
+    row = select_sql(positions, [f"struct(count({x}) / greatest(count(1), 1), avg({x}), stddev_pop({x})) AS {ident(a)}" for a, x in held.items()]).first()
+    return PanelShape(sum(starts.values()), starts, stays, codes, {a: tuple(v or 0.0 for v in row[a]) for a in AMOUNTS})
+
+
+def client_grid(spark: SparkSession, shape: PanelShape, seed: int) -> DataFrame:
+    """Numbered clients and their months: start and stay are drawn apart."""
+    last = max(shape.starts, default=0)
+    start, stay = (draw(uniform(seed, "id", quote(name)), w, "INT") for name, w in (("start", shape.starts), ("stay", shape.stays)))
+    months = spark.range(1, shape.clients + 1).selectExpr("id", f"{start} AS m0", f"{stay} AS n")
+    months = months.selectExpr("id", f"explode(sequence(m0, greatest(m0, least(m0 + n, {last})))) AS m")
+    return months.selectExpr("id", "CAST((m DIV 12) * 100 + (m % 12) + 1 AS INT) AS anomes")
+
+
+def synthesize(grid: DataFrame, shape: PanelShape, seed: int) -> DataFrame:
+    """Attributes, balances and income over a grid of client numbers and months."""
+    year = "CAST(anomes DIV 100 AS INT)"
+    columns = ["concat('SY', lpad(id, 11, '0')) AS cliente", "anomes",
+               f"date_add(DATE'1940-01-01', CAST(floor({uniform(seed, 'id', quote('birth'))} * 25000) AS INT)) AS DT_NASCIMENTO"]
+    for c, kind in CODES.items():
+        of = [quote(c), "id", year] if c == "CD_PRFL_API" else [quote(c), "id"]
+        columns.append(f"{draw(uniform(seed, *of), shape.codes[c], kind)} AS {ident(c)}")
+    for a, (share, mean, deviation) in shape.amounts.items():
+        of = [quote(a), "id", year if a == "renda" else "anomes"]
+        amount = f"exp({mean!r}D + {deviation!r}D * {normal(seed, *of)})"
+        columns.append(f"CASE WHEN {uniform(seed, *of)} < {share!r}D THEN {amount} ELSE 0D END AS {ident(a)}")
+    return grid.selectExpr(*columns)
 
 
 def synthesize_panel(spark: SparkSession, tables_dir: str, seed: int = 20240101) -> DataFrame:
-    """A shareable synthetic panel shaped like the delivered one."""
-    positions = valid_positions(Tables(spark, tables_dir).investor_months).select("cliente", "anomes")
-    return synthesize(client_grid(positions), seed)
+    """A synthetic panel that can be shared in place of the delivered one."""
+    shape = panel_shape(valid_positions(Tables(spark, tables_dir).investor_months))
+    return synthesize(client_grid(spark, shape, seed), shape, seed)
