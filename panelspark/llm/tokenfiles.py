@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000  # words that a Python worker remembers at least
-BORDER = "\x01"
+CACHED_WORDS = 250_000  # words, and parts of words, that a Python worker remembers
+# Western letters, then ASCII marks without the apostrophe: a lower-casing word tokenizer cuts between the two and nowhere else.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 def default_tokenizer_path() -> str:
@@ -36,41 +38,33 @@ def mounted_path(uri: str) -> str:
 class WordEncoder:
     """Ids of whole texts from a tokenizer whose tokens never span white space.
 
-    Each word between ASCII white space is encoded once and remembered; the ids
-    of a text are its words' ids in a row, which is what such a tokenizer gives
-    for the whole text. New words are encoded many at a time, as a call for each
-    costs more than the word: a control character that none of them holds stands
-    between them, and its id tells where they end."""
+    The ids of a text are those of its words in a row, where words stand between
+    ASCII white space; recent words and their parts are remembered. Most words
+    are letters with marks behind them, which can go straight to the
+    vocabulary's merges if the tokenizer lower-cases and cuts there; all other
+    words take the tokenizer's whole way."""
 
     def __init__(self, path: str, dtype: str):
         self.tokenizer, self.dtype = Tokenizer.from_file(path), dtype
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.border = self._ids([BORDER])[0]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if BORDER.encode() not in w] if len(self.border) == 1 else []
-        for lo in range(0, len(plain), 1000):
-            own = plain[lo : lo + 1000]
-            ids = self._ids([f" {BORDER} ".join([*(w.decode() for w in own), ""])])[0]
-            ends = np.flatnonzero(ids == self.border[0])
-            data, width = ids.tobytes(), ids.itemsize
-            self.known.update((w, data[s * width : e * width]) for w, s, e in zip(own, [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True))
-        rest = [w for w in words if w not in self.known]
-        self.known.update(zip(rest, [x.tobytes() for x in self._ids([w.decode() for w in rest])]))
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        split = [(t or "").encode().split() for t in texts]
-        new = {w for words in split for w in words if w not in known}
-        known.update((w, older[w]) for w in new if w in older)
-        self._learn([w for w in new if w not in known])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self.merges, letters = self.tokenizer.model, "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda x: [(x, None)]
+        self.spelling = str.maketrans({x: "".join(part for part, _ in spell(x)) for x in letters})
+        self.part, self.word = lru_cache(CACHED_WORDS)(self._part), lru_cache(CACHED_WORDS)(self._word)
+        samples = ["Été", "word,", "Wörter!?...", "NIÑO;", "the", "--", "a.", "ÿß)*"]
+        self.cuts = all(self.part(m[1].lower()) + self.part(m[2]) == self._whole(m[0]) for m in map(_PLAIN.fullmatch, samples))
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        return np.array([x.id for x in self.merges.tokenize(part.translate(self.spelling))], self.dtype).tobytes() if part else b""
+
+    def _word(self, word: bytes) -> bytes:
+        match = _PLAIN.fullmatch(text := word.decode()) if self.cuts else None
+        return self.part(match[1].lower()) + self.part(match[2]) if match else self._whole(text)
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.word, (text or "").encode().split()))
 
 
 @lru_cache(2)
@@ -101,7 +95,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     end = np.array([end_id], dtype).tobytes()
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, encode, at, out = TaskContext.get().partitionId(), _encoder(tokenizer_path, dtype), 0, None
+        part, encode, at, out = TaskContext.get().partitionId(), _encoder(tokenizer_path, dtype).encode, 0, None
         name = os.path.join(target, f"{part:05d}")
         own = f"{name}-{uuid.uuid4().hex}"
         for frame in frames:
@@ -110,7 +104,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
             out = out or (open(own + ".bin", "wb"), open(own + ".idx", "wb"))
             for lo in range(0, len(frame), 500):
                 rows = frame.iloc[lo : lo + 500]
-                data = [x + end for x in encode(rows["text"].tolist())]
+                data = [encode(x) + end for x in rows["text"]]
                 lengths = np.array([len(x) for x in data], np.int64) // len(end)
                 out[0].write(b"".join(data))
                 ends = at + lengths.cumsum()
