@@ -94,17 +94,17 @@ def panel_profile(df: DataFrame, entity: str, time: str) -> DataFrame:
     """Rows, entities, periods, first and last period, and rows per entity
     and per period (mean, min, max); whether the key is unique.
 
-    Three aggregations, each reduced to one row; the one-row result is
-    assembled on the driver.
+    The rows are read once into counts per entity and period, which are
+    written; three aggregations of these give one row each.
     """
     e, t = ident(entity), ident(time)
-    per_entity = select_sql(select_sql(df, [e, "count(1) AS c"], group_by=[e]),
+    cells = cut_lineage(select_sql(df, [e, t, "count(1) AS c"], group_by=[e, t]), "profile")
+    per_entity = select_sql(select_sql(cells, [e, "sum(c) AS c"], group_by=[e]),
                             ["count(1) AS n", "avg(c) AS m", "min(c) AS lo", "max(c) AS hi"]).collect()[0]
-    per_time = select_sql(select_sql(df, [t, "count(1) AS c"], group_by=[t]),
+    per_time = select_sql(select_sql(cells, [t, "sum(c) AS c"], group_by=[t]),
                           ["count(1) AS n", "avg(c) AS m", "min(c) AS lo", "max(c) AS hi",
                            f"min({t}) AS first", f"max({t}) AS last"]).collect()[0]
-    keys = select_sql(select_sql(df, [e, t, "count(1) AS c"], group_by=[e, t]),
-                      ["sum(c) AS rows", "max(c) AS maxc"]).collect()[0]
+    keys = select_sql(cells, ["sum(c) AS rows", "max(c) AS maxc"]).collect()[0]
     row = (int(keys["rows"] or 0), per_entity["n"], per_time["n"], per_time["first"], per_time["last"],
            per_entity["m"], per_entity["lo"], per_entity["hi"], per_time["m"], per_time["lo"], per_time["hi"],
            keys["maxc"] is None or keys["maxc"] <= 1)

@@ -214,8 +214,9 @@ def within_ols(mom: EntityMoments, term_idx: list[int], cov: str = "clustered")
     return fit
 
 
-def random_effects(mom: EntityMoments, term_idx: list[int], cov: str = "clustered") -> Fit:
-    """Swamy-Arora random-effects GLS without a constant.
+def random_effects(mom: EntityMoments, term_idx: list[int], cov: str = "clustered", constant: bool = False) -> Fit:
+    """Swamy-Arora random-effects GLS. With ``constant``, one of the terms is a
+    column of ones, and ``se2`` is divided by N-G less the within fit's terms.
 
     ``se2`` comes from the within residuals (divisor N-G-K+1), ``su2`` from
     the between regression on entity means, and the data are
@@ -235,7 +236,7 @@ def random_effects(mom: EntityMoments, term_idx: list[int], cov: str = "clustere
         ssr_w = quadratic_ssr(w[0, 0], w[0, w_cols], _select(w, w_cols), bw)
     else:
         ssr_w = w[0, 0]
-    se2 = ssr_w / (n - g - k + 1)
+    se2 = ssr_w / (n - g - (len(w_cols) if constant else k - 1))
     bm = mom.between
     bb = solve_sym(_select(bm, cols), bm[0, cols])
     ssr_b = quadratic_ssr(bm[0, 0], bm[0, cols], _select(bm, cols), bb)

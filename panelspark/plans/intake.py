@@ -21,7 +21,7 @@ from panelspark.plans.features import (education_group, first_delivered, marital
                                        occupation_rules, profile_group, single_delivery, with_occupation_probe)
 from panelspark.session import new_work_path, select_sql
 from panelspark.sources import extracts as X
-from panelspark.sources.tables import BALANCE_COLUMNS, Tables
+from panelspark.sources.tables import BALANCE_COLUMNS, POSITIONS_SCHEMA, REQUIRED_COLUMNS, Tables, require_columns, table_path
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -47,6 +47,43 @@ def extract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.extract_reconciliation(t.investor_months, t.extract_batches)
 
 
+def input_counts(positions: DataFrame, states: list[str]) -> DataFrame:
+    """Missing and unrecognised values of each delivered column.
+
+    ``positions`` is the delivery as it came: an absent optional column gets a
+    row too, and an absent required one fails with its name. Each row is first
+    reduced to two numbers whose bits tell which columns are missing or
+    invalid, so that only these travel when repeated rows are joined.
+    """
+    require_columns(positions.columns)
+    fields = [f for f in POSITIONS_SCHEMA if f.name not in ("batch_id", "linha", "extraido_em")]
+    known = {
+        "anomes": "anomes BETWEEN 100000 AND 999999 AND anomes % 100 BETWEEN 1 AND 12", "SEXO": "SEXO IN ('M', 'F')",
+        "UF_CADASTRO": f"UF_CADASTRO IN ({', '.join(map(quote, states)) or 'NULL'})", "EST_CIVIL": "EST_CIVIL BETWEEN 1 AND 9 OR EST_CIVIL IN (11, 12)",
+        "ESCOLAR": "ESCOLAR BETWEEN 0 AND 9", "CD_PRFL_API": "CD_PRFL_API BETWEEN 0 AND 5"}
+    absent, invalid = [], []
+    for i, f in enumerate(fields):
+        if f.name in positions.columns:
+            c = ident(f.name)
+            empty = f"{c} IS NULL" + {"string": f" OR {c} = ''", "double": f" OR isnan({c})"}.get(f.dataType.simpleString(), "")
+            absent.append(f"IF({empty}, {1 << i}L, 0L)")
+            if f.name in known:
+                invalid.append(f"IF({empty} OR coalesce({known[f.name]}, false), 0L, {1 << i}L)")
+    rows = positions.selectExpr("batch_id", "linha", f"{' + '.join(absent)} AS a", f"{' + '.join(invalid)} AS v").groupBy("batch_id", "linha").agg(
+        F.min("a").alias("a"), F.min("v").alias("v"))
+    sums = [f"count_if((shiftright({m}, {i}) & 1) = 1) AS {m}{i}" for i in range(len(fields)) for m in "av"]
+    items = [f"named_struct('coluna', {quote(f.name)}, 'obrigatoria', {f.name in REQUIRED_COLUMNS}, 'presente', {here}, 'linhas', n, "
+             f"'ausentes', {f'a{i}' if here else 'CAST(NULL AS BIGINT)'}, 'invalidos', {f'v{i}' if here else 'CAST(NULL AS BIGINT)'})"
+             for i, f in enumerate(fields) for here in [f.name in positions.columns]]
+    return select_sql(rows, ["count(1) AS n", *sums]).selectExpr(f"inline(array({', '.join(items)}))")
+
+
+def input_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the delivered positions before an analysis."""
+    states = [r["uf"] for r in _tables(spark, tables_dir).state_regions.select("uf").where("uf IS NOT NULL").distinct().collect()]
+    return input_counts(spark.read.parquet(table_path(tables_dir, "investor_months")), states)
+
+
 def late_arrival_counts(positions: DataFrame, batches: DataFrame) -> DataFrame:
     """Per reference month: rows delivered on time, rows delivered late (in a
     later month's extract), clients whose rows for the month are all late,

@@ -20,16 +20,19 @@ from panelspark.sources.files import read_csv_table, write_csv_table
 from panelspark.sources.tables import Tables
 
 
-def region_income_mart(features: DataFrame) -> DataFrame:
-    """By region and income band, every observed region with both bands."""
+def region_income_mart(features: DataFrame, by_year: bool = False) -> DataFrame:
+    """By region and income band, every observed region with both bands;
+    ``by_year`` splits this by the reference month's year."""
     rows = features.filter(F.col("faixa_renda").isNotNull())
+    keys = {"ano": None} if by_year else {}
+    keys |= {"regiao": None, "faixa_renda": C.INCOME_BANDS}
     cells = means_and_distinct(
-        rows, ["regiao", "faixa_renda"],
+        rows, list(keys),
         {"diversificacao_media": "diver", "renda_media": "renda", "idade_media": "idade_int",
          "proporcao_complex": "complex"},
         distinct="cliente", distinct_name="total_clientes")
-    out = complete_grid(cells, "regiao", "faixa_renda", C.INCOME_BANDS, fill={"total_clientes": 0})
-    return out.select("regiao", "faixa_renda", "diversificacao_media", "renda_media", "idade_media",
+    out = complete_grid(cells, keys, fill={"total_clientes": 0})
+    return out.select(*keys, "diversificacao_media", "renda_media", "idade_media",
                       "proporcao_complex", F.col("total_clientes").cast("bigint"))
 
 
@@ -47,7 +50,7 @@ def approx_region_income_mart(features: DataFrame, rsd: float = 0.01) -> DataFra
         F.avg("complex").alias("proporcao_complex"),
         F.approx_count_distinct("cliente", rsd).alias("total_clientes"),
     )
-    out = complete_grid(cells, "regiao", "faixa_renda", C.INCOME_BANDS, fill={"total_clientes": 0})
+    out = complete_grid(cells, {"regiao": None, "faixa_renda": C.INCOME_BANDS}, fill={"total_clientes": 0})
     return out.select("regiao", "faixa_renda", "diversificacao_media", "renda_media", "idade_media",
                       "proporcao_complex", F.col("total_clientes").cast("bigint"))
 
@@ -94,7 +97,7 @@ def income_complexity_mart(features: DataFrame) -> DataFrame:
     rows = features.filter(F.col("faixa_renda").isNotNull())
     cells = means_and_distinct(rows, ["complex", "faixa_renda"], {"diversificacao_media": "diver"},
                                distinct="cliente", distinct_name="total_clientes")
-    out = complete_grid(cells, "complex", "faixa_renda", C.INCOME_BANDS, fill={"total_clientes": 0})
+    out = complete_grid(cells, {"complex": None, "faixa_renda": C.INCOME_BANDS}, fill={"total_clientes": 0})
     label = recode("complex", C.COMPLEX_LABELS)
     return out.selectExpr("faixa_renda", f"{label} AS complex", "diversificacao_media",
                           "CAST(total_clientes AS BIGINT) AS total_clientes")
@@ -131,12 +134,23 @@ def mart_row_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_features_from_tables(Tables(spark, tables_dir))
 
 
+def _written(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    path = new_work_path(spark, name)
+    write_csv_table(mart, path)
+    return read_csv_table(spark, path, mart.schema)
+
+
 def mart_region_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region mart, written as a headed UTF-8 table and read back."""
     mart = region_income_mart(mart_features_from_tables(Tables(spark, tables_dir)))
-    path = new_work_path(spark, "mart_region_income")
-    write_csv_table(mart, path)
-    return read_csv_table(spark, path, mart.schema)
+    return _written(spark, mart, "mart_region_income")
+
+
+def mart_region_income_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region mart per year of the reference month, written and read back.
+    A client counts once in each year, so years don't add up."""
+    mart = region_income_mart(mart_features_from_tables(Tables(spark, tables_dir)), by_year=True)
+    return _written(spark, mart, "mart_region_income_by_year")
 
 
 def mart_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,6 +216,18 @@ SELECT g.regiao, g.faixa_renda, c.diversificacao_media, c.renda_media, c.idade_m
        CAST(coalesce(c.total_clientes, 0) AS BIGINT) AS total_clientes
 FROM grid g LEFT JOIN cells c ON g.regiao = c.regiao AND g.faixa_renda = c.faixa_renda"""
 
+MART_REGION_INCOME_BY_YEAR_SQL = "WITH " + _MF + """,
+banded AS (SELECT * FROM mart_features WHERE faixa_renda IS NOT NULL),
+cells AS (
+    SELECT ano, regiao, faixa_renda, avg(diver) AS diversificacao_media, avg(renda) AS renda_media,
+           avg(idade_int) AS idade_media, avg(complex) AS proporcao_complex, count(DISTINCT cliente) AS total_clientes
+    FROM banded GROUP BY ano, regiao, faixa_renda),
+grid AS (SELECT * FROM (SELECT DISTINCT ano FROM banded), (SELECT DISTINCT regiao FROM banded),
+                       (VALUES ('Até 20k'), ('Acima de 20k')) f(faixa_renda))
+SELECT g.ano, g.regiao, g.faixa_renda, c.diversificacao_media, c.renda_media, c.idade_media, c.proporcao_complex,
+       CAST(coalesce(c.total_clientes, 0) AS BIGINT) AS total_clientes
+FROM grid g LEFT JOIN cells c ON g.ano = c.ano AND g.regiao = c.regiao AND g.faixa_renda = c.faixa_renda"""
+
 MART_STATE_SQL = "WITH " + _MF + """
 SELECT UF_CADASTRO, avg(diver) AS diversificacao_media, avg(renda) AS renda_media
 FROM mart_features WHERE UF_CADASTRO IS NOT NULL AND UF_CADASTRO <> '' GROUP BY UF_CADASTRO"""

@@ -10,10 +10,13 @@ sample reuses them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ident, quote
 from panelspark.functions.distributions import chi2_sf
@@ -26,6 +29,9 @@ from panelspark.session import cut_lineage, rows_frame, select_sql
 from panelspark.sources.tables import Tables
 
 
+CONSTANT = "_cons"
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     name: str
@@ -101,6 +107,25 @@ class ModelSet:
             return random_effects(mom, idx, cov or "clustered")
         return within_ols(mom, idx, cov or "clustered")
 
+    def random_effects_with_constant(self, name: str) -> Fit:
+        """Random effects with an intercept, the first term ``_cons``, and
+        classical errors."""
+        spec = self.specs[name]
+        sample = sample_of(self.panel, spec).withColumn(CONSTANT, F.lit(1.0))
+        terms = [CONSTANT, *spec.terms]
+        mom = EntityMoments(sample, C.OUTCOME, terms, C.ENTITY, centers=self.centers() | {CONSTANT: 0.0})
+        return random_effects(mom, list(range(1, len(terms) + 1)), "classical", constant=True)
+
+    def stata_fit(self, name: str) -> Fit:
+        """Fit as the Stata preset reports it: base models with classical errors
+        and a constant where they have one, hypothesis models clustered."""
+        spec = self.specs[name]
+        if spec.estimator == "pooled":
+            return pooled_ols_with_constant(self.moments(spec)[1], self.term_index(spec))
+        if spec.estimator == "random":
+            return self.random_effects_with_constant(name)
+        return self.fit(name, cov="classical" if name == "fe" else None)
+
     def screen(self, name: str) -> list[str]:
         spec = self.specs[name]
         _, mom = self.moments(spec)
@@ -155,6 +180,21 @@ def random_effects_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_frame(spark, rows, COEF_SCHEMA + ", sigma_u double, sigma_e double")
 
 
+def random_effects_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random-effects fit with an intercept and classical errors; tests and
+    intervals come from the standard normal, as Stata reports them."""
+    fit = analysis_models(spark, tables_dir).random_effects_with_constant("re")
+    width = NormalDist().inv_cdf(0.975)
+    shared = (fit.n, fit.sigma_u, fit.sigma_e, fit.sigma_u**2 / (fit.sigma_u**2 + fit.sigma_e**2))
+    rows = []
+    for r in fit.coefficients():
+        b, se, z = r["estimate"], r["std_error"], r["t"]
+        tests = (math.erfc(abs(z) / math.sqrt(2)), b - width * se, b + width * se) if se else (None, None, None)
+        rows.append((r["termo"], r["posicao"] - 1, b, se, z, *tests, *shared))
+    return rows_frame(spark, rows, "termo string, posicao int, estimate double, std_error double, z double, p double, ci_lower double, "
+                                   "ci_upper double, n bigint, sigma_u double, sigma_e double, rho double")
+
+
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient table of the six analysis models, omitted terms flagged."""
     models = analysis_models(spark, tables_dir)
@@ -328,14 +368,7 @@ def stata_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = ModelSet(panel, read_catalogue(tables.model_terms))
     rows = []
     for name in sorted(models.specs):
-        spec = models.specs[name]
-        if spec.estimator == "pooled":
-            _, mom = models.moments(spec)
-            fit = pooled_ols_with_constant(mom, models.term_index(spec))
-        elif name in ("fe", "re"):
-            fit = models.fit(name, cov="classical")
-        else:
-            fit = models.fit(name)
+        spec, fit = models.specs[name], models.stata_fit(name)
         for r in fit.coefficients():
             rows.append(_comparison_row(name, r, fit))
         if fit.intercept is not None:

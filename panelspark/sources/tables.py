@@ -18,6 +18,8 @@ BALANCE_COLUMNS = [
     "INVEST_EXT_RENDA_FIXA",
 ]
 
+REQUIRED_COLUMNS = ["cliente", "anomes", "renda"]
+
 POSITIONS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -116,12 +118,22 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{stem}[{name[-1]}].parquet"
 
 
+def require_columns(found: list[str], needed: list[str] = REQUIRED_COLUMNS) -> None:
+    """Fail with the names of needed columns that a delivery lacks."""
+    absent = [c for c in needed if c not in found]
+    if absent:
+        raise ValueError(f"required columns are absent: {', '.join(absent)}")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
     A declared schema keeps the plan stable and lets Catalyst push filters
-    and column pruning into the Parquet scan.
+    and column pruning into the Parquet scan.  An absent optional column reads
+    as null; positions without a required one are refused.
     """
+    if name == "investor_months":
+        require_columns(spark.read.parquet(table_path(tables_dir, name)).columns)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

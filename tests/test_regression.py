@@ -8,6 +8,8 @@ import pytest
 from panelspark.operators.regression.estimators import (hausman, poolability, pooled_ols, pooled_ols_with_constant,
                                                         random_effects, within_ols)
 from panelspark.operators.regression.moments import EntityMoments
+from panelspark.plans import config as C
+from panelspark.plans.models import ModelSet, ModelSpec
 
 
 def make_panel(seed=3, entities=40, periods=6):
@@ -111,6 +113,27 @@ def test_random_effects_swamy_arora(spark, panel):
     assert math.isclose(fit.sigma_u ** 2, su2, rel_tol=1e-8) and math.isclose(fit.sigma_e ** 2, se2, rel_tol=1e-8)
 
 
+def test_random_effects_with_a_constant(spark, panel):
+    df, arr, ids = panel
+    y, x, yd, xd, groups = within_numpy(arr, ids)
+    n, g, k, x1 = len(y), len(groups), 2, np.column_stack((np.ones(len(y)), x))
+    se2 = np.sum((yd - xd @ np.linalg.lstsq(xd, yd, rcond=None)[0]) ** 2) / (n - g - k)
+    ym, xm = np.array([y[i].mean() for i in groups.values()]), np.array([x1[i].mean(axis=0) for i in groups.values()])
+    ssr_b = np.sum((ym - xm @ np.linalg.lstsq(xm, ym, rcond=None)[0]) ** 2)
+    su2 = max(0.0, ssr_b / (g - k - 1) - se2 * np.mean([1 / len(i) for i in groups.values()]))
+    ys, xs = y.copy(), x1.copy()
+    for i in groups.values():
+        theta = 1 - math.sqrt(se2 / (len(i) * su2 + se2))
+        ys[i], xs[i] = y[i] - theta * y[i].mean(), x1[i] - theta * x1[i].mean(axis=0)
+    b = np.linalg.solve(xs.T @ xs, xs.T @ ys)
+    cov = np.sum((ys - xs @ b) ** 2) / (n - k - 1) * np.linalg.inv(xs.T @ xs)
+    models = ModelSet(df.withColumnRenamed("y", C.OUTCOME), {"re": ModelSpec("re", ("x1", "x2"), "random", None)})
+    fit = models.random_effects_with_constant("re")
+    assert fit.terms == ["_cons", "x1", "x2"]
+    assert np.allclose(fit.beta, b, rtol=1e-7) and np.allclose(fit.cov, cov, rtol=1e-6)
+    assert math.isclose(fit.sigma_u**2, su2, rel_tol=1e-7) and math.isclose(fit.sigma_e**2, se2, rel_tol=1e-7)
+
+
 def test_hausman_and_poolability_are_finite(spark, panel):
     df, _, _ = panel
     mom = EntityMoments(df, "y", ["x1", "x2"], "cliente")
