@@ -283,10 +283,9 @@ def pooled_ols_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_frame(spark, rows, COEF_SCHEMA)
 
 
-def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def variance_inflation_of(models: ModelSet) -> DataFrame:
     """VIF of each pooled-model term: 1 / (1 - R2) of the term on the others
     plus a constant, from the centred cross-products."""
-    models = analysis_models(spark, tables_dir)
     spec = models.specs["pooled"]
     _, mom = models.moments(spec)
     idx = models.term_index(spec)
@@ -310,14 +309,13 @@ def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
         vifs.append(1.0 / inverse)
         rows.append((term, 1.0 / inverse, inverse))
     rows.append(("media", float(np.mean(vifs)) if vifs else None, None))
-    return rows_frame(spark, rows, "termo string, vif double, inverso double")
+    return rows_frame(models.panel.sparkSession, rows, "termo string, vif double, inverso double")
 
 
-def heteroskedasticity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heteroskedasticity_of(models: ModelSet) -> DataFrame:
     """Breusch-Pagan / Cook-Weisberg test against the fitted values of the
     pooled model with a constant: one pass over the sample with the fitted
     coefficients as literals."""
-    models = analysis_models(spark, tables_dir)
     spec = models.specs["pooled"]
     sample, mom = models.moments(spec)
     fit = pooled_ols_with_constant(mom, models.term_index(spec))
@@ -330,14 +328,13 @@ def heteroskedasticity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = select_sql(scored, [f"regr_sxy({g}, yhat) AS sxy", "regr_sxx(" + g + ", yhat) AS sxx"]).collect()[0]
     ess = row["sxy"] ** 2 / row["sxx"] if row["sxx"] else None
     chi2 = ess / 2.0 if ess is not None else None
-    return rows_frame(spark, [(chi2, 1, chi2_sf(chi2, 1) if chi2 is not None else None)],
+    return rows_frame(models.panel.sparkSession, [(chi2, 1, chi2_sf(chi2, 1) if chi2 is not None else None)],
                                  "chi2 double, df int, p double")
 
 
-def re_lm_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+def random_effects_lm_of(models: ModelSet) -> DataFrame:
     """Breusch-Pagan LM test of a zero random-effect variance on the
     residuals of pooled least squares with a constant."""
-    models = analysis_models(spark, tables_dir)
     spec = models.specs["re"]
     _, mom = models.moments(spec)
     idx = models.term_index(spec)
@@ -347,9 +344,21 @@ def re_lm_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = mom.n
     denom = 2.0 * (mom.sum_T2 - n)
     if denom <= 0 or fit.ssr <= 0:
-        return rows_frame(spark, [(None, None)], "lm double, p double")
+        return rows_frame(models.panel.sparkSession, [(None, None)], "lm double, p double")
     lm = n * n / denom * (sum_e2 / fit.ssr - 1.0) ** 2
-    return rows_frame(spark, [(lm, 0.5 * chi2_sf(lm, 1))], "lm double, p double")
+    return rows_frame(models.panel.sparkSession, [(lm, 0.5 * chi2_sf(lm, 1))], "lm double, p double")
+
+
+def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variance_inflation_of(analysis_models(spark, tables_dir))
+
+
+def heteroskedasticity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heteroskedasticity_of(analysis_models(spark, tables_dir))
+
+
+def re_lm_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return random_effects_lm_of(analysis_models(spark, tables_dir))
 
 
 def stata_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
