@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import contexttree, credentials, merkle, mixture, neighbours, pieces, quality, simhash, tokenfiles, warc
+from panelspark.llm import contexttree, credentials, merkle, mixture, neighbours, pieces, quality, simhash, tokencounts, tokenfiles, warc
 from panelspark.session import new_work_path
 
 
@@ -100,3 +100,10 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 1
     scores = contexttree.score_documents(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_path: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a model's ``limit``."""
+    n = tokencounts.count_tokens(F.col("text"), tokenizer_path or tokencounts.default_tokenizer_path())
+    counted = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
