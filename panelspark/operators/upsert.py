@@ -4,7 +4,8 @@ key only by a row that is later in a given order).
 Rows are grouped by one column (a month, say). A merge writes the groups that
 its rows touch to a new folder, then a new list of the groups' folders, which
 makes them current in one step. A merge that stops before that step changes
-nothing, and running it again completes it. Merges are recorded under marker
+nothing, and running it again completes it. A group that is too large for one
+task is written by several. Merges are recorded under marker
 names (an extract id, a stream epoch) in the same list, and a merge whose
 markers are all there is skipped.
 """
@@ -30,6 +31,7 @@ class KeyedTable:
         self.schema = schema
         self.columns = schema.names
         self.keys, self.order, self.partition = list(keys), list(order), partition
+        self._own: set[str] = set()  # folders that this object wrote
 
     def _fs(self):
         path_cls = self.spark._jvm.org.apache.hadoop.fs.Path
@@ -73,7 +75,10 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, *markers: str) -> bool:
         """Merge ``rows`` (same columns as the table); returns False when the
-        markers show that the merge was already applied."""
+        markers show that the merge was already applied.
+
+        Groups that this object wrote and now replaces are removed, so read
+        :meth:`table` anew after a merge."""
         state = self._state()
         if markers and set(markers) <= set(state["markers"]):
             return False
@@ -82,9 +87,13 @@ class KeyedTable:
         current = {k: v for k, v in state["folders"].items() if k in touched}
         merged = keep_last(self._read(current).unionByName(rows), self.keys, self.order) if current else keep_last(rows, self.keys, self.order)
         where = f"data-{uuid.uuid4().hex[:12]}"
-        merged.select(*self.columns).repartition(self.partition).write.partitionBy(self.partition).parquet(f"{self.folder}/{where}")
+        merged.select(*self.columns).hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(f"{self.folder}/{where}")
         fs, path_cls = self._fs()
         names = [st.getPath().getName() for st in fs.listStatus(path_cls(f"{self.folder}/{where}"))]
         written = {n.split("=", 1)[1]: where for n in names if n.startswith(f"{self.partition}=")}
         self._publish({"number": state["number"] + 1, "folders": state["folders"] | written, "markers": [*state["markers"], *markers]})
+        for value, old in current.items():
+            if old in self._own:
+                fs.delete(path_cls(f"{self.folder}/{old}/{self.partition}={value}"), True)
+        self._own.add(where)
         return True

@@ -16,6 +16,8 @@ fixed in size; they are broadcast behind a row-count check or turned into a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +106,9 @@ def education_group(c: str = "ESCOLAR") -> str:
     return recode(c, C.EDUCATION_GROUPS, default=C.EDUCATION_DEFAULT, null_value=C.EDUCATION_DEFAULT)
 
 
-def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]]) -> DataFrame:
-    """Features the marts aggregate, one row per valid position row.
+def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """Features the marts aggregate, one row per valid position row, and the
+    columns to ``keep`` beside them.
 
     Most marts never read the occupation group; the planner then drops its
     expression."""
@@ -120,7 +123,7 @@ def mart_row_features(positions: DataFrame, regions: DataFrame, rules: list[tupl
         f"{profile_label()} AS perfil_grupo",
         f"{grupo} AS grupo_ocupacao",
         f"{age_years('DT_NASCIMENTO', C.AGE_AS_OF)} AS idade_int",
-        *share_columns(),
+        *share_columns(), *keep,
     )
 
 

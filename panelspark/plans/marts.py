@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import recode
 from panelspark.operators.aggregates import complete_grid, means_and_distinct, rank_by
-from panelspark.operators.summaries import equal_width_histogram
+from panelspark.operators.summaries import bin_edges, bin_number, equal_width_histogram
 from panelspark.plans import config as C
 from panelspark.plans.features import MART_FEATURES_CTE as _MF
 from panelspark.plans.features import mart_features_from_tables
-from panelspark.session import new_work_path
+from panelspark.session import cut_lineage, new_work_path, select_sql
 from panelspark.sources.files import read_csv_table, write_csv_table
 from panelspark.sources.tables import Tables
 
@@ -63,8 +63,9 @@ def state_mart(features: DataFrame) -> DataFrame:
 
 
 def diver_histogram_mart(features: DataFrame, bins: int = 50) -> DataFrame:
-    """Share of all rows in each of ``bins`` equal-width, right-closed bins of ``diver``."""
-    return equal_width_histogram(features, "diver", bins).select(
+    """Share of all rows in each of ``bins`` equal-width, right-closed bins of
+    ``diver``, which is written first, as the range and the bins both read it."""
+    return equal_width_histogram(cut_lineage(features.select("diver"), "diver"), "diver", bins).select(
         F.col("bin").alias("faixa"), F.col("lower").alias("limite_inferior"),
         F.col("upper").alias("limite_superior"), F.col("share").alias("percentual"))
 
@@ -103,6 +104,36 @@ def income_complexity_mart(features: DataFrame) -> DataFrame:
                           "CAST(total_clientes AS BIGINT) AS total_clientes")
 
 
+# The columns that make up each mart's cells, and which rows the mart leaves out.
+MART_CELLS = {
+    "mart_region_income": (["regiao", "faixa_renda"], "faixa_renda IS NOT NULL"),
+    "mart_state": (["UF_CADASTRO"], "UF_CADASTRO <> ''"),
+    "mart_monthly_region": (["CAST(mes AS STRING)", "regiao"], "TRUE"),
+    "mart_risk_profile": (["perfil_grupo"], "TRUE"),
+    "mart_occupation": (["grupo_ocupacao"], "TRUE"),
+    "mart_income_complexity": (["faixa_renda", recode("complex", C.COMPLEX_LABELS)], "faixa_renda IS NOT NULL"),
+}
+
+
+def disclosure_check(features: DataFrame, bins: int = 50) -> DataFrame:
+    """Who stands behind each published cell: its rows, its distinct clients and
+    the share of rows that the client with most rows supplies.
+
+    All marts' cells are counted in one pass: each row names the cells it belongs
+    to, rows are counted per cell and client, and these counts per cell. No client
+    and no cell passes through one task row by row.
+    """
+    rows = cut_lineage(features.select("cliente", "mes", "regiao", "UF_CADASTRO", "faixa_renda", "perfil_grupo", "grupo_ocupacao", "complex", "diver"), "disclosure")
+    edges, _ = bin_edges(rows, "diver", bins)
+    cells = MART_CELLS | ({"diver_histogram": ([f"CAST({bin_number('diver', edges)} AS STRING)"], "diver IS NOT NULL")} if edges else {})
+    named = [f"CASE WHEN {kept} THEN named_struct('mart', '{mart}', 'grupo_1', {keys[0]}, 'grupo_2', {keys[1] if len(keys) > 1 else repr('')}) END"
+             for mart, (keys, kept) in cells.items()]
+    each = rows.selectExpr("cliente", f"explode(array({', '.join(named)})) AS c").where("c IS NOT NULL").selectExpr("c.*", "cliente")
+    by = ["mart", "grupo_1", "grupo_2"]
+    supplied = select_sql(each, [*by, "cliente", "count(1) AS n"], group_by=[*by, "cliente"])
+    return select_sql(supplied, [*by, "sum(n) AS linhas", "count(1) AS clientes", "max(n) / sum(n) AS maior_parte"], group_by=by)
+
+
 MARTS = {
     "mart_region_income": region_income_mart,
     "mart_state": state_mart,
@@ -177,6 +208,11 @@ def mart_income_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income_complexity_mart(mart_features_from_tables(Tables(spark, tables_dir)))
 
 
+def mart_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check of all published marts before their release."""
+    return disclosure_check(mart_features_from_tables(Tables(spark, tables_dir)))
+
+
 def approx_mart_region_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_region_income_mart(mart_features_from_tables(Tables(spark, tables_dir)))
 
@@ -274,3 +310,18 @@ placed AS (
 SELECT CAST(e.faixa AS INTEGER) AS faixa, e.e0 AS limite_inferior, e.e1 AS limite_superior, p.c / e.n AS percentual
 FROM edges e JOIN placed p ON e.faixa = p.faixa"""
 
+MART_DISCLOSURE_SQL = "WITH " + _MF + """,
+r AS (SELECT min(diver) AS lo, max(diver) AS hi FROM mart_features),
+cells AS (
+    SELECT 'mart_region_income' AS mart, regiao AS grupo_1, faixa_renda AS grupo_2, cliente FROM mart_features WHERE faixa_renda IS NOT NULL
+    UNION ALL SELECT 'mart_state', UF_CADASTRO, '', cliente FROM mart_features WHERE UF_CADASTRO <> ''
+    UNION ALL SELECT 'mart_monthly_region', strftime(mes, '%Y-%m-%d'), regiao, cliente FROM mart_features
+    UNION ALL SELECT 'mart_risk_profile', perfil_grupo, '', cliente FROM mart_features
+    UNION ALL SELECT 'mart_occupation', grupo_ocupacao, '', cliente FROM mart_features
+    UNION ALL SELECT 'mart_income_complexity', faixa_renda,
+        CASE complex WHEN 0 THEN 'Apenas Ativos Simples' ELSE 'Possui Ativos Complexos' END, cliente FROM mart_features WHERE faixa_renda IS NOT NULL
+    UNION ALL SELECT 'diver_histogram', CAST(1 + (SELECT count(*) FROM range(1, 50) t(i) WHERE m.diver > r.lo + i * ((r.hi - r.lo) / 50)) AS VARCHAR), '', cliente
+        FROM mart_features m, r WHERE diver IS NOT NULL),
+supplied AS (SELECT mart, grupo_1, grupo_2, cliente, count(*) AS n FROM cells GROUP BY ALL)
+SELECT mart, grupo_1, grupo_2, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS clientes, max(n) / sum(n) AS maior_parte
+FROM supplied GROUP BY mart, grupo_1, grupo_2"""

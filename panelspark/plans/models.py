@@ -22,6 +22,7 @@ from panelspark.functions.columns import ident, quote
 from panelspark.functions.distributions import chi2_sf
 from panelspark.operators.regression.estimators import (REDUNDANT_TOL, Fit, hausman, poolability, pooled_ols,
                                                         pooled_ols_with_constant, random_effects, screen, within_ols)
+from panelspark.operators.regression.entity_rows import poisson_within, two_way_ols
 from panelspark.operators.regression.moments import EntityMoments, complete_sample
 from panelspark.plans import config as C
 from panelspark.plans.panel import ANALYSIS, build_panel
@@ -160,6 +161,16 @@ def coefficient_frame(spark: SparkSession, fit: Fit) -> DataFrame:
     return rows_frame(spark, _coef_rows(fit), COEF_SCHEMA)
 
 
+def _normal_rows(fit: Fit) -> list[tuple]:
+    """Term, position, estimate, error, z, p and interval by the standard normal."""
+    width, rows = NormalDist().inv_cdf(0.975), []
+    for r in fit.coefficients():
+        b, se, z = r["estimate"], r["std_error"], r["t"]
+        tests = (math.erfc(abs(z) / math.sqrt(2)), b - width * se, b + width * se) if se else (None, None, None)
+        rows.append((r["termo"], r["posicao"], b, se, z, *tests))
+    return rows
+
+
 # Query entry points -------------------------------------------------------------
 
 def pooled_ols_robust(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +185,27 @@ def fixed_effects_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coefficient_frame(spark, analysis_models(spark, tables_dir).fit("fe", cov="classical"))
 
 
+def two_way_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'fe' model with a constant for each month beside those of the clients,
+    so that what moves the whole market isn't taken for an effect of the terms."""
+    models = analysis_models(spark, tables_dir)
+    spec = models.specs["fe"]
+    return coefficient_frame(spark, two_way_ols(sample_of(models.panel, spec), C.OUTCOME, spec.terms, C.ENTITY, C.PERIOD))
+
+
+def poisson_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The terms of the 'fe' model on the diversification share itself.
+
+    Months without complex products count as they are; the log outcome needs a
+    constant added to them, which the estimates depend on."""
+    models = analysis_models(spark, tables_dir)
+    spec = models.specs["fe"]
+    fit = poisson_within(complete_sample(models.panel, spec.terms, "diver >= 0"), "diver", spec.terms, C.ENTITY, C.PERIOD)
+    return rows_frame(spark, [(*r, fit.n, fit.entities) for r in _normal_rows(fit)],
+                      "termo string, posicao int, estimate double, std_error double, z double, p double, ci_lower double, "
+                      "ci_upper double, n bigint, clientes bigint")
+
+
 def random_effects_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = analysis_models(spark, tables_dir).fit("re")
     rows = [r + (fit.sigma_u, fit.sigma_e) for r in _coef_rows(fit)]
@@ -184,13 +216,8 @@ def random_effects_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-effects fit with an intercept and classical errors; tests and
     intervals come from the standard normal, as Stata reports them."""
     fit = analysis_models(spark, tables_dir).random_effects_with_constant("re")
-    width = NormalDist().inv_cdf(0.975)
     shared = (fit.n, fit.sigma_u, fit.sigma_e, fit.sigma_u**2 / (fit.sigma_u**2 + fit.sigma_e**2))
-    rows = []
-    for r in fit.coefficients():
-        b, se, z = r["estimate"], r["std_error"], r["t"]
-        tests = (math.erfc(abs(z) / math.sqrt(2)), b - width * se, b + width * se) if se else (None, None, None)
-        rows.append((r["termo"], r["posicao"] - 1, b, se, z, *tests, *shared))
+    rows = [(termo, posicao - 1, *rest, *shared) for termo, posicao, *rest in _normal_rows(fit)]
     return rows_frame(spark, rows, "termo string, posicao int, estimate double, std_error double, z double, p double, ci_lower double, "
                                    "ci_upper double, n bigint, sigma_u double, sigma_e double, rho double")
 

@@ -57,8 +57,10 @@ def with_period(rows: DataFrame) -> DataFrame:
 
 
 def valid_positions(positions: DataFrame) -> DataFrame:
-    """Valid delivered rows (one per identifier) with ``mes`` and ``ano``."""
-    return with_period(delivered_rows(positions).filter(is_valid_row()))
+    """Valid delivered rows (one per identifier) with ``mes`` and ``ano``.
+
+    Copies are alike, so the filter comes first, where the scan can apply it."""
+    return with_period(delivered_rows(positions.filter(is_valid_row())))
 
 
 def valid_rows(positions: DataFrame) -> DataFrame:
@@ -119,22 +121,16 @@ def write_ingest(positions: DataFrame, batches: DataFrame, out_dir: str) -> dict
     and the reconciliation report under ``out_dir``.
 
     Writes overwrite only the partitions they produce (dynamic partition
-    overwrite), so rerunning after a stop leaves each row exactly once.
+    overwrite), so rerunning after a stop leaves each row exactly once. The rows
+    of a month are written by as many tasks as their size asks for.
     """
-    spark = positions.sparkSession
     paths = {
         "positions": f"{out_dir}/positions",
         "quarantine": f"{out_dir}/quarantine",
         "reconciliation": f"{out_dir}/reconciliation",
     }
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (load_extracts(positions, batches).write.mode("overwrite")
-         .partitionBy("mes").parquet(paths["positions"]))
-        (quarantine_rows(positions).write.mode("overwrite")
-         .partitionBy("motivo").parquet(paths["quarantine"]))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    for rows, part, name in ((load_extracts(positions, batches), "mes", "positions"), (quarantine_rows(positions), "motivo", "quarantine")):
+        (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(paths[name]))
     extract_reconciliation(positions, batches).write.mode("overwrite").parquet(paths["reconciliation"])
     return paths

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import types as T
 
 from panelspark.operators.upsert import KeyedTable
 from panelspark.plans import intake
@@ -57,6 +58,24 @@ def test_merge_that_stops_half_way_loses_nothing(spark, sf0001, monkeypatch):
     assert rows_of(intake.apply_extracts(spark, positions, folder).table(), intake.LATEST_COLUMNS) == expected
 
 
+def test_a_large_month_is_written_by_several_tasks(spark):
+    schema = T.StructType.fromDDL("cliente string, anomes int, v bigint")
+    rows = spark.range(200_000).selectExpr("concat('c', id) AS cliente", "IF(id = 0, 202102, 202101) AS anomes", "id AS v")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        table = KeyedTable(spark, tempfile.mkdtemp(prefix="large-"), schema, ["cliente", "anomes"], ["v"], "anomes")
+        table.merge(rows)
+        first = table.table().inputFiles()
+        assert len([f for f in first if "anomes=202101" in f]) > 1
+        table.merge(rows.where("id < 10").selectExpr("cliente", "anomes", "-v AS v"))
+    finally:
+        spark.conf.set(size, before)
+    assert table.table().selectExpr("count(1)", "sum(v)").first() == (200_000, 200_000 * 199_999 // 2)
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in first)  # what was replaced is gone
+
+
 def split_by_batch(spark, tables_dir, out):
     """Write the positions as six Parquet files of interleaved extracts, so
     the stream sees late rows and corrections out of order."""
