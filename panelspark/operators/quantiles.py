@@ -21,9 +21,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelspark.functions.columns import quote
-from panelspark.session import select_sql
+from panelspark.functions.columns import ident, quote
+from panelspark.session import cut_lineage, select_sql
 
 ACCURACY = 10_000
 COLLECT_LIMIT = 20_000
@@ -237,3 +238,60 @@ def percentile_ranks(n: int, p: int) -> tuple[int, int]:
         return max(h, 1), min(h + 1, n)
     c = -(-(n * p) // 100)
     return c, c
+
+
+_STATE = ["_g", "_rank", "_value", "_lo", "_hi", "_below", "_inside"]
+
+
+def grouped_quantiles(df: DataFrame, by: list[str], value: str, quantiles: list[float], small: int = 10_000) -> DataFrame:
+    """Exact quantiles of ``value`` in every group at once: the columns ``by``,
+    ``n`` (values that aren't null) and ``quantiles``, an array in the order given.
+
+    Quantiles interpolate between order statistics, at position ``q (n - 1)``
+    from 0. A table of one row per group and wanted rank holds the open interval
+    in which its value lies. Each round cuts the intervals by approximate
+    percentiles and counts exactly what lies on either side. An interval with at
+    most ``small`` values is sorted. The plan is the same for any number of
+    groups, and no group's values come together in one task.
+    """
+    keys = f"struct({', '.join(map(ident, by))})"
+    rows = cut_lineage(df.selectExpr(f"{keys} AS _g", f"CAST({ident(value)} AS DOUBLE) AS _v"), "ranked")
+    sizes = cut_lineage(select_sql(rows, ["_g", "count(_v) AS _n"], group_by=["_g"]), "sizes")
+    wanted = ", ".join(f"floor({q!r}D * (_n - 1)), least(floor({q!r}D * (_n - 1)) + 1, _n - 1)" for q in quantiles)
+    found = sizes.where("_n > 0").selectExpr("_g", f"explode(transform(array_distinct(array({wanted})), r -> r + 1)) AS _rank", "_n").selectExpr(
+        "_g", "_rank", "CAST(NULL AS DOUBLE) AS _value", "CAST(NULL AS DOUBLE) AS _lo", "CAST(NULL AS DOUBLE) AS _hi", "0L AS _below", "_n AS _inside")
+    percentiles = ", ".join(f"{i / 100!r}D" for i in range(101))
+    within = "(_lo IS NULL OR _v > _lo) AND (_hi IS NULL OR _v < _hi)"
+    while True:
+        found = cut_lineage(found, "ranks")
+        wide = found.where(f"_value IS NULL AND _inside > {int(small)}")
+        if wide.isEmpty():
+            break
+        spans = select_sql(wide.select("_g", "_lo", "_hi").distinct().join(rows, "_g").where(within), [
+            "_g", "_lo", "_hi", f"percentile_approx(_v, array({percentiles}), {ACCURACY}) AS _cuts"], group_by=["_g", "_lo", "_hi"])
+        same = "a._g = b._g AND a._lo <=> b._lo AND a._hi <=> b._hi"
+        place = "100D * (a._rank - a._below) / a._inside"
+        cut = wide.alias("a").join(spans.alias("b"), F.expr(same)).selectExpr(
+            *[f"a.{c}" for c in _STATE], f"b._cuts[CAST(greatest(0, floor({place}) - 1) AS INT)] AS _p", f"b._cuts[CAST(least(100, ceil({place}) + 1) AS INT)] AS _q")
+        # Values on either side of the two cuts, within the interval.
+        counted = select_sql(cut.join(rows, "_g").where(within), [
+            *_STATE, "_p", "_q", "_below + count_if(_v < _p) AS _lt_p", "_below + count_if(_v <= _p) AS _le_p",
+            "_below + count_if(_v < _q) AS _lt_q", "_below + count_if(_v <= _q) AS _le_q"], group_by=[*_STATE, "_p", "_q"])
+        left, right = "_rank <= _lt_p", "_rank > _le_q"
+        narrowed = counted.selectExpr(
+            "_g", "_rank", "CASE WHEN _rank > _lt_p AND _rank <= _le_p THEN _p WHEN _rank > _lt_q AND _rank <= _le_q THEN _q END AS _value",
+            f"CASE WHEN {left} THEN _lo WHEN {right} THEN _q ELSE _p END AS _lo", f"CASE WHEN {left} THEN _p WHEN {right} THEN _hi ELSE _q END AS _hi",
+            f"CASE WHEN {left} THEN _below WHEN {right} THEN _le_q ELSE _le_p END AS _below",
+            f"CASE WHEN {left} THEN _lt_p - _below WHEN {right} THEN _below + _inside - _le_q ELSE _lt_q - _le_p END AS _inside")
+        found = narrowed.unionByName(found.where(f"_value IS NOT NULL OR _inside <= {int(small)}"))
+    few = found.where("_value IS NULL").join(rows, "_g").where(within)
+    sorted_ = select_sql(few, ["_g", "_rank", "sort_array(collect_list(_v))[CAST(_rank - _below - 1 AS INT)] AS _value"], group_by=["_g", "_rank", "_below"])
+    values = select_sql(found.where("_value IS NOT NULL").select("_g", "_rank", "_value").unionByName(sorted_),
+                        ["_g", "map_from_entries(collect_list(struct(_rank, _value))) AS _at"], group_by=["_g"])
+
+    def interpolated(q: float) -> str:
+        low, high = f"_at[floor({q!r}D * (_n - 1)) + 1]", f"_at[least(floor({q!r}D * (_n - 1)) + 2, _n)]"
+        return f"{low} + ({q!r}D * (_n - 1) - floor({q!r}D * (_n - 1))) * ({high} - {low})"
+
+    return sizes.join(values, "_g", "left").selectExpr("_g.*", "_n AS n", f"array({', '.join(map(interpolated, quantiles))}) AS quantiles")
+

@@ -7,9 +7,10 @@
   table.  Invalid rows go to a quarantine table through an exactly-once
   file sink.
 * :func:`start_monthly_region` keeps the monthly regional diversification
-  mart: delivered row identifiers are deduplicated in state (a reloaded
-  extract counts once), the running sum and count per month and region live
-  in state, and each micro-batch writes a new snapshot of the (small) mart.
+  mart: each micro-batch adds its new rows to a new snapshot of the (small)
+  mart. Which rows were counted is kept as ranges of row numbers per extract, so
+  a reloaded extract counts once and a complete extract takes one range, however
+  many rows it has.
 
 Arrival order does not matter: the later extraction always wins and sums
 are order-free, so no watermark is needed and no late row is dropped.  At
@@ -20,12 +21,13 @@ RocksDB provider, since the state grows with the number of keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.plans.features import MART_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import mart_row_features, occupation_rules, region_dimension
 from panelspark.session import select_sql
-from panelspark.sources.extracts import is_valid_row, rejection_reason
+from panelspark.sources.extracts import is_valid_row, rejection_reason, valid_positions
 from panelspark.sources.tables import POSITIONS_SCHEMA, Tables
 
 STREAM_COLUMNS = ["cliente", "anomes", "batch_id", "linha", "extraido_em", "renda", "MULTIMERCADOS", "RENDA_VARIAVEL"]
@@ -72,14 +74,33 @@ def current_positions(spark: SparkSession, folder: str, columns: list[str] = STR
     return current_positions_table(spark, f"{folder}/current", columns).table()
 
 
+def row_ranges(rows: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Ranges ``de`` to ``ate`` of consecutive ``linha`` per ``batch_id``. They are
+    found block by block, so that a large extract isn't put in order by one task."""
+    part = f"PARTITION BY batch_id, linha DIV {block}"
+    placed = rows.selectExpr("batch_id", "linha", f"linha DIV {block} AS b", f"linha - dense_rank() OVER ({part} ORDER BY linha) AS gap")
+    return joined_ranges(select_sql(placed, ["batch_id", "min(linha) AS de", "max(linha) AS ate"], group_by=["batch_id", "b", "gap"]))
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """The same row numbers in as few ranges as possible."""
+    order = "(PARTITION BY batch_id ORDER BY de, ate"
+    opens = ranges.selectExpr("*", f"coalesce(de > max(ate) OVER {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1, TRUE) AS opens")
+    numbered = opens.selectExpr("*", f"count_if(opens) OVER {order}) AS n")
+    return select_sql(numbered, ["batch_id", "min(de) AS de", "max(ate) AS ate"], group_by=["batch_id", "n"])
+
+
 class MonthlyRegionSnapshots:
-    """The monthly regional mart written as one snapshot per micro-batch.
+    """The monthly regional mart written as one snapshot per micro-batch, with
+    the ranges of rows that it counts.
 
-    The mart has one row per month and region, so a full snapshot is small;
-    a replayed micro-batch rewrites its own snapshot from the previous one.
+    Both are small: one row per month and region, and a few ranges per extract.
+    The mart is written last and completes the snapshot; a replayed micro-batch
+    writes its own snapshot again from the one before.
     """
 
-    SCHEMA = "mes date, regiao string, soma double, linhas bigint"
+    MART = "mes date, regiao string, soma double, linhas bigint"
+    COUNTED = "batch_id bigint, de bigint, ate bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
@@ -88,41 +109,40 @@ class MonthlyRegionSnapshots:
         jvm = self.spark._jvm
         path_cls = jvm.org.apache.hadoop.fs.Path
         fs = path_cls(self.folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path_cls(self.folder)):
+        if not fs.exists(path_cls(f"{self.folder}/mart")):
             return []
-        names = [st.getPath().getName() for st in fs.listStatus(path_cls(self.folder))]
+        names = [st.getPath().getName() for st in fs.listStatus(path_cls(f"{self.folder}/mart"))]
         return sorted(int(n.split("=")[1]) for n in names if n.startswith("epoch=")
-                      and fs.exists(path_cls(f"{self.folder}/{n}/_SUCCESS")))
+                      and fs.exists(path_cls(f"{self.folder}/mart/{n}/_SUCCESS")))
 
-    def latest(self, before: int | None = None) -> DataFrame:
+    def latest(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Mart and counted ranges of the last snapshot, or the last before an epoch."""
         epochs = [e for e in self._epochs() if before is None or e < before]
-        if not epochs:
-            return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/epoch={epochs[-1]}")
-
-    def write(self, updates: DataFrame, epoch: int) -> None:
-        previous = self.latest(before=epoch)
-        kept = previous.join(updates.select("mes", "regiao"), ["mes", "regiao"], "left_anti")
-        snapshot = kept.unionByName(updates.select("mes", "regiao", "soma", "linhas")).coalesce(1)
-        snapshot.write.mode("overwrite").parquet(f"{self.folder}/epoch={epoch}")
+        return tuple(self.spark.read.schema(schema).parquet(f"{self.folder}/{name}/epoch={epochs[-1]}") if epochs else self.spark.createDataFrame([], schema)
+                     for name, schema in (("mart", self.MART), ("counted", self.COUNTED)))
+
+    def add(self, rows: DataFrame, regions: DataFrame, rules: list[tuple[str, int, str]], epoch: int) -> None:
+        """Count the delivered ``rows`` that no earlier snapshot counts."""
+        mart, counted = self.latest(before=epoch)
+        known = counted.groupBy("batch_id").agg(F.collect_list(F.struct("de", "ate")).alias("_known"))
+        fresh = rows.join(known, "batch_id", "left").where("NOT coalesce(exists(_known, r -> linha BETWEEN r.de AND r.ate), FALSE)").drop("_known")
+        features = mart_row_features(valid_positions(fresh), regions, rules)
+        sums = select_sql(features, ["mes", "regiao", "sum(diver) AS soma", "count(1) AS linhas"], group_by=["mes", "regiao"])
+        joined_ranges(counted.unionByName(row_ranges(rows))).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/counted/epoch={epoch}")
+        total = select_sql(mart.unionByName(sums), ["mes", "regiao", "sum(soma) AS soma", "sum(linhas) AS linhas"], group_by=["mes", "regiao"])
+        total.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/mart/epoch={epoch}")
 
     def mart(self) -> DataFrame:
-        return self.latest().selectExpr("mes", "regiao", "soma / linhas AS diver", "linhas")
+        return self.latest()[0].selectExpr("mes", "regiao", "soma / linhas AS diver", "linhas")
 
 
 def start_monthly_region(spark: SparkSession, source: str, tables: Tables, folder: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the monthly regional mart stream (state and snapshots in ``folder``)."""
+    """Start the monthly regional mart stream (checkpoint and snapshots in ``folder``)."""
     regions = region_dimension(tables.state_regions, tables.region_indicators)
     rules = occupation_rules(tables.occupation_rules)
-    stream = position_stream(spark, source)
-    valid = stream.filter(is_valid_row()).dropDuplicates(["batch_id", "linha"])
-    valid = valid.selectExpr("*", "make_date(CAST(anomes DIV 100 AS INT), CAST(anomes % 100 AS INT), 1) AS mes",
-                             "CAST(anomes DIV 100 AS INT) AS ano")
-    features = mart_row_features(valid, regions, rules)
-    sums = select_sql(features, ["mes", "regiao", "sum(diver) AS soma", "count(1) AS linhas"], group_by=["mes", "regiao"])
-    snapshots = MonthlyRegionSnapshots(spark, f"{folder}/mart")
-    writer = sums.writeStream.outputMode("update").foreachBatch(lambda df, epoch: snapshots.write(df, epoch)) \
+    snapshots = MonthlyRegionSnapshots(spark, f"{folder}/monthly_region")
+    writer = position_stream(spark, source).writeStream.foreachBatch(lambda df, epoch: snapshots.add(df, regions, rules, epoch)) \
         .option("checkpointLocation", f"{folder}/_checkpoint/mart")
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -130,7 +150,7 @@ def start_monthly_region(spark: SparkSession, source: str, tables: Tables, folde
 
 
 def monthly_region(spark: SparkSession, folder: str) -> DataFrame:
-    return MonthlyRegionSnapshots(spark, f"{folder}/mart").mart()
+    return MonthlyRegionSnapshots(spark, f"{folder}/monthly_region").mart()
 
 
 # Query entry points: the stream is run over all available rows, then the

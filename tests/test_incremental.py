@@ -92,6 +92,14 @@ def split_by_batch(spark, tables_dir, out):
     return files
 
 
+def test_counted_rows_take_few_ranges(spark):
+    rows = [(1, n) for n in [*range(1, 3000), *range(5, 20)]] + [(2, 7), (2, 9), (2, 10)]
+    first = S.row_ranges(spark.createDataFrame(rows, "batch_id bigint, linha bigint"), block=100)
+    assert sorted(map(tuple, first.collect())) == [(1, 1, 2999), (2, 7, 7), (2, 9, 10)]
+    more = first.unionByName(S.row_ranges(spark.createDataFrame([(2, 8), (2, 12)], "batch_id bigint, linha bigint")))
+    assert sorted(map(tuple, S.joined_ranges(more).collect())) == [(1, 1, 2999), (2, 7, 10), (2, 12, 12)]
+
+
 def test_stream_restart_equals_batch(spark, sf0001):
     t = Tables(spark, sf0001)
     src = tempfile.mkdtemp(prefix="stream-src-")
@@ -119,5 +127,7 @@ def test_stream_restart_equals_batch(spark, sf0001):
     want = sorted((r.mes, r.regiao, r.n) for r in feats.groupBy("mes", "regiao").count().withColumnRenamed("count", "n").collect())
     got = sorted((r.mes, r.regiao, r.linhas) for r in S.monthly_region(spark, work).collect())
     assert got == want
+    _, counted = S.MonthlyRegionSnapshots(spark, f"{work}/monthly_region").latest()
+    assert counted.count() == t.investor_months.select("batch_id").distinct().count()  # whole extracts: one range each
     quarantine = spark.read.parquet(os.path.join(work, "quarantine"))
     assert quarantine.count() == X.quarantine_rows(t.investor_months).count()
