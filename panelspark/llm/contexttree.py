@@ -8,10 +8,10 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from panelspark.llm.tokenfiles import mounted_path
 from panelspark.session import cut_lineage, new_work_path
 
 END = b"\n"  # the token behind each document; no word holds it
+TEXTS_AT_ONCE = 500
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -27,20 +28,19 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def byte_grams(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """One number for each byte of each word and for the blank behind it: the
-    byte, and above it the ``depth`` bytes before it in the word, the nearest
-    lowest. Places before the word count as blanks. Also where each word starts."""
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = lengths.cumsum() - lengths
-    place = np.arange(len(data)) - np.repeat(starts, lengths)
-    grams = data.copy()
+def text_grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each byte of each text: the byte, and above it the
+    ``depth`` bytes before it, the nearest lowest. Contexts run on from word to
+    word; before a text's start stand blanks. Also where each text starts."""
+    blank = b" " * depth
+    data = np.frombuffer(blank + blank.join(texts), np.uint8).astype(np.int64)
+    grams = data[depth:].copy()
     for lag in range(1, depth + 1):
-        before = np.full(len(data), 32, np.int64)
-        before[lag:] = np.where(place[lag:] >= lag, data[:-lag] if lag < len(data) else 0, 32)
-        grams |= before << (8 * lag)
-    return grams, starts
+        grams |= data[depth - lag : -lag] << (8 * lag)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    starts = lengths.cumsum() - lengths
+    keep = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * depth, lengths)
+    return grams[keep], starts
 
 
 def _log_gamma(x: Column) -> Column:
@@ -54,7 +54,7 @@ def weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
     """Context-tree weighting: ``gram`` and ``log_p``, the natural log of the
     chance of its byte after its context.
 
-    ``grams`` has ``gram`` (see :func:`byte_grams`) and ``n``, how often it
+    ``grams`` has ``gram`` (see :func:`text_grams`) and ``n``, how often it
     occurs in training texts, zero included. A byte is eight binary choices;
     each choice has a tree of contexts from length 0 to ``depth``. Each context
     holds a Krichevsky-Trofimov estimate, and its weight against longer contexts
@@ -132,94 +132,69 @@ class GramTable:
         return out
 
 
-def _word_key(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text", *, depth: int = 4,
-                    common_words: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text", *, depth: int = 5,
+                    common_share: float = 5e-6) -> DataFrame:
     """Log10 chance of each whole text under a context-tree model of its bytes.
 
     The model and the plain word counts are learnt from all rows where
-    ``in_training`` holds. A text is its lower-case words and an end. The bytes
-    of a word are predicted from the bytes before them in the word, so a word
-    has one chance wherever it stands and is worked out once.
+    ``in_training`` holds. A text is its lower-case words, a blank behind each,
+    and an end. Each byte is predicted from up to ``depth`` bytes before it,
+    those of earlier words included.
 
     Returns for every id ``n_tokens``, ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (log10 chance by smoothed word counts),
-    ``score`` and ``bits_per_byte`` (code length of the words, each with a blank
-    behind it). Null and empty texts have the end alone. Rows of one id count as
-    one document.
+    ``score`` and ``bits_per_byte`` (its code length). Null and empty texts have
+    the end alone. Rows of one id count as one document.
 
-    The ``common_words`` most frequent words are looked up in each task; all
-    others are joined by a 64-bit hash of the word.
+    Words that make up ``common_share`` of all training tokens or more, at most
+    1 / ``common_share`` of them, are looked up in each task; others are joined.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(in_training, F.lit(False)).alias("training"), F.col(text_col).cast("binary").alias("text"))
 
+    def parts_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
+        for whole in frames:
+            for lo in range(0, len(whole), TEXTS_AT_ONCE):
+                frame = whole.iloc[lo : lo + TEXTS_AT_ONCE]
+                yield frame, [tokens(t) for t in frame["text"]]
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame, split in parts_of(frames):
             for training in (True, False):
-                seen = Counter()
-                for text in frame["text"][frame["training"] == training]:
-                    seen.update(tokens(text))
-                if seen:
-                    yield pd.DataFrame({"word": list(seen), "n": np.fromiter(seen.values(), np.int64, len(seen)) * training})
-
-    words = cut_lineage(texts.select("training", "text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+                chosen = [own for own, t in zip(split, frame["training"]) if t == training]
+                if chosen:
+                    words = Counter(chain.from_iterable(chosen))
+                    yield pd.DataFrame({"word": list(words), "gram": None, "n": np.fromiter(words.values(), np.int64, len(words)) * training})
+                    grams, n = np.unique(text_grams([b" ".join(own) for own in chosen], depth)[0], return_counts=True)
+                    yield pd.DataFrame({"word": None, "gram": grams, "n": n * training})
+
+    counts = cut_lineage(texts.select("training", "text").mapInPandas(count, "word binary, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
+    words = counts.where("word is not null").select("word", "n")
     n_words, known_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                found, _ = byte_grams(frame["word"].tolist(), depth)
-                grams, at = np.unique(found, return_inverse=True)
-                lengths = frame["word"].map(len).to_numpy() + 1
-                yield pd.DataFrame({"gram": grams, "n": np.bincount(at, np.repeat(frame["n"].to_numpy(), lengths)).astype(np.int64)})
-
-    grams = cut_lineage(words.mapInPandas(cut, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    table = GramTable(weighted_grams(grams, depth))
     total = n_words + 0.5 * (known_words + 1)
-
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                found, starts = byte_grams(frame["word"].tolist(), depth)
-                score = np.add.reduceat(table.log_chances(found), starts) / math.log(10)
-                n = frame["n"].to_numpy()
-                yield pd.DataFrame({"word": frame["word"], "n": n, "key": [_word_key(w) for w in frame["word"]], "base": np.log10((n + 0.5) / total), "score": score})
-
-    weighed = cut_lineage(words.mapInPandas(weigh, "word binary, n long, key long, base double, score double"), "weighed")
-    common = weighed.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
-    sent = docs.sparkSession.sparkContext.broadcast((dict(zip(common["word"].map(bytes), range(len(common)))), common[["key", "n", "base", "score"]].to_numpy(object)))
+    table = GramTable(weighted_grams(counts.where("gram is not null").select("gram", "n"), depth))
+    common = words.where(F.col("n") >= max(common_share * n_words, 1)).toPandas()
+    sent = docs.sparkSession.sparkContext.broadcast((dict(zip(common["word"].map(bytes), range(len(common)))), np.log10((common["n"].to_numpy(float) + 0.5) / total)))
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, facts = sent.value
-        keys, values = facts[:, 0], np.column_stack((facts[:, 1] > 0, facts[:, 2:])).astype(float) if len(facts) else None
-        for whole in frames:
-            for lo in range(0, len(whole), 500):
-                ids, rows = [], []
-                frame, sums = whole.iloc[lo : lo + 500], []
-                for i, (id_, text) in enumerate(zip(frame["id"], frame["text"])):
-                    own = tokens(text)
-                    at = [places.get(w, -1) for w in own]
-                    known = np.array(at)
-                    rare = Counter([w for w, a in zip(own, at) if a < 0])
-                    common_sum = values[known[known >= 0]].sum(axis=0)
-                    size = sum(map(len, own)) + len(own)
-                    # The document's sums travel with its first rare word, or with a common one that adds nothing.
-                    named = [(_word_key(w), n) for w, n in rare.items()] or [(keys[i % len(keys)], 0)]
-                    ids += [id_] * len(named)
-                    rows += named
-                    sums += [(len(own), size, *common_sum)] + [(0, 0, 0.0, 0.0, 0.0)] * (len(named) - 1)
-                out = pd.DataFrame(rows, columns=["key", "times"]).assign(id=ids)
-                out[["n_tokens", "size", "known0", "base0", "score0"]] = np.array(sums)
-                yield out.astype({"n_tokens": "int64", "size": "int64"})[["id", "key", "times", "n_tokens", "size", "known0", "base0", "score0"]]
+        places, chances = sent.value
+        for frame, split in parts_of(frames):
+            grams, starts = text_grams([b" ".join(own) for own in split], depth)
+            scores = np.add.reduceat(table.log_chances(grams), starts) / math.log(10)
+            sizes = np.diff(np.append(starts, len(grams)))
+            rows = []
+            for id_, own, score, size in zip(frame["id"], split, scores, sizes):
+                at = np.array([places.get(w, -1) for w in own])
+                known = at[at >= 0]
+                rows.append((id_, None, 0, len(own), len(known), chances[known].sum(), score, size))
+                if len(known) < len(own):
+                    rows += [(id_, w, n, 0, 0, 0.0, 0.0, 0) for w, n in Counter([w for w, a in zip(own, at) if a < 0]).items()]
+            yield pd.DataFrame(rows, columns=["id", "word", "times", "n_tokens", "known", "base", "score", "size"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    parts = texts.select("id", "text").mapInPandas(add_up, f"id {id_type}, key long, times long, n_tokens long, size long, known0 double, base0 double, score0 double")
-    joined = parts.join(weighed.select("key", F.col("n").alias("seen"), "base", "score"), "key")
-    sums = joined.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("size").alias("size"), F.sum(F.col("known0") + F.when(F.col("seen") > 0, F.col("times")).otherwise(0)).cast("long").alias("n_known"),
-        F.sum(F.col("base0") + F.col("times") * F.col("base")).alias("base_score"), F.sum(F.col("score0") + F.col("times") * F.col("score")).alias("score"))
-    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_words).cast("long").alias("train_tokens"), "base_score", "score",
-                       (-F.col("score") * math.log2(10) / F.col("size")).alias("bits_per_byte"))
+    parts = cut_lineage(texts.select("id", "text").mapInPandas(add_up, f"id {id_type}, word binary, times long, n_tokens long, known long, base double, score double, size long"), "scored")
+    rare = parts.where("word is not null").select("id", "word", "times").join(words, "word").select(
+        "id", F.lit(0).alias("n_tokens"), F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"),
+        (F.col("times") * F.log10((F.col("n") + 0.5) / total)).alias("base"), F.lit(0.0).alias("score"), F.lit(0).alias("size"))
+    summed = parts.where("word is null").drop("word", "times").unionByName(rare).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score", "size")])
+    return summed.select(F.col("id").alias(id_col), "n_tokens", F.col("known").alias("n_known"), F.lit(n_words).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+                         "score", (-F.col("score") * math.log2(10) / F.col("size")).alias("bits_per_byte"))

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 SPACE = "▁"  # how the vocabulary writes a blank
-CACHED_CHUNKS = 150_000  # segmentations that a Python worker remembers at least
+VARIANTS = 4
+CACHED_CHUNKS = 300_000  # segmentations that a Python worker remembers at least
 # Letters and digits end a chunk where a mark, a blank or a line end follows: no piece continues there.
 _CHUNK = re.compile(r" *[^\W_²]+| *(?:[^\w\s]|[_²]|[^\S \n])+[^\W_²]*| +|\n")
 
@@ -47,13 +48,15 @@ class PieceCodec:
     """Merge table of a BPE vocabulary with byte fallback.
 
     ``dropout`` is the share of candidate merges that are skipped. Whether one
-    is skipped depends only on the seed, the variant, the two parts and their
-    place, so a text is always encoded alike. Without dropout the ids are those
+    is skipped depends on the seed, the two parts, their place in the chunk and
+    the chunk's variant. The variant changes from chunk to chunk and starts
+    elsewhere in each document, so a word is cut in up to ``variants`` ways within
+    a text and across texts, and a document is always encoded alike. Without dropout the ids are those
     of the vocabulary's own library, but for the character U+2581, which is
     written in bytes here so that it is not read back as a blank.
     """
 
-    def __init__(self, model_path: str, dropout: float = 0.0, seed: int = 0):
+    def __init__(self, model_path: str, dropout: float = 0.0, seed: int = 0, variants: int = 1):
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_path)
         n = vocabulary.get_piece_size()
         special = {i for i in range(n) if vocabulary.is_control(i) or vocabulary.is_unknown(i)}
@@ -70,7 +73,7 @@ class PieceCodec:
                     raise ValueError(f"piece {i} continues over a border at which texts are cut")
                 self.bytes_of[i], self.written[text], self.ranks[text] = text.encode(), i.to_bytes(4, "little"), -int(vocabulary.get_score(i))
         self.skip_below, self.seed = int(dropout * (1 << 32)), seed
-        self.known: dict[int, _Segments] = {}
+        self.known = [_Segments(self, v) for v in range(variants)]
 
     def segment(self, chunk: str, variant: int) -> bytes:
         """Piece ids of one chunk as little-endian 32-bit integers.
@@ -106,13 +109,18 @@ class PieceCodec:
     def _spelled(self, part: str) -> bytes:
         return b"".join([self.byte_ids[x].to_bytes(4, "little") for x in part.encode("utf-8", "surrogatepass")])
 
-    def encode(self, text: str | None, variant: int = 0) -> np.ndarray:
-        """Piece ids of a whole text; none for null and empty texts."""
+    def encode(self, text: str | None, start: int = 0) -> np.ndarray:
+        """Piece ids of a whole text, whose first chunk takes variant ``start``;
+        none for null and empty texts."""
         if not text:
             return np.zeros(0, np.int32)
-        known = self.known.setdefault(variant, _Segments(self, variant))
-        known.make_room(CACHED_CHUNKS // len(self.known))
-        return np.frombuffer(b"".join(map(known.__getitem__, _CHUNK.findall(" " + text))), np.int32)
+        chunks, step = _CHUNK.findall(" " + text), len(self.known)
+        out = [b""] * len(chunks)
+        for i in range(min(step, len(chunks))):
+            known = self.known[(start + i) % step]
+            known.make_room(CACHED_CHUNKS // step)
+            out[i::step] = map(known.__getitem__, chunks[i::step])
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, whatever merges were skipped."""
@@ -121,8 +129,8 @@ class PieceCodec:
 
 
 @lru_cache(2)
-def _codec(model_path: str, dropout: float, seed: int) -> PieceCodec:
-    return PieceCodec(model_path, dropout, seed)
+def _codec(model_path: str, dropout: float, seed: int, variants: int) -> PieceCodec:
+    return PieceCodec(model_path, dropout, seed, variants)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -134,18 +142,18 @@ def _variant(key: Column, seed: int, variants: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(variants))
 
 
-def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float = 0.1, seed: int = 0, variants: int = 1) -> Column:
+def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float = 0.1, seed: int = 0, variants: int = VARIANTS) -> Column:
     """Array of piece ids of a text column; null and empty texts have none.
 
     Another seed, say for each pass over the corpus, gives other segmentations.
-    With more than one of ``variants``, documents also differ within a pass, by a
-    hash of ``key``; each variant costs more, as words are worked out for each.
+    Within a pass a word has up to ``variants``, by its place and a hash of the
+    document's ``key``; more variants cost more, as words are worked out for each.
     The vocabulary file must be at ``model_path`` on all workers.
     """
 
     @arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array, choice: pa.Array) -> pa.Array:
-        codec = _codec(model_path, dropout, seed)
+        codec = _codec(model_path, dropout, seed, variants)
         return _lists([codec.encode(t.as_py(), v.as_py()) for t, v in zip(texts, choice)])
 
     return encode(text, _variant(key, seed, variants))
@@ -156,21 +164,21 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     @arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(model_path, 0.0, 0)
+        codec = _codec(model_path, 0.0, 0, 1)
         return pa.array([codec.decode(np.asarray(x.values)) if x.is_valid else None for x in rows], pa.string())
 
     return decode(ids)
 
 
 def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", *, dropout: float = 0.1,
-                      seed: int = 0, variants: int = 1) -> DataFrame:
+                      seed: int = 0, variants: int = VARIANTS) -> DataFrame:
     """``id_col``, ``piece_ids`` and ``restored`` for every row: whether the ids
     decode to exactly the text. Null texts have no pieces, like empty ones."""
     kind = T.StructType([T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
 
     @arrow_udf(kind)
     def both(texts: pa.Array, choice: pa.Array) -> pa.Array:
-        codec, ids, same = _codec(model_path, dropout, seed), [], []
+        codec, ids, same = _codec(model_path, dropout, seed, variants), [], []
         for t, v in zip(texts, choice):
             text = t.as_py() or ""
             ids.append(codec.encode(text, v.as_py()))

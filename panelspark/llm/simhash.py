@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -138,7 +139,9 @@ def _signed(x: int) -> int:
 def fingerprint_links(prints: DataFrame, radius: int = 4, shard_rows: int = 50_000) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits.
 
-    ``prints`` has one column ``fingerprint`` without repeats. Fingerprints
+    ``prints`` has ``fingerprint``, without repeats, and ``first``, the smallest
+    id that has it; ``a`` and ``b`` are structs of the two, so that the smallest
+    node of a component names it. Fingerprints
     that are equal under a mask form a shard, which gets a BK-tree in the task
     that its key leads to. The trees' total size grows with the data, so they
     travel by shuffle and not through the driver. A shard of more than
@@ -146,13 +149,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, shard_rows: int = 50_0
     tree: no task holds more than two chunks and no link is lost.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("mask"), F.lit(_signed(m)).alias("bits")) for i, m in enumerate(_masks(radius))])
-    keyed = prints.select("fingerprint", F.explode(masks).alias("m")).select(
-        "fingerprint", "m.mask", F.col("fingerprint").bitwiseAND(F.col("m.bits")).alias("key"))
+    keyed = prints.select("fingerprint", "first", F.explode(masks).alias("m")).select(
+        "fingerprint", "first", "m.mask", F.col("fingerprint").bitwiseAND(F.col("m.bits")).alias("key"))
     shared = keyed.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
     chunks = F.ceil(F.col("n") / shard_rows).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), chunks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), chunks - 1), lambda other: F.least(other, own) * chunks + F.greatest(other, own))
-    dealt = keyed.join(shared, ["mask", "key"]).select("mask", "key", F.explode(pairs).alias("part"), "fingerprint")
+    dealt = keyed.join(shared, ["mask", "key"]).select("mask", "key", F.explode(pairs).alias("part"), "fingerprint", "first")
     by = ["mask", "key", "part"]
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,17 +167,34 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, shard_rows: int = 50_0
             if not len(cuts):
                 rest = frame
                 continue
-            values = frame["fingerprint"].to_numpy().view(np.uint64).tolist()
-            yield links([values[s:e] for s, e in zip([0, *cuts[:-1].tolist()], cuts.tolist())])
+            yield links(frame, [0, *cuts.tolist()])
             rest = frame.iloc[cuts[-1] :]
         if rest is not None:
-            yield links([rest["fingerprint"].to_numpy().view(np.uint64).tolist()])
+            yield links(rest, [0, len(rest)])
 
-    def links(shards: list[list[int]]) -> pd.DataFrame:
-        found = [x for shard in shards if len(shard) > 1 for x in shard_links(shard, radius)]
-        return pd.DataFrame(np.array(found, np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
+    def links(frame: pd.DataFrame, borders: list[int]) -> pd.DataFrame:
+        values, firsts = frame["fingerprint"].to_numpy().view(np.uint64).tolist(), frame["first"].tolist()
+        found = []
+        for s, e in zip(borders, borders[1:]):
+            if e - s > 1 and (near := shard_links(values[s:e], radius)):
+                first = dict(zip(values[s:e], firsts[s:e]))
+                found += [(first[a], _signed(a), first[b], _signed(b)) for a, b in near]
+        return pd.DataFrame(found, columns=["a", "a_print", "b", "b_print"])
 
-    return dealt.repartition(*by).sortWithinPartitions(*by).mapInPandas(link, "a long, b long")
+    kind = prints.schema["first"].dataType.simpleString()
+    found = dealt.repartition(*by).sortWithinPartitions(*by).mapInPandas(link, f"a {kind}, a_print long, b {kind}, b_print long")
+    return found.select(*[F.struct(F.col(x).alias("first"), F.col(f"{x}_print").alias("fingerprint")).alias(x) for x in ("a", "b")])
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """``id``, ``fingerprint`` and ``root`` of each row: the smallest id, and the
+    fingerprint that it stands for, in the group that the row belongs to."""
+    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
+    firsts = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first"))
+    roots = component_roots(fingerprint_links(firsts, radius)).select(F.col("a").alias("node"), F.col("b").alias("root"))
+    nodes = firsts.select("fingerprint", F.struct("first", "fingerprint").alias("node"))
+    groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
+    return prints.join(groups, "fingerprint", "left").select("id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("root")).alias("root"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 4,
@@ -188,23 +208,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     no group: its component is null. Repeated ids share one component only if
     their texts link. Other columns are not read.
     """
-    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
-    firsts = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first"))
-    roots = component_roots(fingerprint_links(firsts.select("fingerprint"), radius))
-    rooted = firsts.join(roots.select(F.col("a").alias("fingerprint"), F.col("b").alias("root")), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint", "left").select(
-        F.col("id").alias(id_col), "fingerprint", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
+    rows = _grouped(docs, id_col, text_col, shingle_words, radius)
+    return rows.select(F.col("id").alias(id_col), "fingerprint", F.col("root.first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 4,
                      radius: int = 4) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the
-    smallest id stays, once. Rows without an id can't be named as copies of
+    smallest id stays, once. Where different texts share an id, each is kept or
+    dropped by its own group. Rows without an id can't be named as copies of
     others and stay. Columns are those of ``docs``."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words=shingle_words, radius=radius)
-    stay = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = docs.join(stay, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    first = F.struct(F.col("id").alias("first"), "fingerprint") == F.col("root")
+    rows = cut_lineage(_grouped(docs, id_col, text_col, shingle_words, radius).where("id is not null").select("id", "fingerprint", first.alias("stays")), "kept")
+    ids = rows.groupBy("id").agg(F.count("*").alias("n"), F.max("stays").alias("stays"))
+    named = [docs.join(ids.where("n = 1 and stays").select(F.col("id").alias(id_col)), id_col, "left_semi").select(*docs.columns)]
+    repeated = ids.where("n > 1").select(F.col("id").alias(id_col))
+    if not repeated.isEmpty():  # only these need their texts' fingerprints again
+        again = docs.join(repeated, id_col, "left_semi").withColumn("_print", fingerprint_column(F.col(text_col), shingle_words))
+        stay = rows.where("stays").select(F.col("id").alias(id_col), F.col("fingerprint").alias("_print"))
+        named.append(again.join(stay, [id_col, "_print"], "left_semi").dropDuplicates([id_col, "_print"]).select(*docs.columns))
+    return reduce(DataFrame.unionByName, [*named, docs.where(F.col(id_col).isNull())])
