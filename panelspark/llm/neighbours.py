@@ -43,14 +43,16 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", *, k: int = 20,
-            tables: int = 4, probe_share: float = 0.25, seed: int = 5) -> DataFrame:
+            tables: int = 4, probe_scale: float = 0.5, probe_power: float = 0.9, seed: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query vector.
 
     Each vector lies in one bucket of every table: its power-of-two band of
     lengths and the signed axis nearest to its rotated direction. A query visits
     buckets in order of the inner product that their axis and band promise,
-    until they hold ``probe_share`` of all entries, and 2 ``k`` for each table at
-    least, as ``k`` are wanted. Candidates are
+    until they hold ``probe_scale * n ** probe_power`` entries for each table,
+    where ``n`` vectors are searched, and 2 ``k`` at least, as ``k`` are wanted. So
+    the comparisons of a query grow more slowly than the table, whose neighbours
+    lie closer the more vectors there are. Candidates are
     compared exactly, in double precision. Dealing buckets into groups of
     bounded size keeps a large bucket, such as many copies of one vector, from
     landing in one task; no candidate is dropped.
@@ -80,7 +82,7 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     buckets = placed.groupBy("tab", "band", "axis").agg(F.count("*").alias("n")).orderBy("tab", "band", "axis").toPandas()
     where, sizes = buckets[["tab", "band", "axis"]].to_numpy(), buckets["n"].to_numpy()
     total = int(sizes.sum())
-    target = max(probe_share * total, tables * 2 * k)
+    target = tables * max(probe_scale * (total / tables) ** probe_power, 2 * k)
     chunks = {tuple(w): -(-int(n) // GROUP_ROWS) for w, n in zip(where.tolist(), sizes)}
     query_chunks = -(-asked.count() // GROUP_ROWS)
 
