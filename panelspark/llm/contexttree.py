@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,14 +44,55 @@ def text_grams(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], starts
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural log of the gamma function from 1/2 on: Stirling's series at x + 7."""
     y = x + 7
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(reduce(lambda a, b: a * b, [x + i for i in range(7)]))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return series - np.log(reduce(np.multiply, [x + i for i in range(7)]))
 
 
-def weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
+class Level(NamedTuple):
+    """Contexts of one length, for each binary choice: sorted keys (context, then
+    choice in the last byte), how often each bit follows, and the log chance of
+    what follows by longer contexts, none at the longest."""
+
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    below: np.ndarray | None
+
+    def log_estimate(self) -> np.ndarray:
+        """Krichevsky-Trofimov estimate of the bits seen."""
+        return _log_gamma(self.zeros + 0.5) + _log_gamma(self.ones + 0.5) - _log_gamma(self.zeros + self.ones + 1) - math.log(math.pi)
+
+    def log_weighted(self) -> np.ndarray:
+        own = self.log_estimate()
+        return own if self.below is None else np.logaddexp(own, self.below) - math.log(2)
+
+    def shorter(self, length: int) -> Level:
+        """The level of contexts of ``length`` bytes, from that of one more."""
+        keys, at = np.unique(self.keys & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        return Level(keys, *[np.bincount(at, x, len(keys)) for x in (self.zeros, self.ones, self.log_weighted())])
+
+    def mix(self, keys: np.ndarray, bits: np.ndarray, p: np.ndarray, left: np.ndarray) -> None:
+        """Add what this level says of each bit to ``p``, and take its weight from ``left``."""
+        if not len(self.keys):
+            return
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        stop = 1.0 if self.below is None else 0.5 * np.exp(self.log_estimate() - self.log_weighted())[at]
+        one = ((self.ones + 0.5) / (self.zeros + self.ones + 1))[at]
+        weight = np.where(self.keys[at] == keys, left * stop, 0.0)
+        p += weight * np.where(bits == 1, one, 1 - one)
+        left -= weight
+
+
+def _choice(grams: np.ndarray, k: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a byte's choice ``k`` after contexts of ``length`` bytes, and its bits."""
+    byte = grams & 255
+    return ((grams >> 8) & ((1 << 8 * length) - 1)) << 8 | 1 << k | byte >> 8 - k, byte >> 7 - k & 1
+
+
+def weighted_grams(grams: DataFrame, depth: int, shared: int = 2) -> DataFrame:
     """Context-tree weighting: ``gram`` and ``log_p``, the natural log of the
     chance of its byte after its context.
 
@@ -60,35 +102,48 @@ def weighted_grams(grams: DataFrame, depth: int) -> DataFrame:
     holds a Krichevsky-Trofimov estimate, and its weight against longer contexts
     follows from how well either explains the training counts. A context that
     training lacks leaves its share at one half.
+
+    Grams are dealt to tasks by the last ``shared`` bytes of their context, so a
+    task has all longer contexts of its own. What it finds for those of
+    ``shared`` bytes, whose number the alphabet limits, gives the shorter ones.
     """
-    step = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    byte, k = F.col("gram").bitwiseAND(255), F.col("k")
-    bits = grams.withColumn("k", step).select(
-        "gram", "n", F.shiftright("gram", 8).alias("context"),
-        F.expr("shiftleft(1L, k) | shiftright(gram & 255, 8 - k)").alias("node"), F.expr("shiftright(gram & 255, 7 - k) & 1").alias("bit"))
-    here = (bits.where("n > 0").groupBy("context", "node")
-            .agg(F.sum(F.expr("n * (1 - bit)")).cast("double").alias("n0"), F.sum(F.expr("n * bit")).cast("double").alias("n1")).withColumn("below", F.lit(None).cast("double")))
-    levels = []
-    for d in range(depth, -1, -1):
-        log_e = _log_gamma(F.col("n0") + 0.5) + _log_gamma(F.col("n1") + 0.5) - _log_gamma(F.col("n0") + F.col("n1") + 1) - math.log(math.pi)
-        high = F.greatest("log_e", "below")
-        log_w = F.coalesce(high + F.log(0.5 * F.exp(F.col("log_e") - high) + 0.5 * F.exp(F.col("below") - high)), F.col("log_e"))
-        level = here.withColumn("log_e", log_e).withColumn("log_w", log_w).select(
-            "context", "node", "n0", "n1", "log_w", F.when(F.col("below").isNull(), 1.0).otherwise(0.5 * F.exp(F.col("log_e") - F.col("log_w"))).alias("stop"))
-        level = cut_lineage(level, f"contexts{d}")
-        levels.append((d, level))
-        if d:
-            here = level.groupBy(F.col("context").bitwiseAND((1 << (8 * (d - 1))) - 1).alias("context"), "node").agg(
-                F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("log_w").alias("below"))
-    out = bits.withColumn("p", F.lit(0.0)).withColumn("left", F.lit(1.0))
-    for d, level in reversed(levels):
-        known = level.select(F.col("context").alias("c"), F.col("node").alias("j"), "stop", ((F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)).alias("one"))
-        at = F.col("context").bitwiseAND((1 << (8 * d)) - 1)
-        chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-        out = out.join(known, (at == F.col("c")) & (F.col("node") == F.col("j")), "left").select(
-            "gram", "context", "node", "bit", (F.col("p") + F.coalesce(F.col("left") * F.col("stop") * chance, F.lit(0.0))).alias("p"),
-            (F.col("left") * (1 - F.coalesce("stop", F.lit(0.0)))).alias("left"))
-    return out.groupBy("gram").agg(F.sum(F.log(F.col("p") + 0.5 * F.col("left"))).alias("log_p"))
+    dealt = grams.repartition(F.shiftright("gram", 8).bitwiseAND((1 << 8 * shared) - 1))
+
+    def whole(frames: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+        rows = pd.concat([pd.DataFrame({"gram": [], "n": []}, dtype=np.int64), *frames])
+        return rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+
+    def levels(found: np.ndarray, n: np.ndarray, k: int) -> list[Level]:
+        keys, bits = _choice(found[n > 0], k, depth)
+        keys, at = np.unique(keys, return_inverse=True)
+        out = [Level(keys, *[np.bincount(at, n[n > 0] * (bits == b), len(keys)) for b in (0, 1)], None)]
+        for length in range(depth - 1, shared - 1, -1):
+            out.append(out[-1].shorter(length))
+        return out
+
+    def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = whole(frames)
+        for k in range(8):
+            top = levels(found, n, k)[-1]
+            yield pd.DataFrame({"key": top.keys, "zeros": top.zeros, "ones": top.ones, "log_w": top.log_weighted()})
+
+    rows = dealt.mapInPandas(summed, "key long, zeros double, ones double, log_w double").toPandas()
+    keys, at = np.unique(rows["key"].to_numpy(np.int64) & ((1 << 8 * shared) - 1), return_inverse=True)
+    upper = [Level(keys, *[np.bincount(at, rows[c], len(keys)) for c in ("zeros", "ones", "log_w")])]
+    for length in range(shared - 2, -1, -1):
+        upper.append(upper[-1].shorter(length))
+
+    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = whole(frames)
+        log_p = np.zeros(len(found))
+        for k in range(8):
+            p, left = np.zeros(len(found)), np.ones(len(found))
+            for length, level in enumerate([*reversed(upper), *reversed(levels(found, n, k))]):
+                level.mix(*_choice(found, k, length), p, left)
+            log_p += np.log(p + 0.5 * left)
+        yield pd.DataFrame({"gram": found, "log_p": log_p})
+
+    return dealt.mapInPandas(weigh, "gram long, log_p double")
 
 
 class GramTable:
