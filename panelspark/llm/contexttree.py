@@ -22,6 +22,7 @@ from panelspark.session import cut_lineage, new_work_path
 
 END = b"\n"  # the token behind each document; no word holds it
 TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE, SLICES_AT_ONCE = 300_000, 40  # distinct words, and slices of texts, that a task counts before it hands them on
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -213,14 +214,27 @@ def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id"
                 yield frame, [tokens(t) for t in frame["text"]]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, grams = {True: Counter(), False: Counter()}, {True: [], False: []}
+
+        def rows() -> Iterator[pd.DataFrame]:
+            for training, seen in words.items():
+                if seen:
+                    yield pd.DataFrame({"word": list(seen), "gram": None, "n": np.fromiter(seen.values(), np.int64, len(seen)) * training})
+                    found, at = np.unique(np.concatenate([g for g, _ in grams[training]]), return_inverse=True)
+                    n = np.bincount(at, np.concatenate([n for _, n in grams[training]])).astype(np.int64)
+                    yield pd.DataFrame({"word": None, "gram": found, "n": n * training})
+                    seen.clear()
+                    grams[training].clear()
+
         for frame, split in parts_of(frames):
             for training in (True, False):
                 chosen = [own for own, t in zip(split, frame["training"]) if t == training]
                 if chosen:
-                    words = Counter(chain.from_iterable(chosen))
-                    yield pd.DataFrame({"word": list(words), "gram": None, "n": np.fromiter(words.values(), np.int64, len(words)) * training})
-                    grams, n = np.unique(text_grams([b" ".join(own) for own in chosen], depth)[0], return_counts=True)
-                    yield pd.DataFrame({"word": None, "gram": grams, "n": n * training})
+                    words[training].update(chain.from_iterable(chosen))
+                    grams[training].append(np.unique(text_grams([b" ".join(own) for own in chosen], depth)[0], return_counts=True))
+            if sum(map(len, words.values())) > WORDS_AT_ONCE or sum(map(len, grams.values())) > SLICES_AT_ONCE:
+                yield from rows()
+        yield from rows()
 
     counts = cut_lineage(texts.select("training", "text").mapInPandas(count, "word binary, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
     words = counts.where("word is not null").select("word", "n")
