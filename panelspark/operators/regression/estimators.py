@@ -9,7 +9,7 @@ omitted and reported.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -46,6 +46,7 @@ class Fit:
     cov_type: str
     intercept: float | None = None
     intercept_se: float | None = None
+    df_t: int | None = None  # degrees of freedom of t tests, if not the residual ones
     sigma_u: float | None = None
     sigma_e: float | None = None
     extra: dict = field(default_factory=dict)
@@ -62,8 +63,9 @@ class Fit:
 
     def coefficients(self, level: float = 0.95) -> list[dict]:
         """One record per term: estimate, se, t, two-sided p and interval
-        (Student t with the residual degrees of freedom)."""
-        crit = student_t_ppf(0.5 + level / 2.0, self.df_resid) if self.df_resid > 0 else float("nan")
+        (Student t with ``df_t`` or the residual degrees of freedom)."""
+        df = self.df_resid if self.df_t is None else self.df_t
+        crit = student_t_ppf(0.5 + level / 2.0, df) if df > 0 else float("nan")
         out = []
         pos = {j: i for i, j in enumerate(self.kept)}
         for j, term in enumerate(self.terms):
@@ -78,7 +80,7 @@ class Fit:
                 rec["std_error"] = se
                 if se:
                     t = b / se
-                    rec.update(t=t, p=student_t_two_sided(t, self.df_resid) if self.df_resid > 0 else None,
+                    rec.update(t=t, p=student_t_two_sided(t, df) if df > 0 else None,
                                ci_lower=b - crit * se, ci_upper=b + crit * se)
             out.append(rec)
         return out
@@ -258,6 +260,17 @@ def random_effects(mom: EntityMoments, term_idx: list[int], cov: str = "clustere
                r2w, r2b, r2o, cov, sigma_u=math.sqrt(su2), sigma_e=math.sqrt(se2))
 
 
+def few_clusters(fit: Fit) -> Fit:
+    """A clustered within fit with errors scaled for G clusters, by
+    ``G / (G - 1) (N - 1) / (N - K)`` with the constant counted in K, and t tests on G - 1
+    degrees of freedom."""
+    n, g, k = fit.n, fit.entities, fit.k
+    if g < 2 or n <= k + 1:
+        return fit
+    scale = g / (g - 1) * (n - 1) / (n - k - 1) * (n - k) / n
+    return replace(fit, cov=fit.cov * scale, df_t=g - 1)
+
+
 def poolability(mom: EntityMoments, fit: Fit) -> dict:
     """F test that the entity effects are jointly zero: pooled least squares
     with a constant on the within fit's kept terms against the within fit."""
@@ -278,7 +291,7 @@ def poolability(mom: EntityMoments, fit: Fit) -> dict:
 
 def hausman(fe: Fit, re: Fit) -> dict:
     """Hausman contrast over terms estimated by both fits, with the
-    Moore-Penrose inverse of the covariance difference."""
+    Moore-Penrose inverse of the covariance difference, whose ``rank`` is given too."""
     from panelspark.functions.distributions import chi2_sf
 
     fe_terms = {fe.terms[j]: i for i, j in enumerate(fe.kept)}
@@ -296,4 +309,5 @@ def hausman(fe: Fit, re: Fit) -> dict:
         return {"stat": None, "df": len(shared), "p": None}
     if not math.isfinite(stat):
         return {"stat": None, "df": len(shared), "p": None}
-    return {"stat": stat, "df": len(shared), "p": chi2_sf(stat, len(shared)) if stat > 0 else 1.0}
+    return {"stat": stat, "df": len(shared), "p": chi2_sf(stat, len(shared)) if stat > 0 else 1.0,
+            "rank": int(np.linalg.matrix_rank(diff))}

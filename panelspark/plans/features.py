@@ -61,8 +61,11 @@ def with_occupation_probe(df: DataFrame, text: str = "DS_OCUPACAO") -> DataFrame
     return df.selectExpr("*", f"upper({ident(text)}) AS {OCCUPATION_PROBE}")
 
 
-def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]], name: str = "grupo_ocupacao") -> DataFrame:
+def with_occupation_group(rows: DataFrame, rules: list[tuple[str, int, str]], name: str = "grupo_ocupacao",
+                          ignore_case: bool = True) -> DataFrame:
     """``rows`` plus the occupation group of their ``DS_OCUPACAO`` as ``name``."""
+    if not ignore_case:
+        return rows.selectExpr("*", f"{classify_contains('DS_OCUPACAO', rules, C.OTHER_OCCUPATION, ignore_case=False)[0]} AS {ident(name)}")
     grupo, _ = occupation_group("DS_OCUPACAO", rules, probed=True)
     return with_occupation_probe(rows).selectExpr(*[ident(c) for c in rows.columns], f"{grupo} AS {ident(name)}")
 
@@ -173,6 +176,44 @@ def analysis_row_features(rows: DataFrame, regions: DataFrame) -> DataFrame:
     return out.selectExpr("*", *logs)
 
 
+def stata_row_features(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Features by the rules of the Stata preset, beside the source columns.
+
+    They differ from the analysis features in five points: income is the
+    client's own, the diversification share has no cap and is 0 unless the total is
+    positive, ages are rounded down, an unknown region is missing, and so is a log
+    of anything that isn't positive.
+    """
+    joined = rows.join(regions.drop("regiao"), F.col("UF_CADASTRO") == F.col("_uf"), "left")
+    out = joined.selectExpr(
+        *rows.columns,
+        f"{encode_binary('SEXO', 'M', 'F')} AS sexo_dummy",
+        f"{age_years('DT_NASCIMENTO', C.AGE_AS_OF, truncate=False)} AS idade_int",
+        "regiao_codigo",
+        f"{portfolio_share(SOMA_COMPLEX, SOMA_TOTAL, cap=None, positive_total=True)} AS diver",
+        f"{indicator(f'{SOMA_COMPLEX} > 0')} AS complex",
+        f"{indicator(f'NM_TIP_CTRA = {quote(C.INVESTOR_STYLE)}')} AS estilo_investidor",
+        *[c for c in C.REGIONAL_LOGS.values() if c != "renda_regional"],
+    )
+    logged = {"ln_diver": f"diver + {quote(C.DIVER_LOG_OFFSET)}", **C.REGIONAL_LOGS, "ln_renda": "renda"}
+    return out.selectExpr("*", *[f"{nan_to_null(f'ln({source})')} AS {name}" for name, source in logged.items()])
+
+
+STATA_FEATURE_COLUMNS = [
+    "cliente", "anomes", "sexo_dummy", "idade_int", "regiao_codigo", "grupo_ocupacao", "estilo_investidor",
+    "diver", "complex", "ln_diver", "ln_renda", "ln_ESC", "ln_IDH", "ln_PIB",
+]
+
+
+def stata_features_from_tables(tables: Tables) -> DataFrame:
+    """The features and the case-sensitive occupation group of each client-month
+    that was delivered once. Only the feature columns go through the pick's shuffle."""
+    regions = region_dimension(tables.state_regions, tables.region_indicators)
+    feats = with_occupation_group(stata_row_features(valid_rows(tables.investor_months), regions),
+                                  occupation_rules(tables.occupation_rules), ignore_case=False)
+    return single_delivery(feats.select(*STATA_FEATURE_COLUMNS, "batch_id", "linha")).select(*STATA_FEATURE_COLUMNS)
+
+
 ANALYSIS_FEATURE_COLUMNS = [
     "cliente", "anomes", "sexo_dummy", "idade_int", "regiao_codigo", "diver", "complex",
     "estilo_investidor", "escolaridade_regiao", "renda_regional", "idh_regional",
@@ -268,3 +309,25 @@ SELECT cliente, anomes, sexo_dummy, idade_int, regiao_codigo, diver, complex, es
        escolaridade_regiao, renda_regional, idh_regional, pib_percapita_regional,
        ln_diver, ln_renda, ln_ESC, ln_IDH, ln_PIB
 FROM analysis_features"""
+
+STATA_ROW_FEATURES_SQL = "WITH " + VALID_ROWS_CTE + f""",
+occ AS (
+    SELECT t.DS_OCUPACAO, arg_max(r.grupo, r.regra) AS grupo
+    FROM (SELECT DISTINCT DS_OCUPACAO FROM valid) t JOIN occupation_rules r ON contains(t.DS_OCUPACAO, r.padrao)
+    GROUP BY t.DS_OCUPACAO),
+single AS (SELECT *, {SHARES_SQL} FROM valid QUALIFY count(*) OVER (PARTITION BY cliente, anomes) = 1),
+f AS (
+    SELECT s.*, sr.regiao_codigo, coalesce(o.grupo, 'Outros') AS grupo_ocupacao, escolaridade_regiao, idh_regional, pib_percapita_regional,
+           CASE WHEN soma_total > 0 THEN soma_complex / soma_total ELSE 0 END AS diver
+    FROM single s LEFT JOIN state_regions sr ON s.UF_CADASTRO = sr.uf LEFT JOIN region_indicators USING (regiao_codigo)
+    LEFT JOIN occ o ON s.DS_OCUPACAO = o.DS_OCUPACAO)
+SELECT cliente, anomes, CASE SEXO WHEN 'M' THEN 1.0::DOUBLE WHEN 'F' THEN 0.0::DOUBLE END AS sexo_dummy,
+       CAST(floor(date_diff('day', DT_NASCIMENTO, DATE '2025-01-01') / 365.25) AS INTEGER) AS idade_int, regiao_codigo, grupo_ocupacao,
+       CASE WHEN NM_TIP_CTRA = 'ESTILO INVESTIDOR' THEN 1 ELSE 0 END AS estilo_investidor, diver,
+       CASE WHEN soma_complex > 0 THEN 1 ELSE 0 END AS complex,
+       CASE WHEN diver + 0.01 > 0 THEN ln(diver + 0.01) END AS ln_diver,
+       CASE WHEN renda > 0 AND NOT isnan(renda) THEN ln(renda) END AS ln_renda,
+       CASE WHEN escolaridade_regiao > 0 THEN ln(escolaridade_regiao) END AS ln_ESC,
+       CASE WHEN idh_regional > 0 THEN ln(idh_regional) END AS ln_IDH,
+       CASE WHEN pib_percapita_regional > 0 THEN ln(pib_percapita_regional) END AS ln_PIB
+FROM f"""

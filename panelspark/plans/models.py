@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ident, quote
-from panelspark.functions.distributions import chi2_sf
-from panelspark.operators.regression.estimators import (REDUNDANT_TOL, Fit, hausman, poolability, pooled_ols,
+from panelspark.functions.distributions import chi2_sf, student_t_two_sided
+from panelspark.operators.regression.estimators import (REDUNDANT_TOL, Fit, few_clusters, hausman, poolability, pooled_ols,
                                                         pooled_ols_with_constant, random_effects, screen, within_ols)
 from panelspark.operators.regression.entity_rows import poisson_within, two_way_ols
+from panelspark.operators.regression.inflation import variance_inflation as inflation
 from panelspark.operators.regression.moments import EntityMoments, complete_sample
 from panelspark.plans import config as C
-from panelspark.plans.panel import ANALYSIS, build_panel
+from panelspark.plans.panel import ANALYSIS, STATA, build_panel
 from panelspark.session import cut_lineage, rows_frame, select_sql
 from panelspark.sources.tables import Tables
 
@@ -125,7 +126,7 @@ class ModelSet:
             return pooled_ols_with_constant(self.moments(spec)[1], self.term_index(spec))
         if spec.estimator == "random":
             return self.random_effects_with_constant(name)
-        return self.fit(name, cov="classical" if name == "fe" else None)
+        return self.fit(name, cov="classical") if name == "fe" else few_clusters(self.fit(name))
 
     def screen(self, name: str) -> list[str]:
         spec = self.specs[name]
@@ -301,7 +302,7 @@ def pooled_ols_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, mom = models.moments(spec)
     fit = pooled_ols_with_constant(mom, models.term_index(spec))
     rows = _coef_rows(fit)
-    from panelspark.functions.distributions import student_t_ppf, student_t_two_sided
+    from panelspark.functions.distributions import student_t_ppf
     b, se = fit.intercept, fit.intercept_se
     crit = student_t_ppf(0.975, fit.df_resid)
     t = b / se if se else None
@@ -310,33 +311,15 @@ def pooled_ols_classical(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows_frame(spark, rows, COEF_SCHEMA)
 
 
+def inflation_rows(models: ModelSet, name: str) -> list[tuple]:
+    """Variance inflation factors of a model's terms on its own sample."""
+    spec = models.specs[name]
+    return inflation(sample_of(models.panel, spec), spec.terms, models.centers(), REDUNDANT_TOL)
+
+
 def variance_inflation_of(models: ModelSet) -> DataFrame:
-    """VIF of each pooled-model term: 1 / (1 - R2) of the term on the others
-    plus a constant, from the centred cross-products."""
-    spec = models.specs["pooled"]
-    _, mom = models.moments(spec)
-    idx = models.term_index(spec)
-    centred = mom.centred[np.ix_(idx, idx)]
-    rows, vifs = [], []
-    for j, term in enumerate(spec.terms):
-        others = [i for i in range(len(idx)) if i != j]
-        own = centred[j, j]
-        if own <= 0:
-            rows.append((term, None, 0.0))
-            continue
-        if others:
-            coef = np.linalg.lstsq(centred[np.ix_(others, others)], centred[others, j], rcond=None)[0]
-            resid = own - centred[others, j] @ coef
-        else:
-            resid = own
-        inverse = max(resid / own, 0.0)
-        if inverse < REDUNDANT_TOL:
-            rows.append((term, None, 0.0))
-            continue
-        vifs.append(1.0 / inverse)
-        rows.append((term, 1.0 / inverse, inverse))
-    rows.append(("media", float(np.mean(vifs)) if vifs else None, None))
-    return rows_frame(models.panel.sparkSession, rows, "termo string, vif double, inverso double")
+    """Variance inflation factors of the pooled model and their mean."""
+    return rows_frame(models.panel.sparkSession, inflation_rows(models, "pooled"), "termo string, vif double, inverso double")
 
 
 def heteroskedasticity_of(models: ModelSet) -> DataFrame:
@@ -380,6 +363,15 @@ def variance_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variance_inflation_of(analysis_models(spark, tables_dir))
 
 
+def variance_inflation_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variance inflation factors of every catalogue model, to show which regional
+    terms collide. The panel is written once and each model reads its columns."""
+    tables = Tables(spark, tables_dir)
+    models = ModelSet(cut_lineage(build_panel(tables, ANALYSIS, with_ids=False)), read_catalogue(tables.model_terms))
+    rows = [(name, *row) for name in sorted(models.specs) for row in inflation_rows(models, name)]
+    return rows_frame(spark, rows, "modelo string, termo string, vif double, inverso double")
+
+
 def heteroskedasticity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heteroskedasticity_of(analysis_models(spark, tables_dir))
 
@@ -388,38 +380,70 @@ def re_lm_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return random_effects_lm_of(analysis_models(spark, tables_dir))
 
 
-def stata_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every catalogue model fitted on the Stata panel, aligned by term.
-
-    The Stata preset reports pooled least squares with a constant and
-    classical errors for the base pooled model, classical within and
-    random-effects fits for ``fe`` and ``re``, and client-clustered within fits
-    for the hypothesis models.  Estimates are rounded to 3 decimals, errors to
-    2, with stars at 0.10, 0.05 and 0.01.
-    """
-    from panelspark.plans.panel import STATA
-
+def stata_models(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> ModelSet:
+    """The Stata preset's panel, written once, with the model catalogue or the
+    models in ``names``, which must not use occupation groups."""
     tables = Tables(spark, tables_dir)
-    panel = cut_lineage(build_panel(tables, STATA, with_ids=False))
-    models = ModelSet(panel, read_catalogue(tables.model_terms))
-    rows = []
-    for name in sorted(models.specs):
-        spec, fit = models.specs[name], models.stata_fit(name)
+    panel = cut_lineage(build_panel(tables, STATA, with_ids=False, occupations=names is None))
+    return ModelSet(panel, read_catalogue(tables.model_terms), names)
+
+
+def stata_base_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tests that follow the Stata preset's base models: variance inflation and
+    heteroskedasticity of the pooled one, the random effect's variance, and the
+    Hausman contrast, whose degrees of freedom are the rank of the difference of
+    both classical covariances."""
+    models = stata_models(spark, tables_dir, ["pooled", "fe", "re"])
+    rows = [("vif", term, vif, None, None) for term, vif, _ in inflation_rows(models, "pooled")]
+    het, lm = heteroskedasticity_of(models).first(), random_effects_lm_of(models).first()
+    rows += [("hettest", "", het["chi2"], 1, het["p"]), ("xttest0", "", lm["lm"], 1, lm["p"])]
+    contrast = hausman(models.stata_fit("fe"), models.stata_fit("re"))
+    rank = contrast.get("rank", 0)
+    p = None if contrast["stat"] is None else chi2_sf(contrast["stat"], rank) if contrast["stat"] > 0 else 1.0
+    rows.append(("hausman", "", contrast["stat"], rank, p))
+    return rows_frame(spark, rows, "teste string, termo string, estatistica double, gl int, p double")
+
+
+def compare_fits(fits: dict[str, Fit]) -> tuple[list[tuple], str]:
+    """Rows and schema of a table that aligns models by term: for each model the
+    estimate (3 decimals), its error (2) and stars at 0.10, 0.05 and 0.01.
+
+    Terms stand in order of first use, then the constant, then the R-squared, the
+    degrees of freedom of its tests and the number of rows, in the estimate's
+    column. A term that a model lacks or omits is null there.
+    """
+    cells: dict[str, dict[str, tuple]] = {}
+    for name, fit in fits.items():
         for r in fit.coefficients():
-            rows.append(_comparison_row(name, r, fit))
-        if fit.intercept is not None:
-            rows.append((name, "_cons", len(spec.terms) + 1, round(fit.intercept, 3), None, None, fit.r2,
-                         fit.df_resid, fit.n))
-    return rows_frame(spark, 
-        rows, "modelo string, termo string, posicao int, b double, se double, estrelas string, r2 double, "
-              "df_resid bigint, n bigint")
+            cells.setdefault(r["termo"], {})[name] = _rounded(r["estimate"], r["std_error"], r["p"])
+    constant = cells.pop(CONSTANT, {})
+    for name, fit in fits.items():
+        if fit.intercept_se:
+            p = student_t_two_sided(fit.intercept / fit.intercept_se, fit.df_resid)
+            constant[name] = _rounded(fit.intercept, fit.intercept_se, p)
+    cells[CONSTANT] = constant
+    cells["r2"] = {name: (_round(fit.r2, 3), None, None) for name, fit in fits.items()}
+    cells["gl"] = {name: (float(fit.df_resid if fit.df_t is None else fit.df_t), None, None) for name, fit in fits.items()}
+    cells["n"] = {name: (float(fit.n), None, None) for name, fit in fits.items()}
+    rows = [(i + 1, term, *[v for name in fits for v in found.get(name, (None, None, None))]) for i, (term, found) in enumerate(cells.items())]
+    return rows, ", ".join(["posicao int, termo string", *[f"b_{m} double, se_{m} double, estrelas_{m} string" for m in fits]])
+
 
+def _round(value: float | None, digits: int) -> float | None:
+    return None if value is None else round(float(value), digits)
 
-def _comparison_row(name: str, r: dict, fit: Fit):
-    stars = None
-    if r["p"] is not None:
-        stars = "***" if r["p"] < 0.01 else "**" if r["p"] < 0.05 else "*" if r["p"] < 0.10 else ""
-    b = round(r["estimate"], 3) if r["estimate"] is not None else None
-    se = round(r["std_error"], 2) if r["std_error"] is not None else None
-    return (name, r["termo"], r["posicao"], b, se, stars, fit.r2, fit.df_resid, fit.n)
 
+def _rounded(b: float | None, se: float | None, p: float | None) -> tuple:
+    stars = None if p is None else "*" * sum(p < level for level in (0.10, 0.05, 0.01))
+    return _round(b, 3), _round(se, 2), stars
+
+
+def stata_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue model fitted on the Stata panel, side by side.
+
+    Pooled least squares has a constant and classical errors, as have the base
+    within and random-effects fits; the hypothesis models' errors are clustered by client.
+    """
+    models = stata_models(spark, tables_dir)
+    order = [*["pooled", "fe", "re"], *sorted(set(models.specs) - {"pooled", "fe", "re"})]
+    return rows_frame(spark, *compare_fits({m: models.stata_fit(m) for m in order if m in models.specs}))

@@ -31,7 +31,7 @@ from panelspark.plans.features import ANALYSIS_FEATURES_CTE, VALID_ROWS_CTE
 from panelspark.plans.features import DELIVERY_ORDER
 from panelspark.plans.features import (analysis_row_features, education_group, first_delivered, marital_group,
                                        occupation_group, occupation_rules, profile_group, region_dimension,
-                                       single_delivery, with_occupation_group)
+                                       single_delivery, stata_features_from_tables, stata_row_features, with_occupation_group)
 from panelspark.session import bounded_broadcast, cut_lineage, select_sql
 from panelspark.sources.extracts import valid_positions, valid_rows
 from panelspark.sources.tables import Tables
@@ -42,7 +42,7 @@ class PanelOptions:
     """Choices on which the analysis and Stata presets differ."""
 
     dedupe: str = "first"            # "first" keeps the first delivery, "drop_all" drops repeated client-months
-    income_log: str = "regional"     # "regional" logs the regional mean income, "individual" the client's income
+    features: str = "analysis"       # whose rules the row features follow: "analysis" or "stata"
     winsor: str = "rank"             # "rank" (m+1, n-m order statistics) or "percentile" (1st / 99th)
     listwise_logs: bool = False      # drop rows with a missing log before winsorising
     id_base: int = 0                 # first client id
@@ -53,7 +53,7 @@ STAGED_COLUMNS = ["cliente", "anomes", "ano", "renda", "sexo_dummy", "idade_int"
                   "complex", "estilo_investidor", "ln_diver", "ln_renda", "ln_ESC", "ln_IDH", "ln_PIB"]
 
 ANALYSIS = PanelOptions()
-STATA = PanelOptions(dedupe="drop_all", income_log="individual", winsor="percentile", listwise_logs=True, id_base=1)
+STATA = PanelOptions(dedupe="drop_all", features="stata", winsor="percentile", listwise_logs=True, id_base=1)
 
 
 def income_growth(rows: DataFrame) -> DataFrame:
@@ -152,16 +152,6 @@ def group_dummies(rules: list[tuple[str, int, str]]):
     return specs
 
 
-def _individual_logs(options: PanelOptions) -> dict[str, str]:
-    """Log columns that replace the analysis ones in the Stata preset: the
-    client's own income, and regional covariates with no fill for an
-    unknown region."""
-    if options.income_log != "individual":
-        return {}
-    return {name: ("ln(renda)" if name == "ln_renda" else f"ln({source})")
-            for name, source in C.REGIONAL_LOGS.items()}
-
-
 def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str | None = None,
                 with_ids: bool = True, occupations: bool = True) -> DataFrame:
     """The model-ready panel of a preset (one row per client-month).
@@ -177,12 +167,10 @@ def build_panel(tables: Tables, options: PanelOptions = ANALYSIS, write_to: str
     # Row features are computed before the client-month pick, so the pick's
     # shuffle carries the narrow staged columns (coded groups instead of raw
     # codes, free text and the ten balances).
-    feats = analysis_row_features(valid_rows(tables.investor_months), regions)
-    replaced = _individual_logs(options)
-    if replaced:
-        feats = feats.selectExpr(*[f"{replaced[c]} AS {c}" if c in replaced else ident(c) for c in feats.columns])
+    stata = options.features == "stata"
+    feats = (stata_row_features if stata else analysis_row_features)(valid_rows(tables.investor_months), regions)
     if occupations:
-        feats = with_occupation_group(feats, rules, "_grupo_ocupacao")
+        feats = with_occupation_group(feats, rules, "_grupo_ocupacao", ignore_case=not stata)
     else:
         feats = feats.selectExpr("*", "CAST(NULL AS STRING) AS _grupo_ocupacao")
     feats = feats.selectExpr(*STAGED_COLUMNS, *group_columns(rules, "_grupo_ocupacao"), *DELIVERY_ORDER)
@@ -274,10 +262,15 @@ def analysis_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stata_panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Stata preset's panel: single-delivery client-months, individual
     log income, listwise deletion of missing logs, percentile winsorising."""
-    panel = build_panel(Tables(spark, tables_dir), STATA)
+    panel = build_panel(Tables(spark, tables_dir), STATA, occupations=False)
     return panel.select(*PANEL_COLUMNS, "renda", "ln_renda", "estilo_investidor", "complex_renda")
 
 
+def stata_row_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the Stata preset's panel starts from, before income risk and winsorising."""
+    return stata_features_from_tables(Tables(spark, tables_dir))
+
+
 def client_ids_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     positions = valid_positions(Tables(spark, tables_dir).investor_months)
     return dense_ids(positions.select(C.ENTITY), C.ENTITY, "id_cliente", 0)

@@ -116,21 +116,25 @@ def extract_reconciliation(positions: DataFrame, batches: DataFrame) -> DataFram
     )
 
 
+def write_by(rows: DataFrame, column: str, path: str) -> None:
+    """Write rows partitioned by a column. Only the partitions found in them are
+    overwritten, each written by as many tasks as its size asks for."""
+    (rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
 def write_ingest(positions: DataFrame, batches: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the positions table partitioned by month, the quarantine table
     and the reconciliation report under ``out_dir``.
 
-    Writes overwrite only the partitions they produce (dynamic partition
-    overwrite), so rerunning after a stop leaves each row exactly once. The rows
-    of a month are written by as many tasks as their size asks for.
+    Rerunning after a stop leaves each row exactly once.
     """
     paths = {
         "positions": f"{out_dir}/positions",
         "quarantine": f"{out_dir}/quarantine",
         "reconciliation": f"{out_dir}/reconciliation",
     }
-    for rows, part, name in ((load_extracts(positions, batches), "mes", "positions"), (quarantine_rows(positions), "motivo", "quarantine")):
-        (rows.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(paths[name]))
+    write_by(load_extracts(positions, batches), "mes", paths["positions"])
+    write_by(quarantine_rows(positions), "motivo", paths["quarantine"])
     extract_reconciliation(positions, batches).write.mode("overwrite").parquet(paths["reconciliation"])
     return paths

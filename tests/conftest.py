@@ -64,7 +64,7 @@ def _key(row):
         elif isinstance(v, float):
             out.append((1, "nan" if math.isnan(v) else f"{round(v, 6):.6f}"))
         else:
-            out.append((1, str(v)[:19]))
+            out.append((1, str(v)[:19] if hasattr(v, "isoformat") else str(v)))
     return tuple(out)
 
 
