@@ -21,9 +21,11 @@ from panelspark.llm.tokenfiles import mounted_path
 from panelspark.session import cut_lineage
 
 HEADER_COLUMNS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
-                  "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest"}
-SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long"
+                  "refers_to": "warc-refers-to", "payload_digest": "warc-payload-digest", "written_at": "warc-date"}
+SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, written_at string, payload_bytes long"
 BLOCK = 1 << 16
+HTTP_LIMIT = 1 << 20
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _member(data: bytes) -> bytes:
@@ -45,9 +47,10 @@ def record_bytes(row: dict) -> bytes:
     revisit = row.get("refers_to") is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (b"" if revisit else payload)
-    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<{row['record_id']}>",
+    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<{row['record_id']}>", "WARC-Date": row["written_at"],
             "WARC-Target-URI": " ".join(row["target_uri"].split()) if row.get("target_uri") else None,
-            "WARC-Refers-To": f"<{row['refers_to']}>" if revisit else None, "WARC-Payload-Digest": "sha1:" + base64.b32encode(sha1).decode(),
+            "WARC-Refers-To": f"<{row['refers_to']}>" if revisit else None,
+            "WARC-Profile": SAME_PAYLOAD if revisit else None, "WARC-Payload-Digest": "sha1:" + base64.b32encode(sha1).decode(),
             "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items() if v is not None)
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -87,38 +90,59 @@ class WarcWriter(DataSourceArrowWriter):
                 os.remove(os.path.join(self.folder, "." + m.name))
 
 
-@dataclass
-class _Unpacked:
-    """A gzip member of the file, unpacked only as far as it is asked for."""
+class _Content:
+    """The content of an archive as one stream, plain or gzip, with one record or
+    many in each member. It is unpacked only as far as it is asked for."""
 
-    file: object
-    start: int
+    def __init__(self, file):
+        self.file, self.data, self.packer = file, bytearray(), None
+        packed = file.read(2) == b"\x1f\x8b"
+        file.seek(0)
+        if packed:
+            self._open(0)
 
-    def __post_init__(self):
-        self.file.seek(self.start)
+    def _open(self, at: int) -> None:
+        """Start on the member at a place of the file. Its extra field may tell
+        where it ends and how much it holds."""
+        self.file.seek(at)
         head = self.file.read(24)
-        self.length = struct.unpack("<I", head[16:20])[0] if head[3:4] == b"\x04" and head[12:14] == b"sl" else None
-        self.file.seek(self.start)
-        self.packer, self.data = zlib.decompressobj(31), bytearray()
-
-    def _more(self) -> bytes:
-        block = self.packer.unconsumed_tail or self.file.read(BLOCK)
-        if not block:
-            raise ValueError("the archive ends within a record")
-        return self.packer.decompress(block, BLOCK)
-
-    def until(self, enough) -> bytearray:
-        while not self.packer.eof and not enough(self.data):
-            self.data += self._more()
-        return self.data
-
-    def end(self) -> int:
-        """Where the next member starts; without its length, the rest is unpacked unseen."""
-        if self.length is not None:
-            return self.start + self.length
-        while not self.packer.eof:
-            self._more()
-        return self.file.tell() - len(self.packer.unused_data)
+        self.end = self.left = None
+        if head[3:4] == b"\x04" and head[12:14] == b"sl":
+            size, self.left = struct.unpack("<II", head[16:24])
+            self.end = at + size
+        self.file.seek(at)
+        self.packer = zlib.decompressobj(31)
+
+    def _more(self) -> bool:
+        if self.packer and self.packer.eof:
+            self._open(self.file.tell() - len(self.packer.unused_data))
+        block = (self.packer and self.packer.unconsumed_tail) or self.file.read(BLOCK)
+        if self.packer and block:
+            block = self.packer.decompress(block, BLOCK)
+            self.left = None if self.left is None else self.left - len(block)
+            self.data += block
+            return True
+        self.data += block
+        return bool(block)
+
+    def until(self, enough) -> bool:
+        """Unpack until there is enough; false if the archive ends before."""
+        while not enough(self.data):
+            if not self._more():
+                return False
+        return True
+
+    def drop(self, n: int) -> None:
+        """Go on by n bytes, over members of known length without unpacking them."""
+        while n > len(self.data):
+            n -= len(self.data)
+            self.data.clear()
+            if self.left is not None and n >= self.left:
+                n -= self.left
+                self._open(self.end)
+            elif not self._more():
+                raise ValueError("the archive ends within a record")
+        del self.data[:n]
 
 
 def _headers(text: bytearray) -> dict[str, str]:
@@ -126,29 +150,49 @@ def _headers(text: bytearray) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, v in pairs}
 
 
+def _http_end(content: _Content, length: int) -> int:
+    """Length of the HTTP headers at the start of a block; 0 if none end within ``HTTP_LIMIT``."""
+    content.until(lambda d: len(d) >= min(length, HTTP_LIMIT) or b"\r\n\r\n" in d)
+    return content.data.find(b"\r\n\r\n", 0, length) + 4 if b"\r\n\r\n" in content.data[:length] else 0
+
+
 def read_records(path: str, wanted=lambda head: True, with_payload: bool = False) -> Iterator[tuple]:
     """Rows of one archive. Headers are parsed first; a record whose headers
-    aren't wanted, or whose payload isn't asked for, isn't unpacked further."""
+    aren't wanted, or whose payload isn't asked for, isn't unpacked further
+    where the archive tells its members' lengths.
+
+    The payload is what follows the HTTP headers, as it was transferred, and in
+    records without HTTP (``warcinfo``, ``resource``, ``metadata``) the whole block. The
+    length of a revisit's is what its HTTP headers say, or null."""
     with open(path, "rb") as file:
-        at, size = 0, os.path.getsize(path)
-        while at < size:
-            member = _Unpacked(file, at)
-            data = member.until(lambda d: b"\r\n\r\n" in d)
-            head_end = data.index(b"\r\n\r\n")
-            head = _headers(data[:head_end])
+        content = _Content(file)
+        while True:
+            while content.until(len) and content.data[0] in b"\r\n":
+                content.drop(1)
+            if not content.data:
+                return
+            if not content.until(lambda d: b"\r\n\r\n" in d):
+                raise ValueError("the archive ends within a record")
+            head_end = content.data.index(b"\r\n\r\n")
+            head = _headers(content.data[:head_end])
+            content.drop(head_end + 4)
+            length = int(head["content-length"])
             row = {c: head.get(h) for c, h in HEADER_COLUMNS.items()}
-            row |= {c: row[c].strip("<>") for c in ("record_id", "refers_to") if row[c]}
+            row |= {c: row[c].strip("<>") for c in ("record_id", "target_uri", "refers_to") if row[c]}
             row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
             if wanted(row):
-                data = member.until(lambda d: d.find(b"\r\n\r\n", head_end + 4) >= 0 or len(d) >= BLOCK)
-                http_end = data.find(b"\r\n\r\n", head_end + 4)
-                length = _headers(data[head_end + 4 : http_end]).get("content-length")
-                values = [*row.values(), int(length) if length else None]
+                start = _http_end(content, length) if head.get("content-type", "").startswith("application/http") else 0
+                size = length - start
+                if row["record_type"] == "revisit":
+                    stated = _headers(content.data[:start]).get("content-length")
+                    size = int(stated) if stated else None
+                values = [*row.values(), size]
                 if with_payload:
-                    block_end = head_end + 4 + int(head["content-length"])
-                    values.append(bytes(member.until(lambda _: False)[http_end + 4 : block_end]))
+                    if not content.until(lambda d: len(d) >= length):
+                        raise ValueError("the archive ends within a record")
+                    values.append(bytes(content.data[start:length]))
                 yield tuple(values)
-            at = member.end()
+            content.drop(length)
 
 
 @dataclass
@@ -172,7 +216,7 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        names = sorted(x for x in os.listdir(self.folder) if x.endswith(".warc.gz") and x[0] != ".")
+        names = sorted(x for x in os.listdir(self.folder) if x.endswith((".warc", ".warc.gz")) and x[0] != ".")
         return [_File(os.path.join(self.folder, x)) for x in names] or [_File("")]
 
     def read(self, partition: _File) -> Iterator[tuple]:
@@ -183,7 +227,7 @@ class WarcReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """``format("warc")`` on a mounted folder of ``.warc.gz`` files. The option
+    """``format("warc")`` on a mounted folder of ``.warc`` and ``.warc.gz`` files. The option
     ``payload`` adds a binary column of payloads."""
 
     @classmethod
@@ -220,9 +264,10 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     shared = rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("sha1").agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(shared.select("sha1", "kept"), "payloads")
     stored = F.when((F.col("payload_bytes") >= revisit_bytes) & ~F.col("id").eqNullSafe(F.col("kept")), F.col("kept"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     urn = lambda c: F.concat(F.lit("urn:page:"), c.cast("string"))
     (rows.join(shared, "sha1", "left").withColumn("stored", stored)
-     .select(F.coalesce(urn(F.col("id")), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))).alias("record_id"), "target_uri", urn(F.col("stored")).alias("refers_to"), "payload_bytes",
+     .select(F.coalesce(urn(F.col("id")), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))).alias("record_id"), "target_uri", urn(F.col("stored")).alias("refers_to"), "payload_bytes", now.alias("written_at"),
              F.when(F.col("stored").isNull(), F.col("payload")).alias("payload"), F.when(F.col("stored").isNotNull(), F.col("sha1")).alias("sha1"))
      .write.format("warc").mode("append").save(folder))
 
