@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import contexttree, credentials, merkle, mixture, neighbours, pieces, quality, simhash, tokencounts, tokenfiles, warc
+from panelspark.llm import contexttree, credentials, mixture, neighbours, pieces, quality, simhash, tokencounts, tokenfiles, warc
 from panelspark.session import new_work_path
 
 
@@ -79,21 +79,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of each document before and after an edit that replaces its
-    last quarter by the start of the next document, and how alike they are."""
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    trees = docs.withColumn("tree", merkle.hash_tree(F.col("text"))).select(
-        "doc_id", "text", merkle.root(F.col("tree")).alias("fingerprint"), merkle.leaves(F.col("tree")).alias("leaves"))
-    n = F.length("text")
-    tail = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail))
-    both = merkle.with_next(trees, ["text", "leaves"]).withColumn("edited", edited).withColumn("tree", merkle.hash_tree(F.col("edited")))
-    return both.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                       merkle.root(F.col("tree")).alias("edited_fingerprint"), merkle.likeness(F.col("leaves"), merkle.leaves(F.col("tree"))).alias("near_edited"),
-                       merkle.likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"))
-
-
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log chance of each document by word counts and by the byte model; a fifth
     of the documents is held out of training."""
