@@ -95,7 +95,8 @@ class _Content:
     many in each member. It is unpacked only as far as it is asked for."""
 
     def __init__(self, file):
-        self.file, self.data, self.packer = file, bytearray(), None
+        self.file, self.data = file, bytearray()
+        self.packer = self.end = self.left = None
         packed = file.read(2) == b"\x1f\x8b"
         file.seek(0)
         if packed:
