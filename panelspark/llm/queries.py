@@ -24,6 +24,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and spread of near-duplicate groups per bit distance and source."""
+    return simhash.duplication_by_source(table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that each source weighs as the root of its size."""
     return mixture.mix_sources(table(spark, folder, "documents"), power=0.5)

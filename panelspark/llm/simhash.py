@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations
 
@@ -186,15 +186,19 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, shard_rows: int = 50_0
     return found.select(*[F.struct(F.col(x).alias("first"), F.col(f"{x}_print").alias("fingerprint")).alias(x) for x in ("a", "b")])
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
-    """``id``, ``fingerprint`` and ``root`` of each row: the smallest id, and the
-    fingerprint that it stands for, in the group that the row belongs to."""
-    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
+def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, *others: str) -> DataFrame:
+    """``id``, ``fingerprint`` and the other columns named, written once."""
+    return cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"), *others), "fingerprints")
+
+
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """Each row with its ``root``: the smallest id, and the fingerprint that it
+    stands for, in the group that the row belongs to."""
     firsts = prints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = component_roots(fingerprint_links(firsts, radius)).select(F.col("a").alias("node"), F.col("b").alias("root"))
     nodes = firsts.select("fingerprint", F.struct("first", "fingerprint").alias("node"))
     groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-    return prints.join(groups, "fingerprint", "left").select("id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("root")).alias("root"))
+    return prints.join(groups, "fingerprint", "left").select(*prints.columns, F.when(F.col("id").isNotNull(), F.col("root")).alias("root"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 4,
@@ -208,7 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     no group: its component is null. Repeated ids share one component only if
     their texts link. Other columns are not read.
     """
-    rows = _grouped(docs, id_col, text_col, shingle_words, radius)
+    rows = _grouped(_fingerprints(docs, id_col, text_col, shingle_words), radius)
     return rows.select(F.col("id").alias(id_col), "fingerprint", F.col("root.first").alias("component_id"))
 
 
@@ -219,7 +223,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     dropped by its own group. Rows without an id can't be named as copies of
     others and stay. Columns are those of ``docs``."""
     first = F.struct(F.col("id").alias("first"), "fingerprint") == F.col("root")
-    rows = cut_lineage(_grouped(docs, id_col, text_col, shingle_words, radius).where("id is not null").select("id", "fingerprint", first.alias("stays")), "kept")
+    grouped = _grouped(_fingerprints(docs, id_col, text_col, shingle_words), radius)
+    rows = cut_lineage(grouped.where("id is not null").select("id", "fingerprint", first.alias("stays")), "kept")
     ids = rows.groupBy("id").agg(F.count("*").alias("n"), F.max("stays").alias("stays"))
     named = [docs.join(ids.where("n = 1 and stays").select(F.col("id").alias(id_col)), id_col, "left_semi").select(*docs.columns)]
     repeated = ids.where("n > 1").select(F.col("id").alias(id_col))
@@ -228,3 +233,34 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         stay = rows.where("stays").select(F.col("id").alias(id_col), F.col("fingerprint").alias("_print"))
         named.append(again.join(stay, [id_col, "_print"], "left_semi").dropDuplicates([id_col, "_print"]).select(*docs.columns))
     return reduce(DataFrame.unionByName, [*named, docs.where(F.col(id_col).isNull())])
+
+
+def duplication_by_source(docs: DataFrame, radii: Sequence[int] = (0, 2, 4, 6), id_col: str = "doc_id", text_col: str = "text",
+                          source_col: str = "source", *, shingle_words: int = 4) -> DataFrame:
+    """What each bit distance would group and drop in each source.
+
+    One row per ``radius`` and ``source``: ``documents``; ``grouped``, those with a
+    near duplicate anywhere; ``dropped``, those that :func:`keep_one_of_each` would
+    remove; ``groups`` that reach into the source, and ``shared_groups``, those that
+    hold other sources too; ``largest_group``, counted over all sources; and
+    ``widest_bits``, how far a document of the source lies from the one that stays.
+    Where that exceeds the radius, chains of small steps join different texts and
+    the radius may be too large. Sources without groups have zeros. Null is a
+    source of its own; rows without an id are left out.
+    """
+    prints = _fingerprints(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, F.col(source_col).alias("source"))
+
+    def report(radius: int) -> DataFrame:
+        bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("root.fingerprint")))
+        stays = F.struct(F.col("id").alias("first"), "fingerprint") == F.col("root")
+        # Groups are added up per source first, so that a large one is a few rows when its parts meet.
+        parts = cut_lineage(_grouped(prints, radius).groupBy("root", "source").agg(
+            F.count("*").alias("n"), F.max(stays.cast("int")).alias("stay"), F.max(bits).alias("bits")), "parts")
+        whole = parts.groupBy("root").agg(F.sum("n").alias("size"), F.count("*").alias("sources"))
+        several = F.col("size") > 1
+        return parts.join(whole, "root").groupBy(F.lit(radius).alias("radius"), "source").agg(
+            F.sum("n").alias("documents"), F.sum(F.when(several, F.col("n")).otherwise(0)).alias("grouped"), F.sum(F.col("n") - F.col("stay")).alias("dropped"),
+            F.count_if(several).alias("groups"), F.count_if(F.col("sources") > 1).alias("shared_groups"),
+            F.max(F.when(several, F.col("size")).otherwise(0)).alias("largest_group"), F.max("bits").alias("widest_bits"))
+
+    return reduce(DataFrame.unionByName, map(report, radii))
