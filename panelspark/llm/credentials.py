@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import ChainMap
+from collections.abc import Iterator, MutableMapping
 from typing import NamedTuple
 
 import pandas as pd
@@ -15,11 +17,20 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Name = literal or name = other name, in source code, JSON, YAML, INI and shell files.
-_PAIR = re.compile(
-    r"""([A-Za-z_][A-Za-z0-9_.-]{0,99})["'\]]{0,2}[\x20\t]{0,20}(?::=|=>|=(?!=)|:(?!:))[\x20\t]{0,20}"""
-    r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>]+))""")
-_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*\Z")
+# What source code, JSON, YAML, INI and shell files are made of. Unclosed comments
+# run to their end mark or the end of the text. Runs of plain words are one token.
+_TOKEN = re.compile(r"""
+    (?P<prose>(?<![=:+])(?<![=:+]\x20)(?:[a-z]+[,.]?\x20)+(?=[A-Za-z]))
+  | (?P<comment>/\*[\s\S]*?(?:\*/|\Z) | (?<!\S)(?:\#|//)[^\n]*)
+  | (?P<string>(?P<long>\"{3}|'{3})[\s\S]*?(?:(?P=long)|\Z) | "(?:[^"\\\n]|\\.)*" | (?<!\w)'(?:[^'\\\n]|\\.)*' | `[^`\n]*`)
+  | (?P<operator>[=!<>]=+ | ::+ | ://)
+  | (?P<sign>:=|=>|=|:)
+  | (?P<join>\+)
+  | (?P<line>\n)
+  | (?P<word>[^\s"'`,;(){}\[\]<>=:+\\]+)
+  | (?P<other>\\. | \S)""", re.X)
+_BARE = re.compile(r"""[^\s"'`,;(){}\[\]<>]+""")
+LONGEST = 4_000  # characters; longer values are data or prose
 
 # Parts of names and how surely a literal under such a name is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 0.9, "apikey": 0.9, "api_key": 0.9,
@@ -47,25 +58,90 @@ def _literal_weight(value: str) -> float:
     return min(1.0, 0.25 * kinds + min(len(value), 32) / 64) if kinds > 1 and not re.search(r"\s\S+\s", value) else 0.0
 
 
+class _Reader:
+    """Reads the assignments of a text, or of one comment in it, in order."""
+
+    def __init__(self, text: str, start: int, end: int, held: MutableMapping[str, tuple[tuple[int, int], ...]]):
+        self.text, self.at, self.end, self.held = text, start, end, held
+
+    def token(self) -> re.Match | None:
+        m = _TOKEN.search(self.text, self.at, self.end)
+        self.at = m.end() if m else self.end
+        return m
+
+    def content(self, m: re.Match) -> tuple[int, int]:
+        """Where a string's characters lie, without its quotes."""
+        quotes = len(m["long"] or "'")
+        return m.start() + quotes, max(m.start() + quotes, m.end() - quotes)
+
+    def value(self) -> tuple[tuple[int, int], ...]:
+        """The literals that the expression after a sign is joined from. Names stand
+        for what they hold; calls, lookups and unknown names in a sum give nothing."""
+        parts: list[tuple[int, int]] = []
+        begun, joined = False, True  # whether a part was read, and whether another may follow
+        while sum(e - s for s, e in parts) <= LONGEST:
+            before = self.at
+            m = self.token()
+            kind = m.lastgroup if m else None
+            if kind == "string":
+                parts.append(self.content(m))
+                begun, joined = True, False
+            elif kind == "join" and begun:
+                joined = True
+            elif kind == "line" and begun and joined:
+                continue
+            elif kind in ("word", "join") and joined:
+                bare = _BARE.match(self.text, m.start(), self.end)
+                names = bare[0].split("+")
+                self.at = bare.end()
+                if all(n in self.held for n in names):
+                    parts += [p for n in names for p in self.held[n]]
+                elif not begun and self.text[self.at : self.at + 1] not in ("(", "["):
+                    return (bare.span(),)
+                begun, joined = True, False
+            else:
+                self.at = before
+                return tuple(p for p in parts if p[0] < p[1])
+        return ()
+
+    def assignments(self) -> Iterator[tuple[str, tuple[tuple[int, int], ...]]]:
+        name, noted = None, None
+        while m := self.token():
+            kind = m.lastgroup
+            if kind == "sign" and name:
+                parts = self.value()
+                self.held[name] = parts
+                yield name, parts
+                name = None
+            elif kind == "word":
+                name = m[0]
+            elif kind == "string":
+                s, e = self.content(m)
+                name = self.text[s:e] if e - s <= 100 else None
+            elif kind == "comment":
+                # What is commented out may use the code's constants, but doesn't change them.
+                noted = ChainMap({}, self.held) if noted is None else noted
+                yield from _Reader(self.text, m.start() + (1 if m[0][0] == "#" else 2), m.end(), noted).assignments()
+                name = None
+            elif m[0] != "]":  # a string in brackets names an entry
+                name = None
+
+
 def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name.
 
-    Assignments are read in order. A name that is assigned another name takes
-    over the literal which that one holds at that point, so a secret is found
-    where it is written even if only a later line says what it is for. A
-    literal counts if the name's weight times its own is over the threshold.
+    The text is read token by token, so that strings, comments and code are told
+    apart: what looks like an assignment inside a string isn't one. A name that is
+    assigned another name, or a sum of names and strings, takes over the literals
+    which these hold at that point. So a secret is found where it is written, even
+    in pieces, and even if only a later line says what it is for. Literals count if
+    the name's weight times that of the joined value is over the threshold.
     """
-    held: dict[str, tuple[int, int]] = {}
     found = set()
-    for m in _PAIR.finditer(text):
-        name, group = m[1], m.lastindex
-        span = m.span(group)
-        if group == 4 and _NAME.match(m[4]) and m[4] in held:
-            span = held[m[4]]
-        held[name] = span
+    for name, parts in _Reader(text, 0, len(text), {}).assignments():
         weight = _name_weight(name)
-        if weight and weight * _literal_weight(text[span[0] : span[1]]) > threshold:
-            found.add(span)
+        if weight and weight * _literal_weight("".join(text[s:e] for s, e in parts)) > threshold:
+            found.update(parts)
     return sorted(found)
 
 
