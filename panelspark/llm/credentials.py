@@ -78,13 +78,15 @@ class _Reader:
         """The literals that the expression after a sign is joined from. Names stand
         for what they hold; calls, lookups and unknown names in a sum give nothing."""
         parts: list[tuple[int, int]] = []
-        begun, joined = False, True  # whether a part was read, and whether another may follow
-        while sum(e - s for s, e in parts) <= LONGEST:
+        size, begun, joined = 0, False, True  # whether a part was read, and whether another may follow
+        while size <= LONGEST:
             before = self.at
             m = self.token()
             kind = m.lastgroup if m else None
             if kind == "string":
-                parts.append(self.content(m))
+                start, end = self.content(m)
+                parts += [(start, end)] * (end > start)
+                size += end - start
                 begun, joined = True, False
             elif kind == "join" and begun:
                 joined = True
@@ -92,16 +94,18 @@ class _Reader:
                 continue
             elif kind in ("word", "join") and joined:
                 bare = _BARE.match(self.text, m.start(), self.end)
-                names = bare[0].split("+")
+                names = [n for n in bare[0].split("+") if n]
                 self.at = bare.end()
                 if all(n in self.held for n in names):
-                    parts += [p for n in names for p in self.held[n]]
+                    for held in map(self.held.get, names):
+                        size += sum(e - s for s, e in held)
+                        parts += held if size <= LONGEST else ()
                 elif not begun and self.text[self.at : self.at + 1] not in ("(", "["):
                     return (bare.span(),)
-                begun, joined = True, False
+                begun, joined = True, bare[0][-1] == "+"
             else:
                 self.at = before
-                return tuple(p for p in parts if p[0] < p[1])
+                return tuple(parts)
         return ()
 
     def assignments(self) -> Iterator[tuple[str, tuple[tuple[int, int], ...]]]:
