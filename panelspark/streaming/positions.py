@@ -1,11 +1,10 @@
 """Structured Streaming jobs over arriving position rows.
 
-* :func:`start_current_positions` keeps the current client-month table: a
-  streaming aggregation holds, per client-month, the row with the latest
-  extraction (ties to the smallest ordinal) in the checkpointed state store;
-  each micro-batch merges the keys it changed into the month-partitioned
-  table.  Invalid rows go to a quarantine table through an exactly-once
-  file sink.
+* :func:`start_current_positions` keeps the current client-month table: each
+  micro-batch merges its rows into the month-partitioned table, where the row
+  with the latest extraction wins (ties to the smallest ordinal).  A merge
+  writes about as much as it brings, however large the table is.  Invalid rows
+  go to a quarantine table through an exactly-once file sink.
 * :func:`start_monthly_region` keeps the monthly regional diversification
   mart: each micro-batch adds its new rows to a new snapshot of the (small)
   mart. Which rows were counted is kept as ranges of row numbers per extract, so
@@ -13,9 +12,10 @@
   many rows it has.
 
 Arrival order does not matter: the later extraction always wins and sums
-are order-free, so no watermark is needed and no late row is dropped.  At
-cluster scale set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider, since the state grows with the number of keys.
+are order-free, so no watermark is needed and no late row is dropped.
+Micro-batches are cut by size, since each has a fixed cost and a delivery may
+come as many small files.  At cluster scale set ``spark.sql.streaming.stateStore.providerClass`` to the
+RocksDB provider, since the quarantine's state grows with the rejected rows.
 """
 
 from __future__ import annotations
@@ -33,15 +33,18 @@ from panelspark.sources.tables import POSITIONS_SCHEMA, Tables
 STREAM_COLUMNS = ["cliente", "anomes", "batch_id", "linha", "extraido_em", "renda", "MULTIMERCADOS", "RENDA_VARIAVEL"]
 
 
-def position_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+BATCH_BYTES = 1 << 30  # files that a micro-batch reads, at least one
+
+
+def position_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Position rows read as a stream of Parquet files with the declared schema."""
-    return (spark.readStream.schema(POSITIONS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(POSITIONS_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
             .parquet(path))
 
 
 def start_current_positions(spark: SparkSession, source: str, folder: str,
                             columns: list[str] = STREAM_COLUMNS, available_now: bool = True,
-                            files_per_trigger: int = 1) -> list[StreamingQuery]:
+                            batch_bytes: int = BATCH_BYTES) -> list[StreamingQuery]:
     """Start the current-position stream and its quarantine stream.
 
     ``folder`` holds the table (``current``), the quarantine (``quarantine``)
@@ -50,7 +53,7 @@ def start_current_positions(spark: SparkSession, source: str, folder: str,
     from panelspark.plans.intake import current_positions_table, latest_positions
 
     table = current_positions_table(spark, f"{folder}/current", columns)
-    stream = position_stream(spark, source, files_per_trigger)
+    stream = position_stream(spark, source, batch_bytes)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         table.merge(latest_positions(batch, columns), f"epoch-{epoch}")

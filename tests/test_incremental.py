@@ -70,12 +70,40 @@ def test_a_large_month_is_written_by_several_tasks(spark):
         first = table.table().inputFiles()
         assert len([f for f in first if "anomes=202101" in f]) > 1
         table.merge(rows.where("id < 10").selectExpr("cliente", "anomes", "-v AS v"))
+        # Ten rows don't write the large month again.
+        assert {f for f in first if "anomes=202101" in f} < set(table.table().inputFiles())
+        assert table.table().selectExpr("count(1)", "sum(v)").first() == (200_000, 200_000 * 199_999 // 2)
+        table.merge(rows.selectExpr("cliente", "anomes", "v - 1 AS v"))
     finally:
         spark.conf.set(size, before)
     assert table.table().selectExpr("count(1)", "sum(v)").first() == (200_000, 200_000 * 199_999 // 2)
     assert not any(os.path.exists(f.removeprefix("file://")) for f in first)  # what was replaced is gone
 
 
+def test_many_small_merges_write_in_proportion(spark):
+    """Each of 16 merges brings 10 keys, one of which an earlier merge has with a smaller value."""
+    schema = T.StructType.fromDDL("cliente string, anomes int, v bigint")
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="small-"), schema, ["cliente", "anomes"], ["v"], "anomes")
+    runs = []
+    for i in range(16):
+        table.merge(spark.range(9 * i, 9 * i + 10).selectExpr("concat('c', id) AS cliente", "202101 AS anomes", f"id + {i} AS v"), f"m{i}")
+        runs.append(len(table._state()["runs"]["202101"]))
+    assert runs == [(i + 1).bit_count() for i in range(16)]
+    got = {r.cliente: r.v for r in table.table().collect()}
+    assert got == {f"c{k}": k + min(k // 9, 15) for k in range(145)}
+    assert table.merge(spark.createDataFrame([], schema), "none") and table.table().count() == 145
+
+
+def test_small_files_share_a_micro_batch(spark, sf0001):
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-")
+    for p in split_by_batch(spark, sf0001, src):
+        os.makedirs(os.path.join(src, "arriving"), exist_ok=True)
+        os.rename(p, os.path.join(src, "arriving", os.path.basename(p)))
+    for q in S.start_current_positions(spark, os.path.join(src, "arriving"), work):
+        q.awaitTermination()
+    assert intake.current_positions_table(spark, f"{work}/current", S.STREAM_COLUMNS).markers() == {"epoch-0"}
+
+
 def split_by_batch(spark, tables_dir, out):
     """Write the positions as six Parquet files of interleaved extracts, so
     the stream sees late rows and corrections out of order."""
@@ -116,7 +144,7 @@ def test_stream_restart_equals_batch(spark, sf0001):
     mart_q.awaitTermination()
     for p in parts[half:]:
         os.rename(p, os.path.join(staged, os.path.basename(p)))
-    for q in S.start_current_positions(spark, staged, work):
+    for q in S.start_current_positions(spark, staged, work, batch_bytes=1):
         q.awaitTermination()
     S.start_monthly_region(spark, staged, t, work).awaitTermination()
     expected = rows_of(intake.latest_positions(X.valid_positions(t.investor_months), S.STREAM_COLUMNS),
