@@ -109,7 +109,9 @@ def rows_for_all_choices(tables: Tables) -> DataFrame:
     """One row per client-month with each preset's version of every variable.
 
     A client-month that was delivered once is also its own first delivery, so one
-    pick serves both rules; ``unica`` marks these.
+    pick serves both rules; ``unica`` marks these. A client's rows are stored
+    together: each fit adds them up by client, and so sends one row per client
+    through its shuffle instead of one per client-month.
     """
     regions = region_dimension(tables.state_regions, tables.region_indicators)
     joined = valid_rows(tables.investor_months).join(regions, F.col("UF_CADASTRO") == F.col("_uf"), "left")
@@ -128,7 +130,8 @@ def rows_for_all_choices(tables: Tables) -> DataFrame:
     feats = joined.selectExpr(C.ENTITY, C.PERIOD, *DELIVERY_ORDER, *[f"{sql} AS {name}" for name, sql in columns.items()])
     picked = select_sql(feats, [C.ENTITY, f"min(struct({', '.join([*DELIVERY_ORDER, *columns])})) AS r",
                                 "min(struct(batch_id, linha)) = max(struct(batch_id, linha)) AS unica"], group_by=[C.ENTITY, C.PERIOD])
-    return cut_lineage(picked.selectExpr(C.ENTITY, "unica", *[f"r.{c}" for c in columns]))
+    rows = picked.selectExpr(C.ENTITY, "unica", *[f"r.{c}" for c in columns])
+    return cut_lineage(rows.repartition(C.ENTITY).sortWithinPartitions(C.ENTITY))
 
 
 def fit_under(rows: DataFrame, spec: ModelSpec, linhas: str, regras: str, renda: str, ausentes: str, limites: str) -> Fit:

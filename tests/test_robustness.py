@@ -5,9 +5,11 @@ from itertools import permutations, product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.plans import config as C
 from panelspark.plans import robustness
+from panelspark.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +80,19 @@ def test_specification_curve(spark, sf0001, delivered):
                 assert r.estimate is None, (choice, t)
 
 
+def test_rows_of_a_client_are_stored_together(spark, sf0001):
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")  # else so few rows end up in one file anyway
+    try:
+        rows = robustness.rows_for_all_choices(Tables(spark, sf0001))
+    finally:
+        spark.conf.set(adaptive, before)
+    files = rows.select("cliente", F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.count() == files.select("cliente").distinct().count()
+
+
 def test_region_permutations(spark, sf0001, delivered):
     rows = delivered.drop_duplicates(["cliente", "anomes"])
     rows = rows.assign(idade_int=rows.idade_nova, y=winsorised(log(rows.diver_nova + 0.01)))
