@@ -175,6 +175,17 @@ def test_correlation_of_constant_column_is_null(spark):
     assert rows[("a", "b")] is None and rows[("b", "b")] is None and rows[("a", "a")] == 1.0
 
 
+def test_correlations_use_each_pairs_complete_rows(spark):
+    rows = [(1.0, 2.0, None), (2.0, None, 5.0), (4.0, 3.0, 1.0), (3.0, 7.0, 2.0), (None, 1.0, 9.0), (9.0, 4.0, 4.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    pairs = correlation_pairs(df, ["a", "b", "c"])
+    for r in pairs.collect():
+        both = np.array([(v["abc".index(r.x)], v["abc".index(r.y)]) for v in rows if None not in (v["abc".index(r.x)], v["abc".index(r.y)])])
+        assert r.n == len(both) and abs(r.r - np.corrcoef(both.T)[0, 1]) < 1e-12
+    empty = correlation_pairs(df.where("a < 0"), ["a", "b"]).collect()
+    assert [(r.n, r.r) for r in empty] == [(0, None)] * 4
+
+
 def test_dense_ids_in_code_point_order(spark):
     keys = ["b", "a", "A", " a", "b", "é", "z"]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(3)

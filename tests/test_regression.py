@@ -7,7 +7,7 @@ import pytest
 
 from panelspark.operators.regression.estimators import (hausman, poolability, pooled_ols, pooled_ols_with_constant,
                                                         random_effects, within_ols)
-from panelspark.operators.regression.moments import EntityMoments
+from panelspark.operators.regression.moments import EntityMoments, entity_sums
 from panelspark.plans import config as C
 from panelspark.plans.models import ModelSet, ModelSpec
 
@@ -198,3 +198,15 @@ def test_catalogue_fits_match_dense_least_squares(spark, sf001):
             beta = np.linalg.lstsq(data[kept].to_numpy(), data[C.OUTCOME].to_numpy(), rcond=None)[0]
             assert np.allclose(fit.beta, beta, rtol=1e-4, atol=1e-7), name
     assert "regiao_centro_oeste" not in [found.fit("h1").terms[j] for j in found.fit("h1").kept]
+
+
+def test_entity_sums_give_one_row_per_entity_and_batch(spark):
+    rows = [("a", 1.0, 2.0), ("b", 3.0, 5.0), ("a", 4.0, -1.0), (None, 7.0, 0.5), ("b", 2.0, 2.0), (None, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "cliente string, y double, x double").coalesce(1)
+    got = {r.cliente: r.asDict() for r in entity_sums(df, np.array([1.0, 2.0])).collect()}
+    assert len(got) == 3
+    for key in ("a", "b", None):
+        y, x = np.array([r[1:] for r in rows if r[0] == key]).T
+        expected = {"cliente": key, "T": 2, "s_0": (y - 1).sum(), "s_1": (x - 2).sum(), "s_0_0": ((y - 1) ** 2).sum(),
+                    "s_0_1": ((y - 1) * (x - 2)).sum(), "s_1_1": ((x - 2) ** 2).sum(), "hi_1": x.max(), "lo_1": x.min()}
+        assert got[key] == expected
