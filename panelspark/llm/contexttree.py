@@ -180,12 +180,13 @@ class GramTable:
     def log_chances(self, grams: np.ndarray) -> np.ndarray:
         if self.maps is None:
             self.maps = [(np.memmap(n + ".gram", "<i8", "r"), np.memmap(n + ".log", "<f8", "r")) for n in self.names]
-        part, out = np.searchsorted(self.lows, grams, "right") - 1, np.empty(len(grams))
-        for i in np.unique(part):
-            keys, values = self.maps[i]
-            own = part == i
-            out[own] = values[np.searchsorted(keys, grams[own])]
-        return out
+        # Each gram once and in order: a file is then searched from front to back, not all over.
+        found, at = np.unique(grams, return_inverse=True)
+        cuts, out = np.append(np.searchsorted(found, self.lows), len(found)), np.empty(len(found))
+        for (keys, values), lo, hi in zip(self.maps, cuts, cuts[1:]):
+            if lo < hi:
+                out[lo:hi] = values[np.searchsorted(keys, found[lo:hi])]
+        return out[at]
 
 
 def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text", *, depth: int = 5,
@@ -250,14 +251,16 @@ def score_documents(docs: DataFrame, in_training: Column, id_col: str = "doc_id"
             grams, starts = text_grams([b" ".join(own) for own in split], depth)
             scores = np.add.reduceat(table.log_chances(grams), starts) / math.log(10)
             sizes = np.diff(np.append(starts, len(grams)))
-            rows = []
+            rows, rare = [], []
             for id_, own, score, size in zip(frame["id"], split, scores, sizes):
-                at = np.array([places.get(w, -1) for w in own])
-                known = at[at >= 0]
+                at = [places.get(w, -1) for w in own]
+                known = np.array(at)
+                known = known[known >= 0]
                 rows.append((id_, None, 0, len(own), len(known), chances[known].sum(), score, size))
-                if len(known) < len(own):
-                    rows += [(id_, w, n, 0, 0, 0.0, 0.0, 0) for w, n in Counter([w for w, a in zip(own, at) if a < 0]).items()]
+                rare.append(Counter([w for w, a in zip(own, at) if a < 0]))
             yield pd.DataFrame(rows, columns=["id", "word", "times", "n_tokens", "known", "base", "score", "size"])
+            yield pd.DataFrame({"id": frame["id"].repeat([len(r) for r in rare]).to_numpy(), "word": list(chain.from_iterable(rare)),
+                                "times": list(chain.from_iterable(r.values() for r in rare)), "n_tokens": 0, "known": 0, "base": 0.0, "score": 0.0, "size": 0})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     parts = cut_lineage(texts.select("id", "text").mapInPandas(add_up, f"id {id_type}, word binary, times long, n_tokens long, known long, base double, score double, size long"), "scored")
