@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -12,14 +11,21 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 250_000  # words, and parts of words, that a Python worker remembers
-# Western letters, then ASCII marks without the apostrophe: a lower-casing word tokenizer cuts between the two and nowhere else.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+from panelspark.llm.recent import Recent
+
+CACHED_PARTS = 250_000  # parts of words that a Python worker remembers at least
+BLOCK = 2_000  # texts that are taken apart together
+# In Western letters with ASCII marks behind, but for the apostrophe, a lower-casing word tokenizer cuts between the two and nowhere else.
+_SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_LETTERS, _MARKS = _SMALL + _SMALL.replace("ß", "").replace("ÿ", "").upper(), "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def default_tokenizer_path() -> str:
@@ -39,32 +45,41 @@ class WordEncoder:
     """Ids of whole texts from a tokenizer whose tokens never span white space.
 
     The ids of a text are those of its words in a row, where words stand between
-    ASCII white space; recent words and their parts are remembered. Most words
+    ASCII white space. Each distinct word of some texts is encoded once. Most words
     are letters with marks behind them, which can go straight to the
     vocabulary's merges if the tokenizer lower-cases and cuts there; all other
     words take the tokenizer's whole way."""
 
     def __init__(self, path: str, dtype: str):
         self.tokenizer, self.dtype = Tokenizer.from_file(path), dtype
-        self.merges, letters = self.tokenizer.model, "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+        self.merges, self.known = self.tokenizer.model, Recent(self._part, CACHED_PARTS)
         spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda x: [(x, None)]
-        self.spelling = str.maketrans({x: "".join(part for part, _ in spell(x)) for x in letters})
-        self.part, self.word = lru_cache(CACHED_WORDS)(self._part), lru_cache(CACHED_WORDS)(self._word)
+        self.spelling = str.maketrans({x: "".join(part for part, _ in spell(x)) for x in _SMALL})
         samples = ["Été", "word,", "Wörter!?...", "NIÑO;", "the", "--", "a.", "ÿß)*"]
-        self.cuts = all(self.part(m[1].lower()) + self.part(m[2]) == self._whole(m[0]) for m in map(_PLAIN.fullmatch, samples))
+        self.cuts = self._plain(pa.array(samples, pa.large_string())).to_pylist() == [self._whole(x) for x in samples]
 
     def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _part(self, part: str) -> bytes:
-        return np.array([x.id for x in self.merges.tokenize(part.translate(self.spelling))], self.dtype).tobytes() if part else b""
-
-    def _word(self, word: bytes) -> bytes:
-        match = _PLAIN.fullmatch(text := word.decode()) if self.cuts else None
-        return self.part(match[1].lower()) + self.part(match[2]) if match else self._whole(text)
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.word, (text or "").encode().split()))
+        return np.array([x.id for x in self.merges.tokenize(part.translate(self.spelling))], self.dtype).tobytes()
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Ids of words of letters with marks behind them; null for other words."""
+        letters, marks = pc.utf8_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        parts = pa.chunked_array([pc.if_else(plain, x, "") for x in (pc.utf8_lower(letters), marks)]).combine_chunks().dictionary_encode()
+        ids = pa.array(map(self.known.__getitem__, parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        return pc.if_else(plain, pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], _NOTHING), None)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as bytes; null and empty texts have none."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = self._plain(words.dictionary) if self.cuts else pa.nulls(len(words.dictionary), pa.large_binary())
+        others = map(self._whole, words.dictionary.filter(ids.is_null()).to_pylist())
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(others, pa.large_binary()))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), _NOTHING)
 
 
 @lru_cache(2)
@@ -94,29 +109,27 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     os.makedirs(target)
     end = np.array([end_id], dtype).tobytes()
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode, at, out = TaskContext.get().partitionId(), _encoder(tokenizer_path, dtype).encode, 0, None
         name = os.path.join(target, f"{part:05d}")
         own = f"{name}-{uuid.uuid4().hex}"
-        for frame in frames:
-            if not len(frame):
-                continue
-            out = out or (open(own + ".bin", "wb"), open(own + ".idx", "wb"))
-            for lo in range(0, len(frame), 500):
-                rows = frame.iloc[lo : lo + 500]
-                data = [encode(x) + end for x in rows["text"]]
+        for batch in batches:
+            for lo in range(0, len(batch), BLOCK):
+                rows = batch.slice(lo, BLOCK)
+                out = out or (open(own + ".bin", "wb"), open(own + ".idx", "wb"))
+                data = [x + end for x in encode(rows["text"]).to_pylist()]
                 lengths = np.array([len(x) for x in data], np.int64) // len(end)
                 out[0].write(b"".join(data))
                 ends = at + lengths.cumsum()
                 out[1].write(ends.astype("<i8").tobytes())
-                yield pd.DataFrame({"id": rows["id"].to_numpy(), "file": part, "first": ends - lengths, "n_tokens": lengths})
+                yield pa.record_batch({"id": rows["id"], "file": np.full(len(rows), part, np.int32), "first": ends - lengths, "n_tokens": lengths})
                 at = int(ends[-1])
         for file, kind in zip(out or (), (".bin", ".idx")):
             file.close()
             os.replace(own + kind, name + kind)
 
     listed = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
-              .mapInPandas(write, f"id {docs.schema[id_col].dataType.simpleString()}, file int, first long, n_tokens long"))
+              .mapInArrow(write, f"id {docs.schema[id_col].dataType.simpleString()}, file int, first long, n_tokens long"))
     listed.write.parquet(f"{folder}/documents")
     listed = spark.read.parquet(f"{folder}/documents")
     sizes = dict(sorted(listed.groupBy("file").agg(F.sum("n_tokens")).collect()))  # one row for each file
