@@ -6,8 +6,10 @@ import os
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,9 @@ from pyspark.sql.functions import arrow_udf
 
 SPACE = "▁"  # how the vocabulary writes a blank
 VARIANTS = 4
-CACHED_CHUNKS = 300_000  # segmentations that a Python worker remembers at least
+NEVER = 1 << 50  # behind all merges
+BLOCK = 2_000  # texts that are encoded together
+SHORT = 32  # chunks of fewer characters are merged together with others of their length
 # Letters and digits end a chunk where a mark, a blank or a line end follows: no piece continues there.
 _CHUNK = re.compile(r" *[^\W_²]+| *(?:[^\w\s]|[_²]|[^\S \n])+[^\W_²]*| +|\n")
 
@@ -26,24 +30,6 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class _Segments(dict):
-    """Segmentations of chunks under one variant, worked out when first asked for."""
-
-    def __init__(self, codec: PieceCodec, variant: int):
-        super().__init__()
-        self.codec, self.variant, self.older = codec, variant, {}
-
-    def __missing__(self, chunk: str) -> bytes:
-        self[chunk] = out = self.older.get(chunk) or self.codec.segment(chunk, self.variant)
-        return out
-
-    def make_room(self, limit: int) -> None:
-        """Forget what wasn't asked for since the last time."""
-        if len(self) > limit:
-            self.older = dict(self)
-            self.clear()
-
-
 class PieceCodec:
     """Merge table of a BPE vocabulary with byte fallback.
 
@@ -73,7 +59,75 @@ class PieceCodec:
                     raise ValueError(f"piece {i} continues over a border at which texts are cut")
                 self.bytes_of[i], self.written[text], self.ranks[text] = text.encode(), i.to_bytes(4, "little"), -int(vocabulary.get_score(i))
         self.skip_below, self.seed = int(dropout * (1 << 32)), seed
-        self.known = [_Segments(self, v) for v in range(variants)]
+        self.variants, self.none = variants, n  # n: no piece
+        piece_of = {text: int.from_bytes(i, "little") for text, i in self.written.items()}
+        self.of_char = np.full(0x110000, n, np.int32)
+        for text, i in piece_of.items():
+            if len(text) == 1:
+                self.of_char[ord(text)] = i
+        self.rank_of = np.full(n + 1, NEVER)
+        self.rank_of[list(piece_of.values())] = list(self.ranks.values())
+        joined = {piece_of[text[:k]] * (n + 1) + piece_of[text[k:]]: i for text, i in piece_of.items() for k in range(1, len(text))
+                  if text[:k] in piece_of and text[k:] in piece_of}
+        self.pairs = np.array([*sorted(joined), NEVER])
+        self.joined = np.array([*map(joined.get, self.pairs[:-1].tolist()), n], np.int32)
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pieces that pairs of pieces merge to, or none."""
+        pair = left.astype(np.int64) * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], self.none)
+
+    def _merge(self, parts: np.ndarray, variant: np.ndarray) -> np.ndarray:
+        """Merge chunks of one length as ``segment`` does, each step in all of them.
+
+        ``parts`` has a column for each chunk and a row for each character, then
+        an empty one. Returns the pieces where they start and none elsewhere."""
+        size, n = len(parts) - 1, parts.shape[1]
+        key = (self.seed * 0x9E3779B1 + variant.astype(np.int64) * 0x85EBCA77 + 1).astype(np.uint32)
+        places = np.arange(size + 1)[:, None]
+        ends, before = (np.repeat(x, n, 1).ravel() for x in (np.minimum(places + 1, size), np.where(places, places - 1, size)))
+        merged = np.full((size + 1, n), self.none, np.int32)
+        merged[: size - 1] = self._join(parts[: size - 1], parts[1:size])
+        agenda = self.rank_of[merged] * SHORT + places  # by rank, then place
+        parts, merged, flat = parts.ravel(), merged.ravel(), agenda.ravel()
+        while len(chunk := np.flatnonzero((first := agenda.min(0)) < NEVER)):
+            rank, i = np.divmod(first[chunk], SHORT)
+            at = i * n + chunk
+            flat[at] = NEVER
+            if self.skip_below:
+                middle = ends[at]
+                mixed = (rank * 0xC2B2AE3D + i * 0x27D4EB2F + middle).astype(np.uint32) + key[chunk]
+                kept = (mixed ^ mixed >> 15) * np.uint32(0x2C1B3C6D) >= self.skip_below
+                chunk, i, at = chunk[kept], i[kept], at[kept]
+            middle = ends[at] * n + chunk
+            end, left = ends[middle], before[at]
+            parts[at], parts[middle], flat[middle], ends[at] = merged[at], self.none, NEVER, end
+            before[end * n + chunk] = i
+            for place, a, b in ((i, at, end * n + chunk), (left, left * n + chunk, at)):
+                merged[a] = whole = self._join(parts[a], parts[b])
+                flat[a] = self.rank_of[whole] * SHORT + place
+        return parts.reshape(size + 1, n)[:size]
+
+    def _segments(self, chunks: list[str], variant: np.ndarray) -> pa.ListArray:
+        """Piece ids of each chunk under its variant."""
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        starts = sizes.cumsum() - sizes
+        chars = self.of_char[np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        plain = (sizes < SHORT) & (np.maximum.reduceat(chars, starts) < self.none)
+        others = np.flatnonzero(~plain)
+        ids = [np.frombuffer(self.segment(chunks[i], int(variant[i])), np.int32) for i in others.tolist()]
+        order, lengths = [others], [np.array([len(x) for x in ids], np.int64)]
+        for size in np.unique(sizes[plain]).tolist():
+            order.append(rows := np.flatnonzero(plain & (sizes == size)))
+            parts = np.full((size + 1, len(rows)), self.none, np.int32)
+            parts[:size] = chars[starts[rows] + np.arange(size)[:, None]]
+            found = self._merge(parts, variant[rows]).T
+            ids.append(found[found < self.none])
+            lengths.append((found < self.none).sum(1))
+        place = np.concatenate(order).argsort()
+        ends = np.concatenate([[0], *lengths]).cumsum()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))).take(pa.array(place))
 
     def segment(self, chunk: str, variant: int) -> bytes:
         """Piece ids of one chunk as little-endian 32-bit integers.
@@ -109,18 +163,24 @@ class PieceCodec:
     def _spelled(self, part: str) -> bytes:
         return b"".join([self.byte_ids[x].to_bytes(4, "little") for x in part.encode("utf-8", "surrogatepass")])
 
+    def encode_all(self, texts: list[str | None], starts: list[int] | np.ndarray) -> pa.ListArray:
+        """Piece ids of whole texts, whose first chunks take the variants ``starts``;
+        none for null and empty texts. Each distinct chunk is worked out once for each variant."""
+        found = [_CHUNK.findall(" " + t) if t else [] for t in texts]
+        sizes, step = np.array([len(x) for x in found], np.int64), self.variants
+        ends = np.concatenate([[0], sizes.cumsum()])
+        if not ends[-1]:
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array([], pa.int32()))
+        codes, distinct = pd.factorize(np.array([*chain.from_iterable(found)], object))
+        codes = codes * step + (np.arange(ends[-1]) + np.repeat(np.array(starts) - ends[:-1], sizes)) % step
+        asked = np.bincount(codes, minlength=len(distinct) * step) > 0
+        wanted = np.flatnonzero(asked)
+        ids = self._segments(distinct[wanted // step].tolist(), wanted % step).take(pa.array(asked.cumsum()[codes] - 1))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values)
+
     def encode(self, text: str | None, start: int = 0) -> np.ndarray:
-        """Piece ids of a whole text, whose first chunk takes variant ``start``;
-        none for null and empty texts."""
-        if not text:
-            return np.zeros(0, np.int32)
-        chunks, step = _CHUNK.findall(" " + text), len(self.known)
-        out = [b""] * len(chunks)
-        for i in range(min(step, len(chunks))):
-            known = self.known[(start + i) % step]
-            known.make_room(CACHED_CHUNKS // step)
-            out[i::step] = map(known.__getitem__, chunks[i::step])
-        return np.frombuffer(b"".join(out), np.int32)
+        """Piece ids of one text."""
+        return self.encode_all([text], [start]).values.to_numpy()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, whatever merges were skipped."""
@@ -133,9 +193,8 @@ def _codec(model_path: str, dropout: float, seed: int, variants: int) -> PieceCo
     return PieceCodec(model_path, dropout, seed, variants)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+def _encoded(codec: PieceCodec, texts: pa.Array, choice: pa.Array) -> pa.ListArray:
+    return pa.concat_arrays([codec.encode_all(texts[lo : lo + BLOCK].to_pylist(), choice[lo : lo + BLOCK].to_numpy()) for lo in range(0, max(len(texts), 1), BLOCK)])
 
 
 def _variant(key: Column, seed: int, variants: int) -> Column:
@@ -153,8 +212,7 @@ def encode_pieces(text: Column, key: Column, model_path: str, *, dropout: float
 
     @arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array, choice: pa.Array) -> pa.Array:
-        codec = _codec(model_path, dropout, seed, variants)
-        return _lists([codec.encode(t.as_py(), v.as_py()) for t, v in zip(texts, choice)])
+        return _encoded(_codec(model_path, dropout, seed, variants), texts, choice)
 
     return encode(text, _variant(key, seed, variants))
 
@@ -178,11 +236,9 @@ def encode_and_verify(docs: DataFrame, model_path: str, id_col: str = "doc_id",
 
     @arrow_udf(kind)
     def both(texts: pa.Array, choice: pa.Array) -> pa.Array:
-        codec, ids, same = _codec(model_path, dropout, seed, variants), [], []
-        for t, v in zip(texts, choice):
-            text = t.as_py() or ""
-            ids.append(codec.encode(text, v.as_py()))
-            same.append(codec.decode(ids[-1]) == text)
-        return pa.StructArray.from_arrays([_lists(ids), pa.array(same, pa.bool_())], ["piece_ids", "restored"])
+        codec = _codec(model_path, dropout, seed, variants)
+        ids = _encoded(codec, texts, choice)
+        same = [codec.decode(np.asarray(x.values)) == (t.as_py() or "") for x, t in zip(ids, texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["piece_ids", "restored"])
 
     return docs.select(id_col, both(text_col, _variant(F.col(id_col), seed, variants)).alias("r")).select(id_col, "r.piece_ids", "r.restored")
